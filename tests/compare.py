@@ -3,61 +3,76 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pandas as pd
 
 
-def _norm(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ("ts", int(ts.value // 1000))
-    if isinstance(v, dt.date):
-        return ("date", v.isoformat())
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, np.floating):
-        return float(v)
-    if isinstance(v, np.bool_):
-        return bool(v)
-    return v
+def _normal_column(s: pd.Series) -> pd.Series:
+    if pd.api.types.is_datetime64_any_dtype(s):
+        if getattr(s.dt, "tz", None) is not None:
+            s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        out = s.astype("datetime64[us]").astype("int64").astype("float64")
+        return out.where(s.notna(), np.nan)
+    if s.dtype == object:
+        sample = s.dropna()
+        if len(sample) and isinstance(sample.iloc[0], (dt.date, dt.datetime, pd.Timestamp)):
+            return _normal_column(pd.to_datetime(s))
+        return s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+    if pd.api.types.is_bool_dtype(s):
+        return s.astype("float64")
+    if pd.api.types.is_numeric_dtype(s):
+        return s.astype("float64")
+    return s.astype(object).map(lambda v: None if pd.isna(v) else str(v))
 
 
-def _key(row):
-    return tuple((1, "") if v is None else (0, round(v, 6) if isinstance(v, float) else v) for v in row)
-
-
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in rec) for rec in pdf[columns].astype(object).itertuples(index=False)]
-    rows.sort(key=_key)
-    return rows
+def normalized(pdf: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    out = pd.DataFrame({c: _normal_column(pdf[c].reset_index(drop=True)) for c in columns})
+    keys = []
+    for c in columns:
+        if out[c].dtype == object:
+            keys.append(out[c].fillna("￿~null"))
+        else:
+            keys.append(out[c].round(6).fillna(np.inf))
+    order = pd.DataFrame({i: k for i, k in enumerate(keys)}).sort_values(list(range(len(keys))), kind="stable").index
+    return out.loc[order].reset_index(drop=True)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, float_tol: float = 1e-9) -> None:
     """Assert equal columns and equal rows as multisets, floats within tolerance."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     cols = list(expected.columns)
-    a, e = rows_of(actual, cols), rows_of(expected, cols)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for i, (x, y) in enumerate(zip(a, e)):
-        for c, xv, yv in zip(cols, x, y):
-            if isinstance(xv, float) or isinstance(yv, float):
-                assert xv is not None and yv is not None and math.isclose(
-                    xv, yv, rel_tol=float_tol, abs_tol=float_tol), f"row {i} column {c}: {x} != {y}"
-            else:
-                assert xv == yv, f"row {i} column {c}: {x} != {y}"
+    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
+    a, e = normalized(actual, cols), normalized(expected, cols)
+    for c in cols:
+        x, y = a[c], e[c]
+        if x.dtype == object or y.dtype == object:
+            bad = ~((x.isna() & y.isna()) | (x.astype(object) == y.astype(object)))
+        else:
+            xv, yv = x.to_numpy(dtype=float), y.to_numpy(dtype=float)
+            bad = ~(np.isclose(xv, yv, rtol=float_tol, atol=float_tol) | (np.isnan(xv) & np.isnan(yv)))
+        if bool(np.any(bad)):
+            i = int(np.flatnonzero(np.asarray(bad))[0])
+            raise AssertionError(f"column {c} differs at sorted row {i}:\n{a.iloc[i].to_dict()}\n{e.iloc[i].to_dict()}")
+
+
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint", "integer", "hugeint", "ubigint", "uinteger")
 
 
 def check_against_sql(spark_df, con, sql: str, float_tol: float = 1e-9) -> None:
-    """Compare a Spark result with a DuckDB statement over the same tables."""
-    expected = con.execute(sql).df()
-    actual = spark_df.toPandas()
+    """Compare a Spark result with a DuckDB statement over the same tables.
+
+    Integer columns are compared as decimal text, so large ids survive
+    pandas' float conversion of nullable integers.
+    """
+    from pyspark.sql import functions as F
+    described = con.execute(f"DESCRIBE {sql}").fetchall()
+    duck_cols = [f'CAST("{name}" AS VARCHAR) AS "{name}"' if str(kind).lower() in _INTEGRAL
+                 else f'"{name}"' for name, kind, *_ in described]
+    expected = con.execute(f"SELECT {', '.join(duck_cols)} FROM ({sql})").df()
+    spark_cols = [F.col(f.name).cast("string").alias(f.name)
+                  if f.dataType.typeName() in ("byte", "short", "integer", "long") else F.col(f.name)
+                  for f in spark_df.schema.fields]
+    actual = spark_df.select(*spark_cols).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, float_tol)
