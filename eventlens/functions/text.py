@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Characters at or below U+0020: controls, tab, CR, LF and space.  A
 # byte-order mark (U+FEFF) is deliberately not in this class.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trim_control(col: Column) -> Column:

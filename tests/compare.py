@@ -68,10 +68,13 @@ def check_against_sql(spark_df, con, sql: str, float_tol: float = 1e-9) -> None:
     from pyspark.sql import functions as F
     described = con.execute(f"DESCRIBE {sql}").fetchall()
     duck_cols = [f'CAST("{name}" AS VARCHAR) AS "{name}"' if str(kind).lower() in _INTEGRAL
+                 else f'CAST(epoch_us("{name}") AS VARCHAR) AS "{name}"' if str(kind).upper().startswith("TIMESTAMP")
                  else f'"{name}"' for name, kind, *_ in described]
     expected = con.execute(f"SELECT {', '.join(duck_cols)} FROM ({sql})").df()
     spark_cols = [F.col(f.name).cast("string").alias(f.name)
-                  if f.dataType.typeName() in ("byte", "short", "integer", "long") else F.col(f.name)
+                  if f.dataType.typeName() in ("byte", "short", "integer", "long")
+                  else F.unix_micros(F.col(f.name)).cast("string").alias(f.name)
+                  if f.dataType.typeName() == "timestamp" else F.col(f.name)
                   for f in spark_df.schema.fields]
     actual = spark_df.select(*spark_cols).toPandas()
     assert list(actual.columns) == list(expected.columns)
