@@ -1,0 +1,257 @@
+"""Per-key processors for :func:`eventlens.streaming.ordered_state.ordered_process`.
+
+Each holds only what its rule needs between events: the last event, an
+open window, an order's first times, or a click count.  Times in rows are
+epoch seconds; the watermark is in milliseconds.
+"""
+
+from __future__ import annotations
+
+from typing import Any
+
+MS = 1000
+
+
+class PairProcessor:
+    """Alert on a fail directly after a fail at most (or under) ``bound`` seconds earlier."""
+    ordered = True
+
+    def __init__(self, bound: int, inclusive: bool, msg: str):
+        self.bound, self.inclusive, self.msg = bound, inclusive, msg
+
+    def initial(self) -> Any:
+        return None
+
+    def process(self, key, rows, last, wm):
+        out = []
+        for r in rows:
+            fail = r["event_type"] == "fail"
+            if fail and last is not None and last[2]:
+                gap = r["event_time"] - last[0]
+                if 0 <= gap and (gap <= self.bound if self.inclusive else gap < self.bound):
+                    out.append({"user_id": key[0], "first_seq": last[1], "last_seq": r["seq"],
+                                "first_t": last[0], "last_t": r["event_time"], "msg": self.msg})
+            last = [r["event_time"], r["seq"], fail]
+        return out, last
+
+    def on_watermark(self, key, last, wm):
+        return [], last
+
+    def deadline_ms(self, last):
+        return None if last is None else (last[0] + self.bound) * MS
+
+    def finished(self, last, wm):
+        # A later event is at least the watermark, so beyond the bound: the last event is no longer needed.
+        return last is None or wm > (last[0] + self.bound) * MS
+
+    def prune(self, pending, last):
+        return pending
+
+
+class BurstProcessor:
+    """Windows opened by a fail, joined by fails within ``window`` s, discarded by a non-fail."""
+    ordered = True
+
+    def __init__(self, window: int):
+        self.window = window
+
+    def initial(self):
+        return None
+
+    def _alert(self, key, w):
+        return {"user_id": key[0], "first_t": w[0], "last_t": w[2], "fails": w[1]}
+
+    def process(self, key, rows, w, wm):
+        out = []
+        for r in rows:
+            t = r["event_time"]
+            if w is not None and t > w[0] + self.window:
+                if w[1] >= 2:
+                    out.append(self._alert(key, w))
+                w = None
+            if r["event_type"] == "fail":
+                w = [t, 1, t] if w is None else [w[0], w[1] + 1, t]
+            else:
+                w = None
+        return out, w
+
+    def on_watermark(self, key, w, wm):
+        if w is not None and wm > (w[0] + self.window) * MS:
+            return ([self._alert(key, w)] if w[1] >= 2 else []), None
+        return [], w
+
+    def deadline_ms(self, w):
+        return None if w is None else (w[0] + self.window) * MS
+
+    def finished(self, w, wm):
+        return w is None
+
+    def prune(self, pending, w):
+        return pending
+
+
+class OrderStatusProcessor:
+    """Four-way order status from the first create and pay, emitted when decided and
+    corrected while the order is retained."""
+    ordered = False
+
+    def __init__(self, deadline: int, retention: int, labels: dict[str, str]):
+        self.deadline, self.retention, self.labels = deadline, retention, labels
+
+    def initial(self):
+        return {"c": None, "p": None, "last": None, "emitted": None, "version": 0}
+
+    def _status(self, m, wm):
+        c, p = m["c"], m["p"]
+        if c is not None and p is not None:
+            return self.labels["paid"] if p <= c + self.deadline else self.labels["late"]
+        if c is not None and wm > (c + self.deadline) * MS:
+            return self.labels["timeout"]
+        if p is not None and wm > p * MS:
+            return self.labels["not_created"]
+        return None
+
+    def _decide(self, key, m, wm):
+        status = self._status(m, wm)
+        if status is None or [status, m["c"], m["p"]] == m["emitted"]:
+            return []
+        m["emitted"] = [status, m["c"], m["p"]]
+        m["version"] += 1
+        return [{"order_id": key[0], "status": status, "c": m["c"], "p": m["p"], "version": m["version"]}]
+
+    def process(self, key, rows, m, wm):
+        for r in rows:
+            t = r["event_time"]
+            if r["event_type"] == "create":
+                m["c"] = t if m["c"] is None else min(m["c"], t)
+            elif r["event_type"] == "pay":
+                m["p"] = t if m["p"] is None else min(m["p"], t)
+            else:
+                continue
+            m["last"] = t if m["last"] is None else max(m["last"], t)
+        return self._decide(key, m, wm), m
+
+    def on_watermark(self, key, m, wm):
+        return self._decide(key, m, wm), m
+
+    def deadline_ms(self, m):
+        if m["last"] is None:
+            return None
+        times = [(m["last"] + self.retention) * MS]
+        if m["c"] is not None and m["p"] is None:
+            times.append((m["c"] + self.deadline) * MS)
+        if m["p"] is not None and m["c"] is None:
+            times.append(m["p"] * MS)
+        return min(times)
+
+    def finished(self, m, wm):
+        return m["last"] is None or wm > (m["last"] + self.retention) * MS
+
+    def prune(self, pending, m):
+        return pending
+
+
+class OrderPatternProcessor:
+    """A create followed by a pay in under ``deadline`` s is paid; otherwise it times out.
+
+    The decision waits until the watermark has passed the create (so no
+    earlier create can still come) and the pay (so no earlier pay can come),
+    or the deadline; each order is decided once.
+    """
+    ordered = False
+
+    def __init__(self, deadline: int, retention: int, paid: str, timeout: str):
+        self.deadline, self.retention, self.paid, self.timeout = deadline, retention, paid, timeout
+
+    def initial(self):
+        return {"c": None, "pays": [], "last": None, "done": False}
+
+    def _decide(self, key, m, wm):
+        c = m["c"]
+        if m["done"] or c is None or wm <= c * MS:
+            return []
+        later = [p for p in m["pays"] if p >= c]
+        p = min(later) if later else None
+        if p is not None and p - c < self.deadline and wm > p * MS:
+            m["done"] = True
+            return [{"order_id": key[0], "c": c, "p": p, "status": self.paid}]
+        if wm > (c + self.deadline) * MS:
+            m["done"] = True
+            return [{"order_id": key[0], "c": c, "p": None, "status": self.timeout}]
+        return []
+
+    def process(self, key, rows, m, wm):
+        for r in rows:
+            t = r["event_time"]
+            if r["event_type"] == "create":
+                m["c"] = t if m["c"] is None else min(m["c"], t)
+            elif r["event_type"] == "pay":
+                if t not in m["pays"]:
+                    m["pays"].append(t)
+            else:
+                continue
+            m["last"] = t if m["last"] is None else max(m["last"], t)
+        return self._decide(key, m, wm), m
+
+    def on_watermark(self, key, m, wm):
+        return self._decide(key, m, wm), m
+
+    def deadline_ms(self, m):
+        if m["last"] is None:
+            return None
+        times = [(m["last"] + self.retention) * MS]
+        if not m["done"] and m["c"] is not None:
+            c = m["c"]
+            times += [c * MS, (c + self.deadline) * MS] + [p * MS for p in m["pays"] if p >= c]
+        return min(times)
+
+    def finished(self, m, wm):
+        return m["last"] is None or wm > (m["last"] + self.retention) * MS
+
+    def prune(self, pending, m):
+        return pending
+
+
+class ClickCapProcessor:
+    """Number a user's clicks on an ad within a UTC day in (event_time, seq) order;
+    pass the first ``cap`` and warn once at click ``cap + 1``.  The key is
+    ``(user_id, ad_id, day)`` with ``day`` in days since the epoch; its count
+    is kept until the watermark passes the end of that day."""
+    ordered = True
+    COLUMNS = ("seq", "user_id", "ad_id", "province", "city", "event_time")
+
+    def __init__(self, cap: int):
+        self.cap = cap
+
+    def initial(self):
+        return None
+
+    def process(self, key, rows, m, wm):
+        if m is None:
+            m = {"count": 0, "end": (int(key[2]) + 1) * 86400 * MS}
+        out = []
+        for r in rows:
+            m["count"] += 1
+            if m["count"] <= self.cap:
+                out.append({**{k: r[k] for k in self.COLUMNS}, "kind": "click", "day": key[2]})
+            elif m["count"] == self.cap + 1:
+                out.append({**{k: r[k] for k in self.COLUMNS}, "kind": "warning", "day": key[2]})
+        return out, m
+
+    def on_watermark(self, key, m, wm):
+        return [], m
+
+    def deadline_ms(self, m):
+        return None if m is None else m["end"]
+
+    def finished(self, m, wm):
+        return m is not None and wm > m["end"]
+
+    def prune(self, pending, m):
+        # Only the earliest rows can still be passed or warned about.
+        room = self.cap + 1 - (0 if m is None else m["count"])
+        if room <= 0:
+            return []
+        if len(pending) <= room:
+            return pending
+        return sorted(pending, key=lambda r: (r["event_time"], r["seq"]))[:room]

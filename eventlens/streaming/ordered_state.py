@@ -1,0 +1,103 @@
+"""Per-key event processing in event-time order on a stream.
+
+Rows reach a stateful function unsorted and across micro-batches.  Each key
+keeps the rows not yet behind the watermark in its state; whenever the
+watermark passes some of them they are processed in ``(time, seq)`` order by
+a small per-key processor.  No later row can precede them, because rows
+older than the watermark are dropped as late, so the order equals the batch
+order whenever the watermark delay covers the input's disorder.  The key's
+single event-time timeout is set to the earliest pending row or processor
+deadline, so the function runs again when the watermark passes it.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from typing import Any, Protocol
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = T.StructType([T.StructField("pending", T.StringType()), T.StructField("memory", T.StringType())])
+
+
+class Processor(Protocol):
+    """Per-key logic: consume ordered rows, emit output rows, report a deadline.
+
+    A processor whose ``ordered`` attribute is False receives every row as
+    soon as it arrives, for logic that does not depend on order.
+    """
+
+    def initial(self) -> Any: ...
+
+    def process(self, key: tuple, rows: list[dict], memory: Any, watermark_ms: int) -> tuple[list[dict], Any]: ...
+
+    def on_watermark(self, key: tuple, memory: Any, watermark_ms: int) -> tuple[list[dict], Any]: ...
+
+    def deadline_ms(self, memory: Any) -> int | None: ...
+
+    def finished(self, memory: Any, watermark_ms: int) -> bool: ...
+
+    def prune(self, pending: list[dict], memory: Any) -> list[dict]: ...
+
+
+def ordered_process(events: DataFrame, keys: list[str], time_ms: str, order: list[str],
+                    processor: Processor, output_schema: T.StructType) -> DataFrame:
+    """Group a watermarked stream by ``keys`` and run ``processor`` over each key's rows in
+    ``(time_ms, *order)`` order once the watermark has passed them.
+
+    ``time_ms`` is a long column of event time in epoch milliseconds alongside the
+    watermarked timestamp column.
+    """
+    columns = [f.name for f in events.schema.fields if not isinstance(f.dataType, T.TimestampType)]
+    out_names = [f.name for f in output_schema.fields]
+
+    def sort_key(row: dict):
+        return tuple([row[time_ms]] + [row[c] for c in order])
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            pending_json, memory_json = state.get
+            pending = json.loads(pending_json)
+            memory = json.loads(memory_json)
+        else:
+            pending, memory = [], processor.initial()
+        for pdf in batches:
+            if len(pdf):
+                pending.extend(pdf[columns].astype(object).where(pdf[columns].notna(), None).to_dict("records"))
+        if getattr(processor, "ordered", True):
+            ready = sorted((r for r in pending if r[time_ms] < wm), key=sort_key)
+            rest = [r for r in pending if r[time_ms] >= wm]
+        else:
+            ready, rest = pending, []
+        out, memory = processor.process(key, ready, memory, wm)
+        more, memory = processor.on_watermark(key, memory, wm)
+        out += more
+        rest = processor.prune(rest, memory)
+        if not rest and processor.finished(memory, wm):
+            state.remove()
+        else:
+            state.update((json.dumps(rest, default=_jsonable), json.dumps(memory, default=_jsonable)))
+            candidates = [r[time_ms] for r in rest]
+            deadline = processor.deadline_ms(memory)
+            if deadline is not None:
+                candidates.append(deadline)
+            if candidates:
+                state.setTimeoutTimestamp(max(min(candidates), max(wm, 0) + 1))
+        if out:
+            yield pd.DataFrame(out, columns=out_names)
+
+    return events.groupBy(*keys).applyInPandasWithState(
+        run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _jsonable(value):
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    if hasattr(value, "item"):
+        return value.item()
+    raise TypeError(f"cannot store {type(value)!r} in state")
