@@ -1,0 +1,86 @@
+"""A live top-N item ranking per sliding window, kept up to date as add and retract rows.
+
+Window counts arrive in update mode: each micro-batch carries the new count
+of every (item, window) that changed.  Counts only grow, so an item outside a
+window's previous top N that did not change cannot overtake any of them: the
+new top N is drawn from the previous top N (with refreshed counts) and the
+changed items.  Each batch therefore touches only the changed windows and at
+most N earlier rows per window.
+
+For every changed window, rows of the old ranking that are not in the new
+one are retracted (``is_add`` false) and new rows are added.  Batch ``N``
+writes ``out/changes/batch_id=N`` and the new rankings of its windows to
+``out/rankings/batch_id=N``; it reads only rankings of earlier batches, so a
+retried batch produces the same rows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventlens.operators.ranking import top_n
+from eventlens.streaming.jobs import sliding_counts_stream
+from eventlens.streaming.sinks import start_foreach_batch, write_batch
+
+RANK_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
+
+
+def _current_rankings(spark: SparkSession, rankings_dir: str, before: int) -> DataFrame | None:
+    try:
+        ranks = spark.read.parquet(rankings_dir)
+    except Exception:
+        return None
+    ranks = ranks.where(F.col("batch_id") < before)
+    latest = Window.partitionBy("window_end").orderBy(F.col("batch_id").desc())
+    return (ranks.withColumn("_b", F.dense_rank().over(latest)).where("_b = 1")
+            .select(*RANK_COLUMNS))
+
+
+def start_changelog(spark: SparkSession, behavior: DataFrame, out: str, checkpoint: str, n: int = 5,
+                    delay: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
+    """Start the changelog query over a behaviour stream."""
+    rankings_dir, changes_dir = os.path.join(out, "rankings"), os.path.join(out, "changes")
+    counts = sliding_counts_stream(behavior.where(F.col("behavior") == "pv"), "event_time", 3600, 300,
+                                   ["item_id"], delay).select("item_id", "window_end", "cnt")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("window_end", "item_id", "cnt")
+        old = _current_rankings(spark, rankings_dir, batch_id)
+        touched = changed.select("window_end").distinct()
+        if old is not None:
+            old = old.join(touched, "window_end", "left_semi")
+            kept = old.select("window_end", "item_id", "cnt").join(
+                changed, ["window_end", "item_id"], "left_anti")
+            candidates = kept.unionByName(changed)
+        else:
+            candidates = changed
+        new = top_n(candidates, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n, "row_num") \
+            .select(*RANK_COLUMNS)
+        new = new.withColumn("row_num", F.col("row_num").cast("long"))
+        if old is not None:
+            retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
+            add = new.exceptAll(old).withColumn("is_add", F.lit(True))
+        else:
+            retract = new.limit(0).withColumn("is_add", F.lit(False))
+            add = new.withColumn("is_add", F.lit(True))
+        write_batch(retract.unionByName(add), changes_dir, batch_id)
+        write_batch(new, rankings_dir, batch_id)
+
+    return start_foreach_batch(counts, handle, checkpoint, output_mode="update", available_now=available_now)
+
+
+def changelog_rows(spark: SparkSession, out: str) -> DataFrame:
+    """All add and retract rows: ``batch_id, is_add, window_end, row_num, item_id, cnt``."""
+    rows = spark.read.parquet(os.path.join(out, "changes"))
+    return rows.select("batch_id", "is_add", *RANK_COLUMNS)
+
+
+def apply_changelog(changes: DataFrame) -> DataFrame:
+    """The ranking a consumer holds after applying every add and retract row."""
+    signed = changes.withColumn("_w", F.when(F.col("is_add"), 1).otherwise(-1))
+    net = signed.groupBy(*RANK_COLUMNS).agg(F.sum("_w").alias("_net"))
+    return net.where("_net > 0").select("item_id", "window_end", "cnt", "row_num")
