@@ -156,3 +156,7 @@ def unique_visitors_running_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def traffic_hourly_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_hourly_summary(read_behavior(spark, data_dir))
+
+
+def unique_visitors_daily_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_visitors_approx(read_behavior(spark, data_dir))
