@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters at or below U+0020: controls, tab, CR, LF and space.  A
-# byte-order mark (U+FEFF) is deliberately not in this class.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# byte-order mark (U+FEFF) is deliberately not among them.
+EDGE_CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 _DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trim_control(col: Column) -> Column:
     """Strip leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.trim(col, F.lit(EDGE_CONTROL_CHARS))
 
 
 def is_decimal_integer(col: Column) -> Column:

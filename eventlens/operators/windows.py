@@ -33,18 +33,21 @@ _LO, _HI, _B, _IDX = "_lo", "_hi", "_bucket", "_idx"
 
 def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
                measures: Mapping[str, Column], bucket: int,
-               present: str | None = None, index_name: str = "idx") -> DataFrame:
+               present: str | None = None, index_name: str = "idx",
+               check_bounds: bool = True) -> DataFrame:
     """Sum ``measures`` of every row over each integer index in ``[lo, hi]``.
 
     Returns one row per key and index where the ``present`` measure (the
     first one by default) is positive: ``keys..., index_name, measures...``.
-    Rows with ``lo > hi`` or a null bound contribute nothing.
+    Rows with ``lo > hi`` or a null bound contribute nothing.  Callers whose
+    bounds are never inverted pass ``check_bounds=False``: the check would be
+    pushed into the scan and repeat every expression the bounds derive from.
     """
     names = list(measures)
     present = present or names[0]
-    rows = (df.select(*keys, lo.alias(_LO), hi.alias(_HI),
-                      *[measures[n].alias(n) for n in names])
-            .where(F.col(_LO).isNotNull() & F.col(_HI).isNotNull() & (F.col(_LO) <= F.col(_HI))))
+    rows = df.select(*keys, lo.alias(_LO), hi.alias(_HI), *[measures[n].alias(n) for n in names])
+    if check_bounds:
+        rows = rows.where(F.col(_LO).isNotNull() & F.col(_HI).isNotNull() & (F.col(_LO) <= F.col(_HI)))
     rows = rows.withColumn(
         _B, F.explode(F.sequence(floor_div(F.col(_LO), bucket), floor_div(F.col(_HI), bucket))))
     start = F.col(_B) * F.lit(bucket)
@@ -100,4 +103,5 @@ def sliding_sums(df: DataFrame, keys: Sequence[str], t: Column, size: int, slide
     measures = measures or {"cnt": F.lit(1).cast("long")}
     lo, hi = window_indexes(t, size, slide)
     bucket = bucket or default_bucket(size, slide, 86400 * units_per_second)
-    return range_sums(df, keys, lo, hi, measures, bucket, index_name="window_end_index")
+    # lo = pane + 1 <= hi = pane + size / slide, and a NULL time explodes to no rows.
+    return range_sums(df, keys, lo, hi, measures, bucket, index_name="window_end_index", check_bounds=False)

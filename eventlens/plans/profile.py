@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.prefix import prefix_max_before
@@ -27,26 +27,25 @@ EVENT_TIME_MS = {
 }
 
 
-def lag_profile(table_name: str, df: DataFrame, event_ms: Column) -> DataFrame:
-    """One row ``table_name, rows, behind_rows, max_lag_ms`` for one table."""
-    rows = df.groupBy("seq", event_ms.alias("_ms")).agg(F.count(F.lit(1)).alias("_n"))
-    marked = prefix_max_before(rows, "seq", "_ms", "_before")
-    behind = F.col("_ms") < F.col("_before")
-    return marked.agg(
-        F.sum("_n").alias("rows"),
-        F.coalesce(F.sum(F.when(behind, F.col("_n"))), F.lit(0)).cast("long").alias("behind_rows"),
-        F.coalesce(F.max(F.when(behind, F.col("_before") - F.col("_ms"))), F.lit(0)).cast("long")
-        .alias("max_lag_ms"),
-    ).select(F.lit(table_name).alias("table_name"), "rows", "behind_rows", "max_lag_ms")
-
-
 def arrival_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Disorder of every given event table, one row each."""
+    """Disorder of every given event table, one row each, in one plan.
+
+    Copies (same ``seq``) are collapsed first with their multiplicity; the
+    running maximum over earlier ``seq`` values is chunked per table.
+    """
     parts = []
     for name, df in tables.items():
         col, scale = EVENT_TIME_MS[name]
-        parts.append(lag_profile(name, df, F.col(col) * F.lit(scale)))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(df.select(F.lit(name).alias("table_name"), "seq", (F.col(col) * F.lit(scale)).alias("_ms")))
+    rows = reduce(DataFrame.unionByName, parts).groupBy("table_name", "seq", "_ms") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    marked = prefix_max_before(rows, "seq", "_ms", "_before", by=["table_name"])
+    behind = F.col("_ms") < F.col("_before")
+    return marked.groupBy("table_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(behind, F.col("_n"))), F.lit(0)).cast("long").alias("behind_rows"),
+        F.coalesce(F.max(F.when(behind, F.col("_before") - F.col("_ms"))), F.lit(0)).cast("long")
+        .alias("max_lag_ms"))
 
 
 def arrival_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

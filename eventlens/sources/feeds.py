@@ -106,17 +106,17 @@ def feed_accepts(line: Column, feed: Column) -> Column:
 
 
 # Access lines: ``ip user - dd/MM/yyyy:HH:mm:ss +hhmm METHOD url`` split on single spaces.
-ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-ACCESS_OFFSET_PATTERN = r"^[+-][0-9]{4}\z"
+# Local time ``dd/MM/yyyy:HH:mm:ss`` directly followed by its offset ``+hhmm``.
+ACCESS_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\z"
 
 
 def parse_access_columns(line: Column) -> tuple[list[Column], Column]:
     """Request fields of an access line (``ts`` in UTC) and the rejection reason."""
     parts = split_fields(line, " ")
     f = [trim_control(F.get(parts, i)) for i in range(7)]
-    local, offset = f[3], f[4]
-    shaped = F.coalesce(local.rlike(ACCESS_TIME_PATTERN) & offset.rlike(ACCESS_OFFSET_PATTERN), F.lit(False))
-    ts = F.when(shaped, F.try_to_timestamp(F.concat(local, offset), F.lit("dd/MM/yyyy:HH:mm:ssZ")))
+    stamp = F.concat(f[3], f[4])
+    shaped = F.coalesce(stamp.rlike(ACCESS_TIME_PATTERN), F.lit(False))
+    ts = F.when(shaped, F.try_to_timestamp(stamp, F.lit("dd/MM/yyyy:HH:mm:ssZ")))
     fields = [f[0].alias("ip"), f[1].alias("user_id"), ts.alias("ts"), f[5].alias("method"), f[6].alias("url")]
     reason = F.coalesce(
         F.when(F.coalesce(line == "", F.lit(True)), F.lit("empty line")),
