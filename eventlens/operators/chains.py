@@ -1,0 +1,45 @@
+"""Following successor pointers from chosen roots by pointer doubling.
+
+Given, per key, nodes with a pointer to a later node (NULL ends a chain),
+find every node reachable from a set of roots.  Walking a chain one step at a
+time is sequential; here jump tables ``J_k = next^(2^k)`` are built by
+self-joins until every pointer of the last table is NULL, and the reachable
+set is grown from the roots with ``S = S + J_k(S)`` for ``k`` from the last
+table down to 0.  Both phases take ``log2(longest chain)`` distributed joins;
+every table is checkpointed so lineage stays flat.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.session import checkpoint_dir
+
+
+def reachable(nodes: DataFrame, roots: DataFrame, key: Sequence[str], node: str, nxt: str) -> DataFrame:
+    """Rows ``key..., node`` of every node reachable from ``roots`` (roots included).
+
+    ``nodes`` has one row per ``key..., node`` with its successor in ``nxt``;
+    ``roots`` has ``key..., node``.
+    """
+    key = list(key)
+    checkpoint_dir(nodes.sparkSession)
+    jumps = [nodes.select(*key, node, F.col(nxt).alias("_to")).checkpoint()]
+    while jumps[-1].where(F.col("_to").isNotNull()).limit(1).count() > 0:
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        on = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key] + [F.col("a._to") == F.col(f"b.{node}")]
+        cond = on[0]
+        for c in on[1:]:
+            cond = cond & c
+        doubled = a.join(b, cond, "left").select(*[F.col(f"a.{k}") for k in key], F.col(f"a.{node}"),
+                                                 F.col("b._to").alias("_to"))
+        jumps.append(doubled.checkpoint())
+    found = roots.select(*key, node).distinct().checkpoint()
+    for table in reversed(jumps):
+        step = (found.join(table, [*key, node]).where(F.col("_to").isNotNull())
+                .select(*key, F.col("_to").alias(node)))
+        found = found.unionByName(step).distinct().checkpoint()
+    return found

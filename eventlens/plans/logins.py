@@ -4,19 +4,21 @@ Pair and run patterns look back a bounded time and use the halo-bucketed
 partitions of :mod:`eventlens.operators.sequence`.  The burst rule is
 sequential (each window's anchor depends on where the previous one closed),
 so attempts are first cut at every point where its state is known to be
-empty, a non-fail or a gap over the window length, and each remaining
-segment of consecutive fails is folded in order.
+empty, a non-fail or a gap over the window length.  Short segments of
+consecutive fails are folded in order; long ones are resolved by pointer
+doubling, so a sustained attack on one account never sits in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.time import floor_div, seconds_ts
 from eventlens.operators.prefix import running_total
 from eventlens.operators.sequence import consecutive_runs, previous_within
+from eventlens.session import checkpoint_dir
 from eventlens.sources.tables import read_logins
 
 FAIL = "fail"
@@ -84,31 +86,86 @@ def _fold_segment(fails, term, window: int):
     return F.aggregate(fails, init, step, finish)
 
 
-def fail_bursts(logins: DataFrame, window: int = BURST_SECONDS, bucket: int = 3600) -> DataFrame:
+def fail_bursts(logins: DataFrame, window: int = BURST_SECONDS, bucket: int = 3600,
+                fold_limit: int = 10_000) -> DataFrame:
     """Alerts when fails within ``window`` s of a first fail reach two, unless a non-fail intervenes.
 
     A fail opens a window at its time ``t0`` if none is open; later fails up
     to ``t0 + window`` join it; a non-fail in that time discards it; the
     first event after ``t0 + window`` closes it, alerting at two or more fails.
+
+    Attempts are cut into segments at every non-fail and every gap over
+    ``window``.  Segments of up to ``fold_limit`` fails are folded in one
+    task; longer ones find their window anchors by pointer doubling
+    (:func:`eventlens.operators.chains.reachable`), so no task holds a long
+    segment.
     """
     events = logins.select("user_id", "event_time", "seq", _is_fail().alias("_fail"))
     with_prev = previous_within(events, "user_id", "event_time", "seq", ["_fail"], window)
     prev_fail = F.coalesce(F.col("_prev._fail"), F.lit(False))
     starts = with_prev.withColumn("_start", (F.col("_fail") & ~prev_fail).cast("int")) \
+        .withColumn("_term", ~F.col("_fail") & prev_fail) \
         .withColumn("_chunk", floor_div(F.col("event_time"), bucket))
     numbered = running_total(starts, ["user_id"], "_chunk", ["event_time", "seq"], "_start", "_segment")
-    # Fails of a segment, and the non-fail that directly follows its last fail within the window.
-    members = numbered.where(F.col("_fail") | prev_fail)
-    segments = members.groupBy("user_id", "_segment").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_fail"), F.struct(
-            F.col("event_time").alias("t"), F.col("seq").alias("s"))))).alias("_fails"),
-        F.min(F.when(~F.col("_fail"), F.col("event_time"))).alias("_term"))
-    alerts = segments.select("user_id", F.explode(_fold_segment(F.col("_fails"), F.col("_term"), window))
+    # The non-fail that directly follows a segment's last fail within the window may cancel it.
+    terms = numbered.where("_term").groupBy("user_id", "_segment").agg(F.min("event_time").alias("_term_t"))
+    fails = running_total(numbered.where("_fail").withColumn("_one", F.lit(1)), ["user_id"], "_chunk",
+                          ["event_time", "seq"], "_one", "_g", ties=False) \
+        .select("user_id", "_segment", "_g", "event_time", "seq", "_chunk")
+    checkpoint_dir(logins.sparkSession)
+    fails = fails.checkpoint()
+    sizes = fails.groupBy("user_id", "_segment").agg(F.count(F.lit(1)).alias("_n"), F.max("_g").alias("_e"))
+    small = _fold_small(fails.join(sizes.where(F.col("_n") <= fold_limit), ["user_id", "_segment"], "left_semi"),
+                        terms, window)
+    large_sizes = sizes.where(F.col("_n") > fold_limit)
+    if large_sizes.limit(1).count() == 0:
+        return small
+    return small.unionByName(_doubled_large(fails, large_sizes, terms, window, bucket))
+
+
+def _alert_rows(user, a, last, cnt, window: int) -> list:
+    return [user.alias("user_id"), seconds_ts(a).alias("first_fail_time"), seconds_ts(last).alias("last_fail_time"),
+            cnt.cast("int").alias("fails"),
+            F.format_string(f"login fail in {window} seconds for %d times.", cnt.cast("int")).alias("msg")]
+
+
+def _fold_small(fails: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+    segments = (fails.groupBy("user_id", "_segment")
+                .agg(F.array_sort(F.collect_list(F.struct(F.col("event_time").alias("t"),
+                                                          F.col("seq").alias("s")))).alias("_fails"))
+                .join(terms, ["user_id", "_segment"], "left"))
+    alerts = segments.select("user_id", F.explode(_fold_segment(F.col("_fails"), F.col("_term_t"), window))
                              .alias("_al"))
-    return alerts.select(
-        "user_id", seconds_ts(F.col("_al.a")).alias("first_fail_time"),
-        seconds_ts(F.col("_al.last")).alias("last_fail_time"), F.col("_al.cnt").alias("fails"),
-        F.format_string(f"login fail in {window} seconds for %d times.", F.col("_al.cnt")).alias("msg"))
+    return alerts.select(*_alert_rows(F.col("user_id"), F.col("_al.a"), F.col("_al.last"), F.col("_al.cnt"), window))
+
+
+def _doubled_large(fails: DataFrame, sizes: DataFrame, terms: DataFrame, window: int, bucket: int) -> DataFrame:
+    """Window anchors of long segments by pointer doubling over 'first fail after t + window'."""
+    from eventlens.operators.chains import reachable
+    if window >= bucket:
+        raise ValueError("the time bucket must be longer than the window")
+    rows = fails.join(sizes, ["user_id", "_segment"], "inner")
+    # Each fail's successor is one past the last fail at or before its time + window.  A row also
+    # appears, read-only, in the previous bucket when it lies within ``window`` of its bucket start.
+    home = floor_div(F.col("event_time"), bucket)
+    halo = rows.withColumn("_b", F.explode(F.when(F.col("event_time") - home * bucket < window,
+                                                  F.array(home, home - 1)).otherwise(F.array(home))))
+    halo = halo.withColumn("_own", F.col("_b") == home)
+    w = Window.partitionBy("user_id", "_b").orderBy("event_time").rangeBetween(Window.unboundedPreceding, window)
+    nodes = (halo.withColumn("_last_within", F.max("_g").over(w)).where("_own")
+             .withColumn("_next", F.when(F.col("_last_within") + 1 <= F.col("_e"), F.col("_last_within") + 1))
+             .select("user_id", "_segment", "_g", "_e", "event_time", "_next"))
+    firsts = rows.groupBy("user_id", "_segment").agg(F.min("_g").alias("_g"))
+    anchors = reachable(nodes.select("user_id", "_g", "_next"), firsts.select("user_id", "_g"), ["user_id"], "_g",
+                        "_next")
+    spans = (anchors.join(nodes, ["user_id", "_g"])
+             .withColumn("_end", F.coalesce(F.col("_next") - 1, F.col("_e")))
+             .withColumn("_cnt", F.col("_end") - F.col("_g") + 1))
+    ends = nodes.select("user_id", F.col("_g").alias("_end"), F.col("event_time").alias("_last_t"))
+    spans = spans.join(ends, ["user_id", "_end"]).join(terms, ["user_id", "_segment"], "left")
+    cancelled = F.col("_next").isNull() & F.coalesce(F.col("_term_t") <= F.col("event_time") + window, F.lit(False))
+    kept = spans.where((F.col("_cnt") >= 2) & ~cancelled)
+    return kept.select(*_alert_rows(F.col("user_id"), F.col("event_time"), F.col("_last_t"), F.col("_cnt"), window))
 
 
 def login_fail_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:

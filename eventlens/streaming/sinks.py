@@ -20,6 +20,13 @@ def start_append(df: DataFrame, out: str, checkpoint: str, name: str | None = No
     return writer.start()
 
 
+def start_console(df: DataFrame, label: str, output_mode: str = "append",
+                  truncate: bool = False) -> StreamingQuery:
+    """Print a stream's rows per micro-batch under a label, for inspection."""
+    return (df.writeStream.format("console").queryName(label).outputMode(output_mode)
+            .option("truncate", str(truncate).lower()).start())
+
+
 def batch_folder(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch_id={batch_id}")
 

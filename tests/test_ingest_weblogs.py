@@ -69,3 +69,15 @@ def test_access_edge_lines(spark):
     got = {r["line_id"]: (r["method"], r["url"], r["ts"].isoformat())
            for r in parse_access_log(df).accepted.collect()}
     assert got == {1: ("GET", "/a", "2026-03-02T00:02:20"), 5: ("get", "/b?q=1", "2026-03-02T00:12:27")}
+
+
+def test_read_text_lines_round_trip(spark, tmp_path):
+    # A made-up feed file with a padded line and an empty line.
+    from eventlens.sources.feeds import LOGIN
+    from eventlens.sources.text import read_lines
+    path = tmp_path / "login.csv"
+    path.write_text("1,10.0.0.1,fail,100\n 2 , 10.0.0.2 , success , 101 \n\n3,10.0.0.3,fail,x\n")
+    parsed = parse_feed(read_lines(spark, str(path), "login"), LOGIN)
+    got = sorted((r["user_id"], r["event_type"]) for r in parsed.accepted.collect())
+    assert got == [(1, "fail"), (2, "success")]
+    assert parsed.rejected.count() == 2

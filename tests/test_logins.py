@@ -77,3 +77,23 @@ def test_pairs_sequence_edges(spark):
     assert seqs == [(1, 1), (3, 5), (3, 6), (4, 8)]
     bursts = sorted((r["user_id"], r["fails"]) for r in logins.fail_bursts(df).collect())
     assert bursts == [(1, 2), (3, 3)]
+
+
+def test_bursts_by_pointer_doubling_match_model(spark):
+    # The same kind of made-up sequences, with every segment sent through pointer doubling.
+    rng = random.Random(11)
+    rows, expected = [], []
+    seq = 0
+    for user in range(25):
+        t, evs = 5000 + rng.randrange(5), []
+        for _ in range(rng.randrange(1, 40)):
+            t += rng.choice([0, 0, 1, 1, 1, 2, 2, 3])
+            seq += 1
+            fail = rng.random() < 0.9
+            evs.append((t, seq, fail))
+            rows.append((seq, user, "1.2.3.4", "fail" if fail else "success", t))
+        expected += [(user, a, last, cnt) for a, last, cnt in _burst_model(sorted(evs))]
+    df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
+    got = logins.fail_bursts(df, bucket=7, fold_limit=1).selectExpr(
+        "user_id", "unix_seconds(first_fail_time) a", "unix_seconds(last_fail_time) l", "fails").collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
