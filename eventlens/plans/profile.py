@@ -30,20 +30,20 @@ EVENT_TIME_MS = {
 def arrival_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Disorder of every given event table, one row each, in one plan.
 
-    Copies (same ``seq``) are collapsed first with their multiplicity; the
-    running maximum over earlier ``seq`` values is chunked per table.
+    The running maximum over strictly earlier ``seq`` values is chunked per
+    table; copies share a ``seq`` and so never see each other.
     """
     parts = []
     for name, df in tables.items():
         col, scale = EVENT_TIME_MS[name]
         parts.append(df.select(F.lit(name).alias("table_name"), "seq", (F.col(col) * F.lit(scale)).alias("_ms")))
-    rows = reduce(DataFrame.unionByName, parts).groupBy("table_name", "seq", "_ms") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    marked = prefix_max_before(rows, "seq", "_ms", "_before", by=["table_name"])
+    rows = reduce(DataFrame.unionByName, parts)
+    marked = prefix_max_before(rows, "seq", "_ms", "_before", by=["table_name"],
+                               sizing_source=rows.select("table_name", "seq"))
     behind = F.col("_ms") < F.col("_before")
     return marked.groupBy("table_name").agg(
-        F.sum("_n").alias("rows"),
-        F.coalesce(F.sum(F.when(behind, F.col("_n"))), F.lit(0)).cast("long").alias("behind_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(behind).alias("behind_rows"),
         F.coalesce(F.max(F.when(behind, F.col("_before") - F.col("_ms"))), F.lit(0)).cast("long")
         .alias("max_lag_ms"))
 

@@ -53,20 +53,27 @@ def items_report(ranked: DataFrame, time_label: str = "time: ", rank_label: str
 
 
 def top_items_sql(spark: SparkSession, behavior: DataFrame, n: int = 5) -> DataFrame:
-    """Top ``n`` items per sliding hour, as one SQL statement with ``ROW_NUMBER``."""
+    """Top ``n`` items per sliding hour, as one SQL statement with ``ROW_NUMBER``.
+
+    Views are first counted per item and 5-minute pane; ``window()`` then
+    expands pane counts, not rows.  Windows start on pane boundaries, so a
+    pane lies in exactly the windows its rows lie in.
+    """
     view = f"behavior_rows_{next(_view_ids)}"
-    behavior.select("item_id", "behavior", seconds_ts(F.col("event_time")).alias("ts")) \
-        .createOrReplaceTempView(view)
+    behavior.select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT item_id, window_end, cnt, row_num FROM (
           SELECT item_id, window_end, cnt,
                  ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-          FROM (SELECT item_id, window.end AS window_end, count(*) AS cnt
-                FROM {view}
-                WHERE behavior = 'pv'
-                GROUP BY item_id, window(ts, '1 hour', '5 minutes')))
+          FROM (SELECT item_id, window.end AS window_end, sum(views) AS cnt
+                FROM (SELECT item_id, timestamp_seconds(floor(event_time / 300) * 300) AS pane, count(*) AS views
+                      FROM {view}
+                      WHERE behavior = 'pv'
+                      GROUP BY item_id, floor(event_time / 300))
+                GROUP BY item_id, window(pane, '1 hour', '5 minutes')))
         WHERE row_num <= {int(n)}
-    """).select("item_id", "window_end", "cnt", F.col("row_num").cast("long").alias("row_num"))
+    """).select("item_id", "window_end", F.col("cnt").cast("long").alias("cnt"),
+                F.col("row_num").cast("long").alias("row_num"))
 
 
 def top_items_from_view(spark: SparkSession, behavior: DataFrame, n: int = 5,
