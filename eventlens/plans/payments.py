@@ -67,6 +67,12 @@ class Reconciliation(NamedTuple):
         """All three outputs in one frame, told apart by ``status``."""
         return self.matched.unionByName(self.unmatched_pays).unionByName(self.unmatched_receipts)
 
+    def write(self, out_dir: str) -> None:
+        """Matched pairs to ``matched``, the two side outputs to their own folders."""
+        self.matched.write.mode("overwrite").parquet(f"{out_dir}/matched")
+        self.unmatched_pays.write.mode("overwrite").parquet(f"{out_dir}/unmatched_pays")
+        self.unmatched_receipts.write.mode("overwrite").parquet(f"{out_dir}/unmatched_receipts")
+
 
 RECONCILE_COLUMNS = ["tx_id", "order_id", "pay_seq", "receipt_seq", "pay_time", "receipt_time",
                      "pay_channel", "status"]

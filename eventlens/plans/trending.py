@@ -52,6 +52,13 @@ def items_report(ranked: DataFrame, time_label: str = "time: ", rank_label: str
     return leaderboard_text(ranked, "window_end", "rank", header, line, rule)
 
 
+def write_hot_items(behavior: DataFrame, out_dir: str, n: int = 3) -> None:
+    """Write the ranking table and one text report per window under ``out_dir``."""
+    ranked = top_items(behavior, n)
+    ranked.write.mode("overwrite").parquet(f"{out_dir}/ranking")
+    items_report(ranked).write.mode("overwrite").parquet(f"{out_dir}/report")
+
+
 def top_items_sql(spark: SparkSession, behavior: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` items per sliding hour, as one SQL statement with ``ROW_NUMBER``.
 

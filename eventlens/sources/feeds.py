@@ -2,9 +2,9 @@
 
 Every parser is a column expression over the whole table, so parsing runs
 inside whole-stage code generation.  A parser returns the typed fields and a
-``reason`` that is NULL for accepted lines; :func:`split_accepted` separates
-accepted rows from the quarantine, and strict mode fails the job on the
-first rejected line instead.
+``reason`` that is NULL for accepted lines; :func:`parse_feed` and
+:func:`parse_access_log` separate accepted rows from the quarantine, and
+strict mode fails the job on the first rejected line instead.
 """
 
 from __future__ import annotations

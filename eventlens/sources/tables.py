@@ -23,14 +23,27 @@ TABLES = {
 }
 
 
+# Fixed schemas the jobs read with, so a changed column type fails the read.
+SCHEMAS = {
+    "behavior_log": "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, event_time bigint",
+    "access_log": "line_id bigint, received_at timestamp, line string",
+    "ad_clicks": "seq bigint, user_id bigint, ad_id bigint, province string, city string, event_time bigint",
+    "marketing_events": "seq bigint, user_id string, behavior string, channel string, event_ms bigint",
+    "login_events": "seq bigint, user_id bigint, ip string, event_type string, event_time bigint",
+    "order_events": "seq bigint, order_id bigint, event_type string, tx_id string, event_time bigint",
+    "pay_receipts": "seq bigint, tx_id string, pay_channel string, event_time bigint",
+    "feed_lines": "line_id bigint, feed string, line string",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one event table with its documented columns."""
-    return spark.read.parquet(table_path(data_dir, name)).select(*TABLES[name])
+    """Read one event table with its fixed schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*TABLES[name])
 
 
 def read_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
