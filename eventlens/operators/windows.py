@@ -59,6 +59,11 @@ def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
     )
     exploded = rows.select(*keys, _B, F.inline(deltas))
     summed = exploded.groupBy(*keys, _B, _IDX).agg(*[F.sum(n).alias(n) for n in names])
+    # The deltas are few, but expanding them multiplies rows by up to the window overlap;
+    # an explicit partition count keeps adaptive execution from coalescing that stage
+    # into a handful of tasks.
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summed = summed.repartition(parallelism, *keys, _B)
     w = Window.partitionBy(*keys, _B).orderBy(_IDX)
     running = summed.select(
         *keys, _IDX,
