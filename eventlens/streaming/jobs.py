@@ -307,25 +307,3 @@ def url_counts_stream(access_log: DataFrame, delay: int = 1, lateness: int = 60,
     counts = sliding_counts_stream(parsed_requests_stream(access_log), "t", size, slide, ["url"], delay,
                                    lateness=lateness)
     return counts.select("url", "window_end", "cnt")
-
-
-def hot_urls_stream(access_log: DataFrame, out: str, checkpoint: str, delay: int = 1,
-                    lateness: int = 60, available_now: bool = True) -> StreamingQuery:
-    """Upsert each revised (url, window) count into ``out/counts``; the result table is
-    :func:`latest_url_ranking` over it, re-ranking every revised window."""
-    counts_dir = os.path.join(out, "counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("revision", F.lit(batch_id)), counts_dir, batch_id)
-
-    return start_foreach_batch(url_counts_stream(access_log, delay, lateness), handle, checkpoint,
-                               output_mode="update", available_now=available_now)
-
-
-def latest_url_ranking(spark: SparkSession, out: str, n: int = 5) -> DataFrame:
-    """Top ``n`` URLs per window from the latest revision of every count."""
-    counts = read_batches(spark, os.path.join(out, "counts"))
-    w = Window.partitionBy("url", "window_end").orderBy(F.col("revision").desc())
-    latest = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    ranked = top_n(latest, ["window_end"], [F.col("cnt").desc(), F.col("url")], n)
-    return ranked.select("window_end", "rank", "url", "cnt")
