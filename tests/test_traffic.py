@@ -56,3 +56,15 @@ def test_unique_visitors_running(spark, duck, data_dir):
 def test_traffic_hourly_summary(spark, duck, data_dir):
     check_against_sql(traffic.traffic_hourly_summary_job(spark, data_dir), duck,
                       traffic_sql.TRAFFIC_HOURLY_SUMMARY_SQL)
+
+
+def test_daily_sketch_merge_error(spark, duck, data_dir):
+    from eventlens.sources.tables import read_behavior
+    est = traffic.daily_visitors_approx(read_behavior(spark, data_dir)).toPandas()
+    exact = duck.execute("""
+        SELECT DATE '1970-01-01' + floor(event_time / 86400)::INTEGER AS day, count(DISTINCT user_id) AS uv
+        FROM behavior_log WHERE behavior = 'pv' GROUP BY 1""").df()
+    est["day"], exact["day"] = est["day"].astype(str), exact["day"].astype(str).str[:10]
+    m = est.merge(exact, on="day")
+    assert len(m) == len(exact) == len(est)
+    assert ((m["uv_est"] - m["uv"]).abs() <= 0.04 * m["uv"]).all()
