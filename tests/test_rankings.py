@@ -1,0 +1,36 @@
+"""Live rankings: reading through compacted snapshots gives the same latest rankings."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from eventlens.streaming.rankings import _latest, latest_rankings
+from eventlens.streaming.sinks import write_batch
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.select("window_end", "rank", "url", "cnt").collect())
+
+
+def test_compacted_reads_match_full_reads(spark, tmp_path):
+    rankings_dir = str(tmp_path / "rankings")
+    rng = random.Random(7)
+    schema = "window_end long, rank int, url string, cnt long"
+    for batch_id in range(11):
+        rows = []
+        # Each batch re-ranks a few windows; batch 4 changes none (an empty folder).
+        windows = [] if batch_id == 4 else rng.sample(range(6), rng.randint(1, 4))
+        for w in windows:
+            for rank in range(1, rng.randint(1, 5) + 1):
+                rows.append((w * 300, rank, f"/page/{rng.randint(0, 9)}", rng.randint(1, 50) + batch_id))
+        write_batch(spark.createDataFrame(rows, schema), rankings_dir, batch_id)
+
+    # Batches call for rankings in increasing order, so each snapshot is written before it is read.
+    for before in range(1, 12):
+        compacted = latest_rankings(spark, rankings_dir, before, compact_every=3)
+        full = _latest(spark.read.parquet(rankings_dir).where(F.col("batch_id") < before))
+        assert _rows(compacted) == _rows(full), before
+    snapshots = sorted(p.name for p in (tmp_path / "rankings_compacted").iterdir())
+    assert snapshots == ["upto=3", "upto=6", "upto=9"]
