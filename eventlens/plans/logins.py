@@ -168,6 +168,27 @@ def _doubled_large(fails: DataFrame, sizes: DataFrame, terms: DataFrame, window:
     return kept.select(*_alert_rows(F.col("user_id"), F.col("event_time"), F.col("_last_t"), F.col("_cnt"), window))
 
 
+def fails_by_source(logins: DataFrame, hour: int = 3600) -> DataFrame:
+    """Failed logins per client address and hour, with the number of accounts they targeted.
+
+    A redelivered attempt (a repeated ``seq``) counts once.  The first aggregation keys on
+    address, hour and account, so one address attacking many accounts spreads over many
+    tasks; the second sums the per-account counts, combined map-side before its shuffle.
+    Attempts with no address form their own group.
+    """
+    # A plain equality (nulls drop out) so the filter reaches the Parquet scan.
+    fails = logins.where(F.col("event_type") == FAIL).withColumn("_h", floor_div(F.col("event_time"), hour))
+    per_account = fails.groupBy("ip", "_h", "user_id").agg(F.count_distinct("seq").alias("_n"))
+    per_source = per_account.groupBy("ip", "_h").agg(F.sum("_n").alias("fails"),
+                                                     F.count(F.lit(1)).alias("accounts"))
+    return per_source.select("ip", seconds_ts(F.col("_h") * hour).alias("window_start"),
+                             seconds_ts((F.col("_h") + 1) * hour).alias("window_end"), "fails", "accounts")
+
+
+def login_fail_by_ip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fails_by_source(read_logins(spark, data_dir))
+
+
 def login_fail_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fail_bursts(read_logins(spark, data_dir))
 

@@ -52,3 +52,12 @@ LOGIN_FAIL_BURST_SQL = """
            cnt::INTEGER AS fails, 'login fail in 2 seconds for ' || cnt || ' times.' AS msg
     FROM alerts
 """
+
+LOGIN_FAIL_BY_IP_SQL = """
+    SELECT ip, make_timestamp(h * 3600 * 1000000) AS window_start,
+           make_timestamp((h + 1) * 3600 * 1000000) AS window_end,
+           count(DISTINCT (user_id, seq)) AS fails, count(DISTINCT user_id) AS accounts
+    FROM (SELECT ip, user_id, seq, floor(event_time / 3600)::BIGINT AS h
+          FROM login_events WHERE event_type = 'fail')
+    GROUP BY ip, h
+"""

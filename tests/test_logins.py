@@ -24,6 +24,21 @@ def test_fail_bursts(spark, duck, data_dir):
     check_against_sql(logins.login_fail_burst_job(spark, data_dir), duck, logins_sql.LOGIN_FAIL_BURST_SQL)
 
 
+def test_fails_by_source(spark, duck, data_dir):
+    check_against_sql(logins.login_fail_by_ip_job(spark, data_dir), duck, logins_sql.LOGIN_FAIL_BY_IP_SQL)
+
+
+def test_fails_by_source_counts_redelivered_attempts_once(spark):
+    rows = [  # seq, user_id, ip, event_type, event_time; made up for the test
+        (1, 10, "10.0.0.1", "fail", 7200), (1, 10, "10.0.0.1", "fail", 7200), (2, 11, "10.0.0.1", "fail", 7300),
+        (3, 11, "10.0.0.1", "fail", 10799), (4, 11, "10.0.0.1", "fail", 10800), (5, 12, None, "fail", 7201),
+        (6, 12, "10.0.0.1", "success", 7202), (7, 13, "10.0.0.2", "locked", 7203), (8, 14, "10.0.0.2", None, 7204)]
+    df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
+    got = sorted((r.ip or "", int(r.window_start.timestamp()), r.fails, r.accounts)
+                 for r in logins.fails_by_source(df).collect())
+    assert got == [("", 7200, 1, 1), ("10.0.0.1", 7200, 3, 2), ("10.0.0.1", 10800, 1, 1)]
+
+
 def _burst_model(events, window=2):
     """Plain-Python walk of the burst rule over (t, seq, is_fail) sorted events."""
     out, a, cnt, last = [], None, 0, None
