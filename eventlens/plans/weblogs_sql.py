@@ -50,6 +50,12 @@ LATE_EVENTS_SQL = f"""
     FROM ({_MARKED}) WHERE wm >= floor(t / 5)::BIGINT * 5 + 600 + 60
 """
 
+URL_METHOD_MIX_SQL = f"""
+    SELECT url, make_timestamp((floor(t / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end,
+           method, count(*) AS requests
+    FROM ({_REQ}) GROUP BY url, floor(t / 3600), method
+"""
+
 URL_UNIQUE_VISITORS_SQL = f"""
     SELECT url, make_timestamp((floor(t / 3600)::BIGINT + 1) * 3600 * 1000000) AS window_end,
            count(*) AS requests, count(DISTINCT ip) AS visitors

@@ -26,6 +26,7 @@ WEBLOGS = [
     ("url_view_counts_job", "URL_VIEW_COUNTS_SQL"), ("url_counts_with_lateness_job", "URL_COUNTS_WITH_LATENESS_SQL"),
     ("hot_urls_job", "HOT_URLS_SQL"), ("url_leaderboard_report_job", "URL_LEADERBOARD_REPORT_SQL"),
     ("late_events_job", "LATE_EVENTS_SQL"), ("url_unique_visitors_job", "URL_UNIQUE_VISITORS_SQL"),
+    ("url_method_mix_job", "URL_METHOD_MIX_SQL"),
 ]
 
 
