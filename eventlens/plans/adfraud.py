@@ -1,4 +1,4 @@
-"""Ad-click fraud capping, blacklist warnings and clicks per province.
+"""Ad-click fraud capping, blacklist warnings and clicks per province and city.
 
 A user may click one ad at most ``cap`` times per UTC day; later clicks are
 dropped and the first click over the cap raises one warning.  Positions are
@@ -61,6 +61,16 @@ def clicks_by_province(clicks: DataFrame, cap: int = CAP, size: int = HOUR,
     return ProvinceCounts(counts, blacklist_warnings(clicks, cap))
 
 
+def clicks_by_city(clicks: DataFrame, cap: int = CAP, size: int = HOUR, slide: int = FIVE_SECONDS) -> DataFrame:
+    """Capped clicks per trimmed province and city and sliding window: the province view
+    one level finer, to see which cities an ad campaign actually reaches."""
+    kept = (capped_clicks(clicks, cap).withColumn("province", trim_control(F.col("province")))
+            .withColumn("city", trim_control(F.col("city"))))
+    counts = sliding_sums(kept, ["province", "city"], F.col("event_time"), size, slide)
+    return counts.select(seconds_ts(F.col("window_end_index") * slide).alias("window_end"),
+                         "province", "city", "cnt")
+
+
 def daily_fraud_summary(clicks: DataFrame, cap: int = CAP) -> DataFrame:
     """Per UTC day: clicks, kept and dropped clicks, capped pairs and capped users.
 
@@ -90,5 +100,9 @@ def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_by_province(read_ad_clicks(spark, data_dir)).counts
 
 
+def ad_clicks_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clicks_by_city(read_ad_clicks(spark, data_dir))
+
+
 def ad_daily_fraud_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_fraud_summary(read_ad_clicks(spark, data_dir))

@@ -25,6 +25,15 @@ AD_CLICKS_BY_PROVINCE_SQL = f"""
     GROUP BY e, province
 """
 
+AD_CLICKS_BY_CITY_SQL = f"""
+    SELECT make_timestamp(e * 5 * 1000000) AS window_end, province, city, count(*) AS cnt
+    FROM (SELECT regexp_replace(province, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS province,
+                 regexp_replace(city, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS city,
+                 floor(event_time / 5)::BIGINT + k AS e
+          FROM ({_POSITIONS}) CROSS JOIN range(1, 721) t(k) WHERE pos <= 100)
+    GROUP BY e, province, city
+"""
+
 AD_DAILY_FRAUD_SUMMARY_SQL = """
     SELECT day, sum(n)::BIGINT AS clicks, sum(least(n, 100))::BIGINT AS kept_clicks,
            sum(greatest(n - 100, 0))::BIGINT AS dropped_clicks,

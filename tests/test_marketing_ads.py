@@ -28,6 +28,10 @@ def test_ad_blacklist(spark, duck, data_dir):
     check_against_sql(adfraud.ad_blacklist_job(spark, data_dir), duck, adfraud_sql.AD_BLACKLIST_SQL)
 
 
+def test_ad_clicks_by_city(spark, duck, data_dir):
+    check_against_sql(adfraud.ad_clicks_by_city_job(spark, data_dir), duck, adfraud_sql.AD_CLICKS_BY_CITY_SQL)
+
+
 def test_ad_clicks_by_province(spark, duck, data_dir):
     check_against_sql(adfraud.ad_clicks_by_province_job(spark, data_dir), duck,
                       adfraud_sql.AD_CLICKS_BY_PROVINCE_SQL)
