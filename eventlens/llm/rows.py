@@ -1,10 +1,14 @@
-"""Shared pieces of the document operators: table access and row identity."""
+"""Shared pieces of the document operators: table access, joins on hot keys, connected rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import checkpoint_dir
+
+SALTS = 16  # parts into which the rows of one join key are split
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder, by a path that only Spark needs to open."""
@@ -17,9 +21,41 @@ def texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def same_row(left: DataFrame, right: DataFrame, *keys: str) -> Column:
-    """Join condition on ``keys`` under which nulls match nulls."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def kept_on_disk(df: DataFrame) -> DataFrame:
+    """``df`` computed once and reread from the cluster's checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def join_hot(many: DataFrame, one: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``many`` rows per key with ``one`` row per key, however many rows a key has.
+
+    The rows of a key are dealt over :data:`SALTS` parts by ``spread_by``, and
+    ``one``'s row is copied to each part.
+    """
+    salted = many.withColumn("salt_", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    copies = one.withColumn("salt_", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "salt_"], how).drop("salt_")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` of every node of ``edges`` (``a``, ``b``) but the roots themselves.
+
+    A root is the smallest node that links lead to. Rounds of star contraction:
+    larger neighbours move to a node's smallest neighbour, then smaller ones do,
+    until nothing moves; each round is written to the checkpoint folder.
+    """
+    links = (edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    before = None
+    while True:
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = join_hot(both.where("v > u"), least, ["u"], "v").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = join_hot(large, least, ["hi"], "lo").select(
+            F.explode(F.array(F.struct("hi", "m"), F.struct(F.col("lo").alias("hi"), "m"))).alias("x"))
+        links = kept_on_disk(small.select(F.col("x.hi").alias("hi"), F.col("x.m").alias("lo")).where("hi <> lo").distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+        before = now
