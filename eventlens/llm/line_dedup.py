@@ -24,11 +24,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.rows import read_table, texts
+from eventlens.llm.rows import join_hot, kept_on_disk, read_table, texts
 
 EDGE = " \t\n\x0b\x0c\r"
 WORD_BITS = 63  # bits used of each signed 64-bit bitmap word
-SALTS = 16      # parts a shared line's occurrences are split into for the verdict join
 
 
 def line_key(line: Column) -> Column:
@@ -50,15 +49,13 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Da
              .select("doc_id", "text_hash", "pos", line_key(F.col("line")).alias("key"))
              .where(F.char_length("key") >= min_chars)
              .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
-    held = (lines.repartitionByRange("h1", "h2", "doc_id")
-            .sortWithinPartitions("h1", "h2", "doc_id", "text_hash", "pos")
-            .groupBy("h1", "h2", "doc_id", "text_hash").agg(F.collect_list("pos").alias("at")))
+    held = kept_on_disk(lines.repartitionByRange("h1", "h2", "doc_id")
+                        .sortWithinPartitions("h1", "h2", "doc_id", "text_hash", "pos")
+                        .groupBy("h1", "h2", "doc_id", "text_hash").agg(F.collect_list("pos").alias("at")))
     shared = (held.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs)
-              .select("h1", "h2", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    lost = (held.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-            .join(shared, ["h1", "h2", "salt"])
+              .where(F.col("n_docs") >= min_docs))
+    lost = (join_hot(held, shared, ["h1", "h2"], "doc_id")
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .select("doc_id", "text_hash", F.explode("at").alias("pos")))
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")
@@ -70,20 +67,20 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Da
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """``doc_id, kept_text, n_lines, n_dropped, drop_bits`` of every row of ``docs``."""
-    rows = texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    drops = dropped_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "of")
-    gone = F.expr(f"""array_join(filter(split(text, '\n'), (x, i) ->
+    """``row, n_lines, n_dropped``: every row of ``docs`` as a struct, its ``text`` without the lines that go."""
+    text = F.coalesce("row.text", F.lit(""))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("of_hash", F.xxhash64(text))
+    drops = dropped_lines(docs, min_chars, min_docs)
+    left = F.expr(f"""array_join(filter(split(row.text, '\n'), (x, i) ->
         (coalesce(drop_bits[cast(i div {WORD_BITS} as int)], 0L) & shiftleft(1L, i % {WORD_BITS})) = 0), '\n')""")
-    return (rows.join(drops, rows["doc_id"].eqNullSafe(drops["of"]) & (rows["text_hash"] == drops["text_hash"]), "left")
-            .select(rows["doc_id"],
-                    F.when(F.col("n_dropped").isNull(), F.col("text")).otherwise(gone).alias("kept_text"),
-                    (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)
-                    .cast("bigint").alias("n_lines"),
-                    F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"), "drop_bits"))
+    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    return (rows.join(drops, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("of_hash") == F.col("text_hash")), "left")
+            .select(F.col("row").withField("text", F.when(F.col("n_dropped").isNull(), F.col("row.text")).otherwise(left)).alias("row"),
+                    n_lines.cast("bigint").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).alias("n_dropped")))
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and the digest of what stays of every document."""
     out = drop_shared_lines(read_table(spark, data_dir, "documents"))
-    return out.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    kept = F.coalesce("row.text", F.lit("")).cast("binary")
+    return out.select("row.doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))

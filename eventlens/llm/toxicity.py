@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.rows import read_table
@@ -202,17 +202,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000) -> Model:
     return model
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score`` of every row of ``docs``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def score(text: str | Column, model: Model) -> Column:
+    """The score of a text column, between 0 and 1."""
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = model.automaton()
+        bias, total, strongest = model.logistic
         for rows in batches:
-            x = np.array([features(t or "", automaton) for t in rows["text"]]).reshape(-1, 2)
-            bias, total, strongest = model.logistic
+            x = np.array([features(t or "", automaton) for t in rows]).reshape(-1, 2)
             z = np.clip(bias + total * x[:, 0] + strongest * x[:, 1], -30, 30)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": 1 / (1 + np.exp(-z))})
+            yield pd.Series(1 / (1 + np.exp(-z)))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(run, "doc_id bigint, score double")
+    return run(text)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -224,5 +225,5 @@ def toxicity_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) ->
     """Score every document with a model learned from the labels that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
     model = fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
-    return score(docs, model).select("doc_id", held_out().alias("held_out"), "score",
-                                     (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return (docs.select("doc_id", held_out().alias("held_out"), score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
