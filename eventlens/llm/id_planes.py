@@ -141,11 +141,34 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # a space after white space begins a word only if a visible character follows
-        self.words = WordEncoder(self.library, re.compile(r"\s (?:\s|\Z)"), re.compile(r"(?<=\S)(?= )"))
+        self.leads = np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)  # ids that begin with a space
+        self.leads[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True
+        self.words = WordEncoder(self.in_rows, re.compile(r"\s (?:\s|\Z)"), re.compile(r"(?<=\S)(?= )"), limit=800_000)
 
     def library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def in_rows(self, words: list[str], row: int = 500) -> list[bytes]:
+        """Ids of space-led words; those without inner white space go many to a text."""
+        plain = [w for w in words if len(w.split()) == 1 and not w[-1].isspace()]
+        known = dict(zip(plain, self.rows(plain, row)))
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, self.library(rest)))
+        return [known[w] for w in words]
+
+    def rows(self, words: list[str], row: int) -> list[bytes]:
+        """Ids of words taken ``row`` to a text, told apart by the ids that begin with a space."""
+        out = []
+        for k in range(0, len(words), row):
+            part = words[k:k + row]
+            text = "".join(part)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            starts = (np.flatnonzero(self.leads[ids]) * 4).tolist()
+            data = ids.tobytes()
+            same = len(starts) == len(part)
+            out += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])] if same else self.library(part)
+        return out
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text; one that holds a special token's characters is encoded whole."""
         whole = [any(s in t for s in self.special) for t in texts]

@@ -55,7 +55,7 @@ def dropped_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Da
     shared = (held.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
               .where(F.col("n_docs") >= min_docs))
-    lost = (join_hot(held, shared, ["h1", "h2"], "doc_id")
+    lost = (join_hot(held, shared, ["h1", "h2"])
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .select("doc_id", "text_hash", F.explode("at").alias("pos")))
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")

@@ -124,7 +124,7 @@ def links_within(group: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
 
 def similar_links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` found in the groups of ``members`` (``doc_id, centre, task, part, label``)."""
-    return (texts(docs).join(members, "doc_id").groupBy("centre", "task")
+    return (docs.join(members, "doc_id").groupBy("centre", "task")
             .applyInPandas(lambda g: links_within(g, words, percent), "a bigint, b bigint"))
 
 
@@ -139,27 +139,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                .agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")))
     bands = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("band"))
     centres = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    held = join_hot(bands, centres.select("band", "centre"), ["band"], "doc_id").select("doc_id", "centre").distinct()
+    held = join_hot(bands, centres.select("band", "centre"), ["band"]).select("doc_id", "centre").distinct()
     parts = held.groupBy("centre").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    held = join_hot(held, parts, ["centre"], "doc_id").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
+    held = join_hot(held, parts, ["centre"]).withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
     others = held.where("doc_id <> centre").select("doc_id", "centre", "part", "parts")
     own = parts.select(F.col("centre").alias("doc_id"), "centre", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "parts")
     members = kept_on_disk(others.unionByName(own).withColumn("label", F.col("doc_id")))
+    needed = kept_on_disk(texts(docs).join(members.select("doc_id").distinct(), "doc_id"))
     links = kept_on_disk(similar_links(members.select("doc_id", "centre", F.col("part").cast("string").alias("task"), "part", "label"),
-                                       docs, words, percent))
+                                       needed, words, percent))
     roots = components(links)
     split = members.where("parts > 1").drop("label").join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "centre", "part", "parts", F.coalesce("root", "doc_id").alias("label"))
     loose = split.groupBy("centre").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("centre")
-    across = kept_on_disk(join_hot(split, loose, ["centre"], "doc_id").select(
+    across = kept_on_disk(join_hot(split, loose, ["centre"]).select(
         "doc_id", "centre", "part", "label", F.explode(F.expr("sequence(0, parts - 1)")).alias("other")).where("part <> other"))
     if not across.isEmpty():
         task = F.concat_ws("-", F.least("part", "other"), F.greatest("part", "other"))
-        more = similar_links(across.select("doc_id", "centre", task.alias("task"), "part", "label"), docs, words, percent)
+        more = similar_links(across.select("doc_id", "centre", task.alias("task"), "part", "label"), needed, words, percent)
         roots = components(links.union(more))
     named = (classes.drop("bands").join(roots, F.col("first_id") == F.col("node"), "left")
              .select("s1", "s2", F.col("n_shingles").alias("n"), F.coalesce("root", "first_id").alias("component")))
-    full = join_hot(rows.where("n_shingles > 0").withColumn("n", F.col("n_shingles")), named, ["s1", "s2", "n"], "doc_id")
+    full = join_hot(rows.where("n_shingles > 0").withColumn("n", F.col("n_shingles")), named, ["s1", "s2", "n"])
     return (full.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
             .union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
 

@@ -121,7 +121,7 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rou
             now = cells.groupBy(margin).agg(F.sum("weight").alias("now"))
             factor = now.join(goal, margin, "left").select(
                 margin, F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("factor"))
-            cells = join_hot(cells, factor, [margin], "cell").select(
+            cells = join_hot(cells, factor, [margin]).select(
                 *MARGINS, "cell", "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
                 F.greatest("off", F.abs(F.col("factor") - 1)).alias("off"))
         cells = kept_on_disk(cells)
@@ -142,7 +142,7 @@ def sample(docs: DataFrame, targets: DataFrame | None = None, temper: float = 0.
     most = cells.agg(F.max(rate)).first()[0] or 1.0
     chances = cells.select(*MARGINS, F.when(F.col("tokens") > 0, F.least(F.lit(1.0), rate / F.lit(most))).otherwise(1.0).alias("probability"))
     dice = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(1 << 53))
-    return join_hot(rows, chances, list(MARGINS), "doc_id").select(
+    return join_hot(rows, chances, list(MARGINS)).select(
         "doc_id", *MARGINS, "tokens", "probability", (dice < F.col("probability")).alias("sampled"))
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from eventlens.session import checkpoint_dir
 
-SALTS = 16  # parts into which the rows of one join key are split
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder, by a path that only Spark needs to open."""
@@ -27,15 +25,15 @@ def kept_on_disk(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_hot(many: DataFrame, one: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_hot(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``many`` rows per key with ``one`` row per key, however many rows a key has.
 
-    The rows of a key are dealt over :data:`SALTS` parts by ``spread_by``, and
-    ``one``'s row is copied to each part.
+    Adaptive execution splits a hot key's rows over tasks, but only where both
+    sides are shuffled for the join itself. Grouped tables already lie by their
+    key, so a hash of the key joins the condition, which has both dealt anew.
     """
-    salted = many.withColumn("salt_", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    copies = one.withColumn("salt_", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt_"], how).drop("salt_")
+    deal = F.pmod(F.xxhash64(*keys), F.lit(1 << 20))
+    return many.withColumn("deal_", deal).join(one.withColumn("deal_", deal), [*keys, "deal_"], how).drop("deal_")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -50,9 +48,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = join_hot(both.where("v > u"), least, ["u"], "v").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+        large = join_hot(both.where("v > u"), least, ["u"]).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = join_hot(large, least, ["hi"], "lo").select(
+        small = join_hot(large, least, ["hi"]).select(
             F.explode(F.array(F.struct("hi", "m"), F.struct(F.col("lo").alias("hi"), "m"))).alias("x"))
         links = kept_on_disk(small.select(F.col("x.hi").alias("hi"), F.col("x.m").alias("lo")).where("hi <> lo").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
