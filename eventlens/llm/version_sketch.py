@@ -68,7 +68,7 @@ def tables(sets: list[np.ndarray], cells: int) -> np.ndarray:
 
 def peel(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Digests recovered from each subtracted table, as a number, and whether all were."""
-    left, found = left.copy(), np.zeros(left.shape[1], np.int64)
+    left, found, cells = left.copy(), np.zeros(left.shape[1], np.int64), left.shape[2]
     while True:
         count, total, check = left
         plus = (count == ONE) & (mix(total) == check)
