@@ -30,6 +30,7 @@ from eventlens.llm.shingles import mix
 LEAST, GRAM = 50, 16
 LAST = np.iinfo(np.int64).max
 BUCKET_DOCS = 500  # documents per bucket of anchors
+PIECES = 10_000    # stretches of text whose suffixes are sorted together
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,9 +57,9 @@ def common_prefix_intervals(lcp: np.ndarray, least: int) -> Iterator[tuple[int,
     ``lcp[i]`` is the common prefix of suffixes ``i - 1`` and ``i``; ``lcp[0]`` is 0.
     """
     stack: list[tuple[int, int]] = []
-    n = len(lcp)
-    for i in [*np.flatnonzero((lcp >= least) | np.append(False, lcp[:-1] >= least)).tolist(), n]:
-        now, left = (int(lcp[i]) if i < n and lcp[i] >= least else 0), i - 1
+    at = np.flatnonzero((lcp >= least) | np.append(False, lcp[:-1] >= least))
+    for i, now in zip([*at.tolist(), len(lcp)], [*np.where(lcp[at] >= least, lcp[at], 0).tolist(), 0]):
+        left = i - 1
         while stack and stack[-1][0] > now:
             length, left = stack.pop()
             yield length, left, i - 1
@@ -87,26 +88,28 @@ def maximal_repeats(pieces: list[bytes], least: int = LEAST) -> Iterator[tuple[i
     differs = (rows[1:] != rows[:-1]) | (rows[1:] == 0)
     lcp = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), widest))
     before = np.where(start > 0, text[at - 1].astype(np.int64), -1)
+    turns = np.append(0, np.cumsum((before[1:] != before[:-1]) | (before[1:] < 0))).tolist()
     for length, left, right in common_prefix_intervals(lcp, least):
-        follows = before[left:right + 1]
-        if follows[0] < 0 or (follows != follows[0]).any():
+        if turns[left] != turns[right]:  # the suffixes don't all follow the same known byte
             yield length, owner[left:right + 1], start[left:right + 1]
 
 
 def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
     """The ranges of each text that a smaller document holds too, as far as one bucket shows."""
-    out = []
-    for _, same in group.groupby("anchor"):
-        if same["place"].min() == same["place"].max():
-            continue
-        place, at = same["place"].to_numpy(), same["at"].to_numpy()
+    group = group.sort_values("anchor", kind="stable", ignore_index=True)
+    anchor, place, at = (group[c].to_numpy() for c in ("anchor", "place", "at"))
+    text, ids, hashes = group["piece"].tolist(), group["doc_id"].tolist(), group["text_hash"].tolist()
+    out, begin = [], 0
+    while begin < len(group):  # anchors go together up to PIECES, as equal strings never have two
+        end = int(np.searchsorted(anchor, anchor[min(begin + PIECES, len(group)) - 1], "right"))
         reach: dict[tuple[int, int], int] = {}
-        for length, piece, start in maximal_repeats(same["piece"].tolist()):
-            late = place[piece] > place[piece].min()
-            for key in zip(piece[late].tolist(), start[late].tolist()):
+        for length, piece, start in maximal_repeats(text[begin:end]):
+            places = place[begin + piece]
+            late = places > places.min()
+            for key in zip((begin + piece[late]).tolist(), start[late].tolist()):
                 reach[key] = max(reach.get(key, 0), length)
-        ids, hashes = same["doc_id"].tolist(), same["text_hash"].tolist()
         out += [(ids[p], hashes[p], at[p] + s, at[p] + s + n) for (p, s), n in reach.items()]
+        begin = end
     return pd.DataFrame(out, columns=["doc_id", "text_hash", "a", "z"]).astype({"doc_id": "Int64"})
 
 
