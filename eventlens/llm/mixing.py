@@ -107,13 +107,14 @@ def tempered(cells: DataFrame, temper: float) -> DataFrame:
     return tables[0].union(tables[1]).union(tables[2])
 
 
-def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rounds: int = 50) -> DataFrame:
+def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rounds: int = 20) -> DataFrame:
     """``cells`` with ``weight``: token shares that meet every target share.
 
     Values without a target, or with one of zero, get no weight. Rounds end
-    once no margin needs a correction above ``tolerance``.
+    once no margin needs a correction above ``tolerance``, or
+    corrections stop shrinking, as they do where empty cells rule the targets out.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    cells, before = cells.withColumn("weight", F.col("tokens").cast("double")), float("inf")
     for _ in range(most_rounds):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin in MARGINS:
@@ -121,14 +122,14 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rou
             now = cells.groupBy(margin).agg(F.sum("weight").alias("now"))
             factor = now.join(goal, margin, "left").select(
                 margin, F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("factor"))
-            cells = join_hot(cells, factor, [margin]).select(
+            cells = kept_on_disk(join_hot(cells, factor, [margin]).select(
                 *MARGINS, "cell", "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
-                F.greatest("off", F.abs(F.col("factor") - 1)).alias("off"))
-        cells = kept_on_disk(cells)
+                F.greatest("off", F.abs(F.col("factor") - 1)).alias("off")))
         worst = cells.where("weight > 0").agg(F.max("off")).first()[0]
         cells = cells.drop("off")
-        if worst is None or worst < tolerance:
+        if worst is None or worst < tolerance or worst > 0.8 * before:
             break
+        before = worst
     return cells
 
 

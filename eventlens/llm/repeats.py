@@ -175,9 +175,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                             for k, i, j in zip(h.view(np.int64)[use].tolist(), a[use].tolist(), z[use].tolist())]
                 yield pd.DataFrame(out, columns=["doc_id", "text_hash", "place", "anchor", "at", "piece"]).astype({"doc_id": "Int64"})
 
-    pieces = wanted.mapInPandas(cut_out, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
-    ranges = (pieces.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-              .applyInPandas(repeated_ranges, "doc_id bigint, text_hash bigint, a bigint, z bigint")
+    pieces = kept_on_disk(wanted.mapInPandas(cut_out, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
+                          .withColumn("same", F.xxhash64("piece", "anchor")))
+    # equal stretches meet before they move: the earliest is searched, the others go whole
+    earliest = kept_on_disk(pieces.groupBy("anchor", "same").agg(F.min_by(F.struct("doc_id", "text_hash", "at", "piece"), "place").alias("r"),
+                                                                 F.min("place").alias("place")))
+    later = (join_hot(pieces.select("doc_id", "text_hash", "anchor", "same", "at", F.octet_length("piece").alias("n"), F.col("place").alias("own")),
+                      earliest.select("anchor", "same", "place"), ["anchor", "same"]).where("own > place")
+             .select("doc_id", "text_hash", F.col("at").alias("a"), (F.col("at") + F.col("n")).alias("z")))
+    ranges = (earliest.select("r.*", "place", "anchor").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+              .applyInPandas(repeated_ranges, "doc_id bigint, text_hash bigint, a bigint, z bigint").union(later)
               .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("a", "z")).alias("ranges")))
     whole = copies.select("doc_id", "text_hash", F.lit(None).cast("array<struct<a:bigint,z:bigint>>").alias("ranges"))
     gone = kept_on_disk(ranges.union(whole)).select(F.col("doc_id").alias("g"), F.col("text_hash").alias("gh"), "ranges", F.lit(True).alias("hit"))
