@@ -2,23 +2,21 @@
 
 Pair and run patterns look back a bounded time and use the halo-bucketed
 partitions of :mod:`eventlens.operators.sequence`.  The burst rule is
-sequential (each window's anchor depends on where the previous one closed),
-so attempts are first cut at every point where its state is known to be
-empty, a non-fail or a gap over the window length.  Short segments of
-consecutive fails are folded in order; long ones are resolved by pointer
-doubling, so a sustained attack on one account never sits in one task.
+sequential (each window's start depends on where the previous one closed),
+so attempts are first reduced to at most one row per user and second, and
+one streamed pass over these rows finds the windows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.functions.time import floor_div, seconds_ts
-from eventlens.operators.prefix import running_total
-from eventlens.operators.sequence import consecutive_runs, previous_within
-from eventlens.session import checkpoint_dir
+from eventlens.operators.sequence import consecutive_runs
 from eventlens.sources.tables import read_logins
 
 FAIL = "fail"
@@ -58,114 +56,69 @@ def fail_repeat(logins: DataFrame, n: int = 2, bound: int = REPEAT_SECONDS, buck
                          F.lit(n).alias("fails"), "msg")
 
 
-_ALERT = T.StructType([T.StructField("a", T.LongType()), T.StructField("last", T.LongType()),
-                       T.StructField("cnt", T.IntegerType())])
-
-
-def _fold_segment(fails, term, window: int):
-    """Greedy windows over one segment's sorted fail times, as an array of alerts."""
-    init = F.struct(F.lit(None).cast("long").alias("a"), F.lit(0).alias("cnt"),
-                    F.lit(None).cast("long").alias("last"),
-                    F.array().cast(T.ArrayType(_ALERT)).alias("out"))
-
-    def emit(acc):
-        return F.when(acc["cnt"] >= 2, F.concat(acc["out"], F.array(F.struct(
-            acc["a"].alias("a"), acc["last"].alias("last"), acc["cnt"].alias("cnt"))))).otherwise(acc["out"])
-
-    def step(acc, x):
-        joins = acc["a"].isNotNull() & (x["t"] <= acc["a"] + F.lit(window))
-        return F.when(joins, F.struct(acc["a"].alias("a"), (acc["cnt"] + 1).alias("cnt"),
-                                      x["t"].alias("last"), acc["out"].alias("out"))) \
-            .otherwise(F.struct(x["t"].alias("a"), F.lit(1).alias("cnt"), x["t"].alias("last"),
-                                emit(acc).alias("out")))
+def _close_windows(window: int):
+    """A pass over seconds sorted by user and time that gives each window closed with two or more fails.
 
-    def finish(acc):
-        cancelled = F.coalesce(term <= acc["a"] + F.lit(window), F.lit(False))
-        return F.when(cancelled, acc["out"]).otherwise(emit(acc))
-
-    return F.aggregate(fails, init, step, finish)
-
-
-def fail_bursts(logins: DataFrame, window: int = BURST_SECONDS, bucket: int = 3600,
-                fold_limit: int = 10_000) -> DataFrame:
+    It keeps one open window at a time, so its memory doesn't depend on how long an attack lasts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user = first = last = None
+        fails = 0
+        for batch in batches:
+            out, kind = [], batch.schema.field(0).type
+            for u, t, n, reset in zip(*(c.to_pylist() for c in batch.columns)):
+                if fails and (u != user or t > first + window):
+                    if fails >= 2:
+                        out.append((user, first, last, fails))
+                    fails = 0
+                if reset:
+                    fails = 0
+                if n:
+                    first = first if fails else t
+                    user, last, fails = u, t, fails + n
+            yield _closed(out, kind)
+        if fails >= 2:
+            yield _closed([(user, first, last, fails)], kind)
+
+    return run
+
+
+def _closed(rows: list[tuple], user_type: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, [user_type, *[pa.int64()] * 3])],
+                           names=["user_id", "first", "last", "fails"])
+
+
+def fail_bursts(logins: DataFrame, window: int = BURST_SECONDS) -> DataFrame:
     """Alerts when fails within ``window`` s of a first fail reach two, unless a non-fail intervenes.
 
     A fail opens a window at its time ``t0`` if none is open; later fails up
     to ``t0 + window`` join it; a non-fail in that time discards it; the
     first event after ``t0 + window`` closes it, alerting at two or more fails.
 
-    Attempts are cut into segments at every non-fail and every gap over
-    ``window``.  Segments of up to ``fold_limit`` fails are folded in one
-    task; longer ones find their window anchors by pointer doubling
-    (:func:`eventlens.operators.chains.reachable`), so no task holds a long
-    segment.
+    All that a second of a user's attempts does to the windows is told by two values:
+    whether it holds a non-fail, and how many fails follow the last one. Attempts are
+    reduced to these first, so the pass over a user's history sees at most one row per
+    second, however many attempts were made. Seconds that can't affect an alert are
+    dropped before that pass. Attempts without a time are ignored.
     """
-    events = logins.select("user_id", "event_time", "seq", _is_fail().alias("_fail"))
-    with_prev = previous_within(events, "user_id", "event_time", "seq", ["_fail"], window)
-    prev_fail = F.coalesce(F.col("_prev._fail"), F.lit(False))
-    starts = with_prev.withColumn("_start", (F.col("_fail") & ~prev_fail).cast("int")) \
-        .withColumn("_term", ~F.col("_fail") & prev_fail) \
-        .withColumn("_chunk", floor_div(F.col("event_time"), bucket))
-    numbered = running_total(starts, ["user_id"], "_chunk", ["event_time", "seq"], "_start", "_segment")
-    # The non-fail that directly follows a segment's last fail within the window may cancel it.
-    terms = numbered.where("_term").groupBy("user_id", "_segment").agg(F.min("event_time").alias("_term_t"))
-    fails = running_total(numbered.where("_fail").withColumn("_one", F.lit(1)), ["user_id"], "_chunk",
-                          ["event_time", "seq"], "_one", "_g", ties=False) \
-        .select("user_id", "_segment", "_g", "event_time", "seq", "_chunk")
-    checkpoint_dir(logins.sparkSession)
-    fails = fails.checkpoint()
-    sizes = fails.groupBy("user_id", "_segment").agg(F.count(F.lit(1)).alias("_n"), F.max("_g").alias("_e"))
-    small = _fold_small(fails.join(sizes.where(F.col("_n") <= fold_limit), ["user_id", "_segment"], "left_semi"),
-                        terms, window)
-    large_sizes = sizes.where(F.col("_n") > fold_limit)
-    if large_sizes.limit(1).count() == 0:
-        return small
-    return small.unionByName(_doubled_large(fails, large_sizes, terms, window, bucket))
-
-
-def _alert_rows(user, a, last, cnt, window: int) -> list:
-    return [user.alias("user_id"), seconds_ts(a).alias("first_fail_time"), seconds_ts(last).alias("last_fail_time"),
-            cnt.cast("int").alias("fails"),
-            F.format_string(f"login fail in {window} seconds for %d times.", cnt.cast("int")).alias("msg")]
-
-
-def _fold_small(fails: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    segments = (fails.groupBy("user_id", "_segment")
-                .agg(F.array_sort(F.collect_list(F.struct(F.col("event_time").alias("t"),
-                                                          F.col("seq").alias("s")))).alias("_fails"))
-                .join(terms, ["user_id", "_segment"], "left"))
-    alerts = segments.select("user_id", F.explode(_fold_segment(F.col("_fails"), F.col("_term_t"), window))
-                             .alias("_al"))
-    return alerts.select(*_alert_rows(F.col("user_id"), F.col("_al.a"), F.col("_al.last"), F.col("_al.cnt"), window))
-
-
-def _doubled_large(fails: DataFrame, sizes: DataFrame, terms: DataFrame, window: int, bucket: int) -> DataFrame:
-    """Window anchors of long segments by pointer doubling over 'first fail after t + window'."""
-    from eventlens.operators.chains import reachable
-    if window >= bucket:
-        raise ValueError("the time bucket must be longer than the window")
-    rows = fails.join(sizes, ["user_id", "_segment"], "inner")
-    # Each fail's successor is one past the last fail at or before its time + window.  A row also
-    # appears, read-only, in the previous bucket when it lies within ``window`` of its bucket start.
-    home = floor_div(F.col("event_time"), bucket)
-    halo = rows.withColumn("_b", F.explode(F.when(F.col("event_time") - home * bucket < window,
-                                                  F.array(home, home - 1)).otherwise(F.array(home))))
-    halo = halo.withColumn("_own", F.col("_b") == home)
-    w = Window.partitionBy("user_id", "_b").orderBy("event_time").rangeBetween(Window.unboundedPreceding, window)
-    nodes = (halo.withColumn("_last_within", F.max("_g").over(w)).where("_own")
-             .withColumn("_next", F.when(F.col("_last_within") + 1 <= F.col("_e"), F.col("_last_within") + 1))
-             .select("user_id", "_segment", "_g", "_e", "event_time", "_next"))
-    firsts = rows.groupBy("user_id", "_segment").agg(F.min("_g").alias("_g"))
-    anchors = reachable(nodes.select("user_id", "_g", "_next"), firsts.select("user_id", "_g"), ["user_id"], "_g",
-                        "_next")
-    spans = (anchors.join(nodes, ["user_id", "_g"])
-             .withColumn("_end", F.coalesce(F.col("_next") - 1, F.col("_e")))
-             .withColumn("_cnt", F.col("_end") - F.col("_g") + 1))
-    ends = nodes.select("user_id", F.col("_g").alias("_end"), F.col("event_time").alias("_last_t"))
-    spans = spans.join(ends, ["user_id", "_end"]).join(terms, ["user_id", "_segment"], "left")
-    cancelled = F.col("_next").isNull() & F.coalesce(F.col("_term_t") <= F.col("event_time") + window, F.lit(False))
-    kept = spans.where((F.col("_cnt") >= 2) & ~cancelled)
-    return kept.select(*_alert_rows(F.col("user_id"), F.col("event_time"), F.col("_last_t"), F.col("_cnt"), window))
+    second = Window.partitionBy("user_id", "event_time")
+    events = logins.where(F.col("event_time").isNotNull()).select("user_id", "event_time", "seq", _is_fail().alias("_fail"))
+    marked = events.withColumn("_other", F.max(F.when(~F.col("_fail"), F.col("seq"))).over(second))
+    follows = F.col("_fail") & (F.col("_other").isNull() | (F.col("seq") > F.col("_other")))
+    seconds = marked.groupBy("user_id", "event_time").agg(
+        F.count_if(follows).alias("_n"), F.max("_other").isNotNull().alias("_reset"))
+    history = Window.partitionBy("user_id").orderBy("event_time")
+    after = F.coalesce(F.lag("event_time").over(history) >= F.col("event_time") - window, F.lit(False))
+    before = F.coalesce(F.lead("event_time").over(history) <= F.col("event_time") + window, F.lit(False))
+    told = (seconds.repartition("user_id").withColumn("_after", after).withColumn("_before", before)
+            .where((F.col("_n") > 1) | F.col("_after") | ((F.col("_n") > 0) & F.col("_before")))
+            .sortWithinPartitions("user_id", "event_time").select("user_id", "event_time", "_n", "_reset"))
+    user_type = logins.schema["user_id"].dataType.simpleString()
+    closed = told.mapInArrow(_close_windows(window), f"user_id {user_type}, first bigint, last bigint, fails bigint")
+    return closed.select("user_id", seconds_ts(F.col("first")).alias("first_fail_time"),
+                         seconds_ts(F.col("last")).alias("last_fail_time"), F.col("fails").cast("int").alias("fails"),
+                         F.format_string(f"login fail in {window} seconds for %d times.", "fails").alias("msg"))
 
 
 def fails_by_source(logins: DataFrame, hour: int = 3600) -> DataFrame:

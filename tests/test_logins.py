@@ -59,8 +59,7 @@ def _burst_model(events, window=2):
 
 
 def test_bursts_match_model_on_random_sequences(spark):
-    # Random attempt sequences made up for the test, dense enough to chain windows
-    # across bucket edges (the bucket is shrunk to 7 s).
+    # Random attempt sequences made up for the test, dense enough to chain windows.
     rng = random.Random(7)
     rows, expected = [], []
     seq = 0
@@ -74,7 +73,7 @@ def test_bursts_match_model_on_random_sequences(spark):
             rows.append((seq, user, "1.2.3.4", "fail" if fail else "success", t))
         expected += [(user, a, last, cnt) for a, last, cnt in _burst_model(sorted(evs))]
     df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
-    got = logins.fail_bursts(df, bucket=7).selectExpr(
+    got = logins.fail_bursts(df).selectExpr(
         "user_id", "unix_seconds(first_fail_time) a", "unix_seconds(last_fail_time) l", "fails").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
 
@@ -94,8 +93,8 @@ def test_pairs_sequence_edges(spark):
     assert bursts == [(1, 2), (3, 3)]
 
 
-def test_bursts_by_pointer_doubling_match_model(spark):
-    # The same kind of made-up sequences, with every segment sent through pointer doubling.
+def test_long_bursts_match_model(spark):
+    # The same kind of made-up sequences, mostly fails, so windows chain for long.
     rng = random.Random(11)
     rows, expected = [], []
     seq = 0
@@ -109,6 +108,6 @@ def test_bursts_by_pointer_doubling_match_model(spark):
             rows.append((seq, user, "1.2.3.4", "fail" if fail else "success", t))
         expected += [(user, a, last, cnt) for a, last, cnt in _burst_model(sorted(evs))]
     df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")
-    got = logins.fail_bursts(df, bucket=7, fold_limit=1).selectExpr(
+    got = logins.fail_bursts(df).selectExpr(
         "user_id", "unix_seconds(first_fail_time) a", "unix_seconds(last_fail_time) l", "fails").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
