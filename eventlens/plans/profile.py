@@ -31,7 +31,8 @@ def arrival_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Disorder of every given event table, one row each, in one plan.
 
     The running maximum over strictly earlier ``seq`` values is chunked per
-    table; copies share a ``seq`` and so never see each other.
+    table; copies share a ``seq`` and so never see each other.  An empty
+    table has a row of zeros.
     """
     parts = []
     for name, df in tables.items():
@@ -41,11 +42,13 @@ def arrival_lag_profile(tables: dict[str, DataFrame]) -> DataFrame:
     marked = prefix_max_before(rows, "seq", "_ms", "_before", by=["table_name"],
                                sizing_source=rows.select("table_name", "seq"))
     behind = F.col("_ms") < F.col("_before")
-    return marked.groupBy("table_name").agg(
+    found = marked.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(behind).alias("behind_rows"),
         F.coalesce(F.max(F.when(behind, F.col("_before") - F.col("_ms"))), F.lit(0)).cast("long")
         .alias("max_lag_ms"))
+    names = rows.sparkSession.createDataFrame([(name,) for name in tables], "table_name string")
+    return names.join(found, "table_name", "left").na.fill(0)
 
 
 def arrival_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

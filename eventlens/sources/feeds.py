@@ -48,6 +48,8 @@ RECEIPT = FeedSpec("receipt", (Field("tx_id", "string"), Field("pay_channel", "s
 FEEDS = {spec.feed: spec for spec in (BEHAVIOR, AD_CLICK, LOGIN, ORDER, RECEIPT)}
 
 _TYPES = {"long": "bigint", "int": "int"}
+# The last whole second that a timestamp of microseconds can hold, before or after 1970.
+LAST_SECOND = (2**63 - 1) // 1_000_000
 
 
 class Parsed(NamedTuple):
@@ -71,28 +73,41 @@ def parse_feed_columns(line: Column, spec: FeedSpec) -> tuple[list[Column], Colu
             value = strict_integer(col, _TYPES[field.kind])
             typed.append(value.alias(field.name))
             reasons.append(F.when(value.isNull(), F.lit(f"bad {field.kind} in {field.name}")))
+            if field.name == spec.time_field:
+                reasons.append(F.when(~value.between(-LAST_SECOND, LAST_SECOND), F.lit(f"{field.name} out of range")))
     return typed, F.coalesce(*reasons)
 
 
+def _line_id(lines: DataFrame) -> list[str]:
+    """The id column of a line table; lines read from a text stream have none."""
+    return [c for c in lines.columns if c == "line_id"]
+
+
+def _reject(what: str, ids: list[str]) -> Column:
+    """Fail the job on a rejected line, naming its id, or its text where it has none."""
+    return F.raise_error(F.concat(F.lit(f"rejected {what} line "), F.coalesce(F.col((ids or ["line"])[0]).cast("string"), F.lit("")),
+                                  F.lit(": "), F.col("reason")))
+
+
 def parse_feed(lines: DataFrame, spec: FeedSpec, strict: bool = False) -> Parsed:
     """Parse the ``spec`` feed's rows of ``feed_lines`` (``line_id, feed, line``).
 
     Accepted rows carry ``line_id``, the typed fields and ``event_time``
     (epoch seconds as a UTC timestamp); rejected rows carry ``line_id,
     line, reason``.  With ``strict`` the job raises on a rejected line.
+    ``line_id`` may be missing, as in a text stream.
     """
     rows = lines.where(F.col("feed") == spec.feed)
     typed, reason = parse_feed_columns(F.col("line"), spec)
-    parsed = rows.select("line_id", "line", *typed, reason.alias("reason"))
+    ids = _line_id(lines)
+    parsed = rows.select(*ids, "line", *typed, reason.alias("reason"))
     if strict:
-        parsed = parsed.withColumn("reason", F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit(f"rejected {spec.feed} line "), F.col("line_id").cast("string"),
-                                   F.lit(": "), F.col("reason")))).otherwise(F.col("reason")))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), _reject(spec.feed, ids))
+                                   .otherwise(F.col("reason")))
     names = [f.name for f in spec.fields if f.name != spec.time_field]
     accepted = parsed.where(F.col("reason").isNull()).select(
-        "line_id", *names, F.timestamp_seconds(F.col(spec.time_field)).alias("event_time"))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+        *ids, *names, F.timestamp_seconds(F.col(spec.time_field)).alias("event_time"))
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*ids, "line", "reason")
     return Parsed(accepted, rejected)
 
 
@@ -128,14 +143,13 @@ def parse_access_columns(line: Column) -> tuple[list[Column], Column]:
 def parse_access_log(lines: DataFrame, strict: bool = False) -> Parsed:
     """Parse ``access_log`` rows into ``line_id, ip, user_id, ts, method, url``."""
     fields, reason = parse_access_columns(F.col("line"))
-    parsed = lines.select("line_id", "line", *fields, reason.alias("reason"))
+    ids = _line_id(lines)
+    parsed = lines.select(*ids, "line", *fields, reason.alias("reason"))
     if strict:
-        parsed = parsed.withColumn("reason", F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("rejected access line "), F.col("line_id").cast("string"),
-                                   F.lit(": "), F.col("reason")))).otherwise(F.col("reason")))
-    accepted = parsed.where(F.col("reason").isNull()).select("line_id", "ip", "user_id", "ts", "method", "url")
-    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), _reject("access", ids))
+                                   .otherwise(F.col("reason")))
+    accepted = parsed.where(F.col("reason").isNull()).select(*ids, "ip", "user_id", "ts", "method", "url")
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*ids, "line", "reason")
     return Parsed(accepted, rejected)
 
 

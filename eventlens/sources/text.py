@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Lines of text files as ``line_id, feed, line``.
 
-    ``line_id`` orders lines by file and position (unique, not dense), so a
-    parser's quarantine can point back at a line.  ``feed`` labels every line
-    when the files hold a single feed.
+    ``line_id`` is unique and follows file name, then position in the file; it is not
+    dense.  Spark hands large files out in blocks, so an id is the file's place among the
+    sorted names, then the block's first byte plus the line's number within the task: as a
+    line takes a byte or more, no block reaches the ids of the next.  ``feed`` labels
+    every line when the files hold a single feed.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"),
-                        F.lit(feed).cast("string").alias("feed"), "line")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("start"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("number"))
+    names = [(name, place) for place, name in enumerate(sorted(spark.read.text(path).inputFiles()))]
+    files = spark.createDataFrame(names, "file string, place long")
+    # A later block leaves the line that its first byte falls in to the block before.
+    at = F.col("start") + (F.col("start") > 0).cast("long") + F.col("number")
+    return lines.join(files, "file").select((F.shiftleft("place", 40) + at).alias("line_id"),
+                                            F.lit(feed).cast("string").alias("feed"), "line")
 
 
 def stream_lines(spark: SparkSession, path: str, feed: str | None = None,

@@ -82,3 +82,42 @@ def test_read_text_lines_round_trip(spark, tmp_path):
     got = sorted((r["user_id"], r["event_type"]) for r in parsed.accepted.collect())
     assert got == [(1, "fail"), (2, "success")]
     assert parsed.rejected.count() == 2
+
+
+def test_line_ids_follow_file_name_and_position(spark, tmp_path):
+    # Made-up lines; the later file is the larger one, and both are read in several blocks.
+    from eventlens.sources.text import read_lines
+    (tmp_path / "a.txt").write_text("".join(f"a{i}\n" for i in range(300)))
+    (tmp_path / "b c.txt").write_text("".join(f"b{i}\n" for i in range(3000)) + "\n" * 3000)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len({r.line_id for r in rows}) == len(rows)
+    assert [r.line for r in sorted(rows)] == [f"a{i}" for i in range(300)] + [f"b{i}" for i in range(3000)] + [""] * 3000
+
+
+def test_text_stream_is_parsed(spark, tmp_path):
+    # Made-up logins, one with a time that no timestamp holds.
+    from eventlens.sources.feeds import LOGIN
+    from eventlens.sources.text import stream_lines
+    from eventlens.streaming.sinks import start_append
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.csv").write_text("1,10.0.0.1,fail,100\n2,10.0.0.2,success,1511658000000000\n")
+    parsed = parse_feed(stream_lines(spark, str(tmp_path / "in"), "login"), LOGIN)
+    for name, df in parsed._asdict().items():
+        start_append(df, str(tmp_path / name), str(tmp_path / f"{name}-log")).awaitTermination()
+    assert [r.user_id for r in spark.read.parquet(str(tmp_path / "accepted")).collect()] == [1]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == ["epoch out of range"]
+
+
+def test_lag_profile_has_a_row_for_an_empty_table(spark):
+    from eventlens.plans.profile import arrival_lag_profile
+    rows = "seq long, event_time long"
+    got = arrival_lag_profile({"ad_clicks": spark.createDataFrame([], rows),
+                               "login_events": spark.createDataFrame([(1, 50), (2, 20), (3, 60)], rows)}).collect()
+    assert sorted(map(tuple, got)) == [("ad_clicks", 0, 0, 0), ("login_events", 3, 1, 30000)]
