@@ -18,12 +18,18 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "eventlens", extra: dict | None = None) -> SparkSession:
-    """Return a session configured with :data:`SESSION_DEFAULTS`."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Return a session configured with :data:`SESSION_DEFAULTS`.
+
+    The master and the number of shuffle partitions are the cluster's unless given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -35,14 +41,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a local session, as in tests) a fresh folder is made under the system
-    temporary directory and registered, so reliable ``checkpoint()`` works.
+    ``spark.checkpoint.dir`` is read from the session.  Where it is unset, a
+    local session gets a fresh folder under the system's temporary one; on a
+    cluster, whose executors would not share such a folder, this is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="eventlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
