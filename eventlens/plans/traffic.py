@@ -99,7 +99,7 @@ def unique_visitors_running(behavior: DataFrame) -> DataFrame:
 
     Each user's first view of the hour is found by aggregation; the count of
     first views at or before each row is then a running total cut into
-    one-minute chunks, so no task holds a whole hour.
+    one-second chunks, so no task must hold more than a second of traffic.
     """
     rows = _hourly(behavior).select("_hour", "event_time", "seq", "user_id")
     firsts = (rows.groupBy("_hour", "user_id")
@@ -107,8 +107,8 @@ def unique_visitors_running(behavior: DataFrame) -> DataFrame:
               .select("_hour", F.col("_f.event_time").alias("event_time"),
                       F.col("_f.seq").alias("seq"), F.lit(1).alias("_w"), F.lit(False).alias("_row")))
     marks = rows.select("_hour", "event_time", "seq", F.lit(0).alias("_w"), F.lit(True).alias("_row"))
-    both = marks.unionByName(firsts).withColumn("_minute", floor_div(F.col("event_time"), 60))
-    totals = running_total(both, ["_hour"], "_minute", ["event_time", "seq"], "_w", "uv_so_far")
+    both = marks.unionByName(firsts)
+    totals = running_total(both, ["_hour"], "event_time", ["event_time", "seq"], "_w", "uv_so_far")
     return totals.where("_row").select("seq", _hour_end(), F.col("uv_so_far").cast("long"))
 
 
