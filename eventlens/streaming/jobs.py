@@ -24,7 +24,7 @@ from eventlens.sources.feeds import parse_access_columns
 from eventlens.streaming.detectors import (BurstProcessor, ClickCapProcessor, OrderPatternProcessor,
                                            OrderStatusProcessor, PairProcessor)
 from eventlens.streaming.ordered_state import ordered_process
-from eventlens.streaming.sinks import read_batches, start_foreach_batch, write_batch
+from eventlens.streaming.sinks import batch_folder, start_foreach_batch, write_batch
 
 DEFAULT_DELAY = "7 hours"
 
@@ -258,7 +258,8 @@ def tx_reconcile_stream(orders: DataFrame, rcpts: DataFrame, within: int = 5,
 def parsed_requests_stream(access_log: DataFrame) -> DataFrame:
     """Accepted access lines of a stream, with ``t`` in epoch seconds."""
     fields, reason = parse_access_columns(F.col("line"))
-    return (access_log.select("line_id", *fields, reason.alias("_reason"))
+    ids = [c for c in access_log.columns if c == "line_id"]
+    return (access_log.select(*ids, *fields, reason.alias("_reason"))
             .where(F.col("_reason").isNull()).drop("_reason").withColumn("t", F.unix_seconds("ts")))
 
 
@@ -273,14 +274,12 @@ def late_events_stream(spark: SparkSession, access_log: DataFrame, out: str, che
     A retried batch rewrites the same two folders from the same carry.
     """
     marks, late = os.path.join(out, "marks"), os.path.join(out, "late")
-    mark_schema = T.StructType([T.StructField("max_t", T.LongType()), T.StructField("batch_id", T.IntegerType())])
 
     def carry_before(batch_id: int):
-        try:
-            prev = read_batches(spark, marks, mark_schema).where(F.col("batch_id") == batch_id - 1).first()
-        except Exception:
-            prev = None
-        return None if prev is None else prev["max_t"]
+        # Only the first batch has no mark before it; any other failed read fails the batch.
+        if batch_id == 0:
+            return None
+        return spark.read.schema("max_t long").parquet(batch_folder(marks, batch_id - 1)).first()["max_t"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carry = carry_before(batch_id)

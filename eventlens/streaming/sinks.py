@@ -40,9 +40,17 @@ def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None]
                         output_mode: str = "append", name: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` per micro-batch; handlers write per-batch folders
-    so a retried batch overwrites its own earlier attempt."""
+    so a retried batch overwrites its own earlier attempt.  The batch is computed once,
+    however often the handler reads it."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+              .foreachBatch(once))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
