@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpoint_dir
+from eventlens.llm.shared_files import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,9 +20,14 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def kept_on_disk(df: DataFrame) -> DataFrame:
-    """``df`` computed once and reread from the cluster's checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once, written as a table below the cluster's checkpoint folder and reread.
+
+    A table tells the planner its true size. Checkpoints keep the estimate of the
+    plan they end, and loops of joins multiply estimates until planning stalls.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def join_hot(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
