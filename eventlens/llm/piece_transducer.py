@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -162,11 +163,17 @@ class Pieces:
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> tuple[Pieces, WordEncoder]:
+    """The transducer and its encoder, which a worker keeps with the words it knows for its next tasks."""
+    pieces = Pieces(model)
+    return pieces, pieces.encoder()
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, n_ids, ids, decoded_same``: ids of every text, and whether decoding gives it back."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
-        encode = pieces.encoder()
+        pieces, encode = compiled(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -185,7 +192,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, text`` of rows with ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces, _ = compiled(model)
         for batch in batches:
             yield pa.record_batch({"doc_id": batch.column("doc_id"),
                                    "text": pa.array([pieces.decode(i or []) for i in batch.column("ids").to_pylist()], pa.string())})
