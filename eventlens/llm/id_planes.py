@@ -23,6 +23,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -179,10 +180,16 @@ class TextEncoder:
         return [np.frombuffer(a + b, "<u4") for a, b in zip(first, rest)]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder, which a worker keeps with the words it knows for its next tasks."""
+    return TextEncoder(tokenizer)
+
+
 def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, bits: bool = False) -> DataFrame:
     """Write the ids of all documents below ``folder``; ``file, first_id, n_docs, n_ids`` of each file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first, n, end = TextEncoder(tokenizer), None, 0, np.array([end_id], "<u4")
+        encode, first, n, end = text_encoder(tokenizer), None, 0, np.array([end_id], "<u4")
         name = f"part-{TaskContext.get().partitionId():06d}.ids"
         batches = (b for b in batches if b.num_rows)
         head = next(batches, None)
