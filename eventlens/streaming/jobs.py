@@ -189,6 +189,13 @@ def order_timeout_stream(orders: DataFrame, delay: str = DEFAULT_DELAY, retentio
                        F.timestamp_seconds("p").alias("pay_time"), "status")
 
 
+#: Paid orders are the main output of :func:`order_timeout_stream`, timeouts its side output.
+ORDER_OUTPUTS = {
+    "paid": lambda rows: rows.where(F.col("status") == batch_orders.PAID),
+    "timeouts": lambda rows: rows.where(F.col("status") == batch_orders.TIMED_OUT).drop("pay_time"),
+}
+
+
 _CLICK_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("seq", T.LongType()), ("user_id", T.LongType()), ("ad_id", T.LongType()), ("province", T.StringType()),
     ("city", T.StringType()), ("event_time", T.LongType()), ("kind", T.StringType()), ("day", T.LongType())]])
@@ -253,6 +260,14 @@ def tx_reconcile_stream(orders: DataFrame, rcpts: DataFrame, within: int = 5,
                          "pay_time", "receipt_time", "pay_channel", status.alias("status"))
 
 
+#: Pairs are the main output of :func:`tx_reconcile_stream`, rows without a partner its two side outputs.
+RECONCILE_OUTPUTS = {
+    "matched": lambda rows: rows.where("status = 'matched'"),
+    "unmatched_pays": lambda rows: rows.where("status = 'unmatched_pay'"),
+    "unmatched_receipts": lambda rows: rows.where("status = 'unmatched_receipt'"),
+}
+
+
 # Access-log lateness --------------------------------------------------------
 
 def parsed_requests_stream(access_log: DataFrame) -> DataFrame:

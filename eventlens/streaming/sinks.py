@@ -57,6 +57,19 @@ def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None]
     return writer.start()
 
 
+def start_outputs(df: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]], out: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Write a stream's main and side outputs, each to its own folder ``out/<name>``.
+
+    ``outputs`` maps a folder's name to the function that takes its rows from a micro-batch.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for name, rows in outputs.items():
+            write_batch(rows(batch), os.path.join(out, name), batch_id)
+
+    return start_foreach_batch(df, handle, checkpoint, available_now=available_now)
+
+
 def read_batches(spark: SparkSession, base: str, schema=None) -> DataFrame:
     """All rows written by :func:`write_batch`, with their ``batch_id``."""
     reader = spark.read
