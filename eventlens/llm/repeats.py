@@ -94,12 +94,23 @@ def maximal_repeats(pieces: list[bytes], least: int = LEAST) -> Iterator[tuple[i
             yield length, owner[left:right + 1], start[left:right + 1]
 
 
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges with touching ones joined."""
+    out: list[tuple[int, int]] = []
+    for a, z in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(z, out[-1][1]))
+        else:
+            out.append((a, z))
+    return out
+
+
 def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
-    """The ranges of each text that a smaller document holds too, as far as one bucket shows."""
+    """The ranges of each stretch that a smaller document holds too, counted from its start."""
     group = group.sort_values("anchor", kind="stable", ignore_index=True)
-    anchor, place, at = (group[c].to_numpy() for c in ("anchor", "place", "at"))
-    text, ids, hashes = group["piece"].tolist(), group["doc_id"].tolist(), group["text_hash"].tolist()
-    out, begin = [], 0
+    anchor, place, text = group["anchor"].to_numpy(), group["place"].to_numpy(), group["piece"].tolist()
+    found: list[list[tuple[int, int]]] = [[] for _ in text]
+    begin = 0
     while begin < len(group):  # anchors go together up to PIECES, as equal strings never have two
         end = int(np.searchsorted(anchor, anchor[min(begin + PIECES, len(group)) - 1], "right"))
         reach: dict[tuple[int, int], int] = {}
@@ -108,20 +119,11 @@ def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
             late = places > places.min()
             for key in zip((begin + piece[late]).tolist(), start[late].tolist()):
                 reach[key] = max(reach.get(key, 0), length)
-        out += [(ids[p], hashes[p], at[p] + s, at[p] + s + n) for (p, s), n in reach.items()]
+        for (p, s), n in reach.items():
+            found[p].append((s, s + n))
         begin = end
-    return pd.DataFrame(out, columns=["doc_id", "text_hash", "a", "z"]).astype({"doc_id": "Int64"})
-
-
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted ranges with touching ones joined."""
-    out: list[tuple[int, int]] = []
-    for a, z in sorted(ranges):
-        if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], max(z, out[-1][1]))
-        else:
-            out.append((a, z))
-    return out
+    return pd.DataFrame({"anchor": anchor, "same": group["same"], "place": place,
+                         "found": [[{"a": a, "z": z} for a, z in merged(r)] for r in found]})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -177,15 +179,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     pieces = kept_on_disk(wanted.mapInPandas(cut_out, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
                           .withColumn("same", F.xxhash64("piece", "anchor")))
-    # equal stretches meet before they move: the earliest is searched, the others go whole
-    earliest = kept_on_disk(pieces.groupBy("anchor", "same").agg(F.min_by(F.struct("doc_id", "text_hash", "at", "piece"), "place").alias("r"),
-                                                                 F.min("place").alias("place")))
-    later = (join_hot(pieces.select("doc_id", "text_hash", "anchor", "same", "at", F.octet_length("piece").alias("n"), F.col("place").alias("own")),
-                      earliest.select("anchor", "same", "place"), ["anchor", "same"]).where("own > place")
-             .select("doc_id", "text_hash", F.col("at").alias("a"), (F.col("at") + F.col("n")).alias("z")))
-    ranges = (earliest.select("r.*", "place", "anchor").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-              .applyInPandas(repeated_ranges, "doc_id bigint, text_hash bigint, a bigint, z bigint").union(later)
-              .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("a", "z")).alias("ranges")))
+    # equal stretches are searched once: in their earliest document all of them lose what was found, in others they go whole
+    searched = (pieces.groupBy("anchor", "same").agg(F.min("place").alias("place"), F.first("piece").alias("piece"))
+                .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+                .applyInPandas(repeated_ranges, "anchor bigint, same bigint, place bigint, found array<struct<a:bigint,z:bigint>>"))
+    stretches = pieces.select("doc_id", "text_hash", "anchor", "same", "at", F.octet_length("piece").cast("bigint").alias("n"), F.col("place").alias("own"))
+    whole_stretch = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("n").alias("z")))
+    ranges = (join_hot(stretches, searched, ["anchor", "same"])
+              .select("doc_id", "text_hash", "at", F.explode(F.when(F.col("own") > F.col("place"), whole_stretch).otherwise(F.col("found"))).alias("r"))
+              .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct((F.col("at") + F.col("r.a")).alias("a"), (F.col("at") + F.col("r.z")).alias("z"))).alias("ranges")))
     whole = copies.select("doc_id", "text_hash", F.lit(None).cast("array<struct<a:bigint,z:bigint>>").alias("ranges"))
     gone = kept_on_disk(ranges.union(whole)).select(F.col("doc_id").alias("g"), F.col("text_hash").alias("gh"), "ranges", F.lit(True).alias("hit"))
 

@@ -110,6 +110,15 @@ def test_repeated_passages_equal_a_scan_of_all_strings(docs, rows, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_passages_go_from_every_place_of_an_equal_stretch(spark):
+    # made-up texts: the later document holds the passage twice, both times between the same words
+    passage = "the passage that both of these documents hold, word for word"
+    before, after = "0123456789 abcdefghij klmnopqrst uvwxyz", "ZYXWVU TSRQPONMLK JIHGFEDCBA 9876543210"
+    texts = [(1, before + passage + after), (2, (before[::-1] + passage + after[::-1]) * 2)]
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert kept == {1: texts[0][1], 2: (before[::-1] + after[::-1]) * 2}
+
+
 def test_maximal_repeats_list_all_occurrences():
     found = {(n, tuple(sorted(zip(p.tolist(), s.tolist())))) for n, p, s in repeats.maximal_repeats([b"xabcdey", b"zabcdez", b"abcde"], 4)}
     assert (5, ((0, 1), (1, 1), (2, 0))) in found
