@@ -41,8 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled towards balanced shares of source, language and topic."""
-    return without(docs, mixing.sample(docs).where("not sampled"))
+    """Documents sampled towards balanced shares of source, language and topic; scarce ones are repeated.
+
+    Rows that share an id are taken equally often; rows without an id stay.
+    """
+    taken = mixing.sample(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies <> 1")
+    return (docs.join(taken.select(F.struct("doc_id", "copies").alias("taken_")), docs["doc_id"] == F.col("taken_.doc_id"), "left")
+            .withColumn("taken_", F.explode(F.array_repeat(F.lit(0), F.coalesce("taken_.copies", F.lit(1))))).select(*docs.columns))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Tokens are counted per cell (source, language, topic). Iterative proportional
 fitting rakes the cell weights: each margin in turn is scaled to its target
-until all of them hold. A cell's weight over its tokens is then the chance with
-which its documents are sampled, scaled so that the largest chance is 1 and no
-document is needed twice.
+until all of them hold. Weights share out a budget of tokens, by default as many
+as the table has. A cell's part of it over its tokens is how often its documents
+are taken on average: below 1 it is the chance to be sampled, above 1 documents
+are repeated. So a scarce cell never thins out the others.
 
 Targets are by default the measured shares to the power ``temper``, made to add
 up to one, which lifts small sources and languages; any table of targets can be
@@ -133,20 +134,25 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rou
     return cells
 
 
-def sample(docs: DataFrame, targets: DataFrame | None = None, temper: float = 0.8) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens, probability, sampled`` of every document."""
+def sample(docs: DataFrame, targets: DataFrame | None = None, temper: float = 0.8, budget: float | None = None) -> DataFrame:
+    """``doc_id, source, lang, topic, tokens, probability, sampled, copies`` of every document.
+
+    ``copies`` says how often a document is taken, so that about ``budget`` tokens
+    are; ``probability`` is its chance to be taken at all.
+    """
     rows = profiled(docs)
     cells = kept_on_disk(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
                          .withColumn("cell", F.xxhash64(*MARGINS)))
     cells = rake(cells, kept_on_disk(tempered(cells, temper)) if targets is None else targets)
-    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    most = cells.agg(F.max(rate)).first()[0] or 1.0
-    chances = cells.select(*MARGINS, F.when(F.col("tokens") > 0, F.least(F.lit(1.0), rate / F.lit(most))).otherwise(1.0).alias("probability"))
+    tokens, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = (tokens if budget is None else budget) / weight if weight else 0.0
+    rates = cells.select(*MARGINS, F.when(F.col("tokens") > 0, F.col("weight") * F.lit(scale) / F.col("tokens")).otherwise(1.0).alias("rate"))
     dice = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(1 << 53))
-    return join_hot(rows, chances, list(MARGINS)).select(
-        "doc_id", *MARGINS, "tokens", "probability", (dice < F.col("probability")).alias("sampled"))
+    copies = (F.floor("rate") + (dice < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    return join_hot(rows, rates, list(MARGINS)).select(
+        "doc_id", *MARGINS, "tokens", F.least(F.lit(1.0), "rate").alias("probability"), (copies > 0).alias("sampled"), copies.alias("copies"))
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling chance and outcome of every document, towards tempered shares."""
+    """Sampling chance and number of copies of every document, towards tempered shares."""
     return sample(read_table(spark, data_dir, "documents"))

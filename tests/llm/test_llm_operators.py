@@ -199,6 +199,17 @@ def test_raked_weights_meet_every_target(spark, docs, nothing):
     assert mixing.sample(nothing).count() == 0
 
 
+def test_a_stray_source_is_repeated_and_thins_out_nothing(spark):
+    import corpus_pipeline
+
+    # made-up documents: one source has a single short text
+    texts = [(i, prose(40), "en", "abc"[i % 3], None, 0.5, 1, "x") for i in range(600)] + [(600, "stray", "en", "d", None, 0.5, 1, "x")]
+    table = spark.createDataFrame(texts, SCHEMA)
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    n = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert mixed.columns == table.columns and n["d"] > 1 and all(n[s] > 160 for s in "abc")
+
+
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((60, 16))
