@@ -25,9 +25,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventlens.llm.rows import join_hot, kept_on_disk, read_table
 from eventlens.llm.shingles import utf8, word_hashes
@@ -108,49 +110,61 @@ def tempered(cells: DataFrame, temper: float) -> DataFrame:
     return tables[0].union(tables[1]).union(tables[2])
 
 
-def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most_rounds: int = 20) -> DataFrame:
-    """``cells`` with ``weight``: token shares that meet every target share.
+def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` with ``weight``, token shares that meet every target share, and ``missed``.
 
-    Values without a target, or with one of zero, get no weight. Rounds end
-    once no margin needs a correction above ``tolerance``, or
-    corrections stop shrinking, as they do where empty cells rule the targets out.
+    Values without a target, or with one of zero, get no weight. Rounds end once
+    no margin needs a correction above ``tolerance``, or once corrections no longer
+    shrink, as where empty cells rule the targets out: a hundred rounds take less
+    than a millionth off them. ``missed`` is the part by which the cell's source,
+    language or topic is then off its target, whichever is worst. Cells are few
+    beside documents, so they are raked in memory.
     """
-    cells, before = cells.withColumn("weight", F.col("tokens").cast("double")), float("inf")
-    for _ in range(most_rounds):
-        cells = cells.withColumn("off", F.lit(0.0))
-        for margin in MARGINS:
-            goal = targets.where(F.col("margin") == margin).select(F.col("value").alias(margin), "share")
-            now = cells.groupBy(margin).agg(F.sum("weight").alias("now"))
-            factor = now.join(goal, margin, "left").select(
-                margin, F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("factor"))
-            cells = kept_on_disk(join_hot(cells, factor, [margin]).select(
-                *MARGINS, "cell", "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
-                F.greatest("off", F.abs(F.col("factor") - 1)).alias("off")))
-        worst = cells.where("weight > 0").agg(F.max("off")).first()[0]
-        cells = cells.drop("off")
-        if worst is None or worst < tolerance or worst > 0.8 * before:
-            break
-        before = worst
-    return cells
+    table, goals = cells.toArrow(), targets.toPandas()
+    margins = []
+    for margin in MARGINS:
+        code, values = pd.factorize(table.column(margin).to_pandas())
+        share = goals[goals["margin"] == margin].set_index("value")["share"].reindex(values).fillna(0.0)
+        margins.append((code, share.to_numpy(float)))
+    weight = table.column("tokens").to_numpy().astype(float)
+    before, worst, done = np.inf, np.inf, 0
+    while worst >= tolerance:
+        worst = 0.0
+        for code, share in margins:
+            now = np.bincount(code, weight, len(share))
+            factor = np.divide(share, now, out=np.zeros(len(share)), where=now > 0)
+            worst = max(worst, np.abs(factor[factor > 0] - 1).max(initial=0.0))
+            weight = weight * factor[code]
+        done += 1
+        if done % 100 == 0:
+            if worst > before * (1 - 1e-6):
+                break
+            before = worst
+    missed = np.zeros(len(weight))
+    for code, share in margins:
+        now = np.bincount(code, weight, len(share))
+        missed = np.maximum(missed, np.abs(np.divide(now, share, out=np.ones(len(share)), where=share > 0) - 1)[code])
+    schema = StructType([*cells.schema.fields, StructField("weight", DoubleType()), StructField("missed", DoubleType())])
+    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)).append_column("missed", pa.array(missed)), schema)
 
 
 def sample(docs: DataFrame, targets: DataFrame | None = None, temper: float = 0.8, budget: float | None = None) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens, probability, sampled, copies`` of every document.
+    """``doc_id, source, lang, topic, tokens, probability, sampled, copies, missed`` of every document.
 
     ``copies`` says how often a document is taken, so that about ``budget`` tokens
-    are; ``probability`` is its chance to be taken at all.
+    are; ``probability`` is its chance to be taken at all. ``missed`` is above zero
+    where no weights meet all targets, see :func:`rake`.
     """
     rows = profiled(docs)
-    cells = kept_on_disk(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-                         .withColumn("cell", F.xxhash64(*MARGINS)))
+    cells = kept_on_disk(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     cells = rake(cells, kept_on_disk(tempered(cells, temper)) if targets is None else targets)
     tokens, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
     scale = (tokens if budget is None else budget) / weight if weight else 0.0
-    rates = cells.select(*MARGINS, F.when(F.col("tokens") > 0, F.col("weight") * F.lit(scale) / F.col("tokens")).otherwise(1.0).alias("rate"))
+    rates = cells.select(*MARGINS, F.when(F.col("tokens") > 0, F.col("weight") * F.lit(scale) / F.col("tokens")).otherwise(1.0).alias("rate"), "missed")
     dice = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(1 << 53))
     copies = (F.floor("rate") + (dice < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     return join_hot(rows, rates, list(MARGINS)).select(
-        "doc_id", *MARGINS, "tokens", F.least(F.lit(1.0), "rate").alias("probability"), (copies > 0).alias("sampled"), copies.alias("copies"))
+        "doc_id", *MARGINS, "tokens", F.least(F.lit(1.0), "rate").alias("probability"), (copies > 0).alias("sampled"), copies.alias("copies"), "missed")
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

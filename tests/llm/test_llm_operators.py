@@ -199,6 +199,18 @@ def test_raked_weights_meet_every_target(spark, docs, nothing):
     assert mixing.sample(nothing).count() == 0
 
 
+def test_raking_goes_on_until_targets_are_met_and_tells_what_is_missed(spark):
+    tied = [("a", "en", "0", 98, 1), ("a", "de", "0", 2, 2), ("b", "en", "0", 2, 3), ("b", "de", "0", 98, 4)]
+    goals = spark.createDataFrame([("source", "a", 0.5), ("source", "b", 0.5), ("lang", "en", 0.6), ("lang", "de", 0.4), ("topic", "0", 1.0)],
+                                  "margin string, value string, share double")
+    schema = "source string, lang string, topic string, tokens bigint, cell bigint"
+    raked = mixing.rake(spark.createDataFrame(tied, schema), goals).toPandas()
+    assert abs(raked[raked["source"] == "a"].weight.sum() - 0.5) < 1e-3 and abs(raked[raked["lang"] == "en"].weight.sum() - 0.6) < 1e-3
+    assert raked["missed"].max() < 2e-3
+    never = mixing.rake(spark.createDataFrame([tied[0], tied[3]], schema), goals).toPandas()  # each source has one language only
+    assert never["missed"].max() > 0.1
+
+
 def test_a_stray_source_is_repeated_and_thins_out_nothing(spark):
     import corpus_pipeline
 
