@@ -10,9 +10,9 @@ are repeated. So a scarce cell never thins out the others.
 Targets are by default the measured shares to the power ``temper``, made to add
 up to one, which lifts small sources and languages; any table of targets can be
 given instead. Topics are the nearest of ``topics`` centres of hashed word
-counts, taken relative to the language's mean so that a topic isn't a language;
-centres are learned from at most ``max_sampled`` documents in order of a hash
-of their id.
+counts, taken relative to the language's mean so that a topic isn't a language.
+Means and centres are learned from all documents: their word counts are written
+once, and each round adds them up by topic where they lie.
 
 Null and empty texts have no tokens and follow their cell. Null sources and
 languages are one value of their own. Whether a document is sampled depends on
@@ -22,7 +22,7 @@ share one. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,68 +36,126 @@ from eventlens.llm.shingles import utf8, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 BINS = 256
+SCALE = 1 << 30  # of vectors that are added up as whole numbers
 
 
-def word_profile(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words per text, and its hashed word counts as a vector of length one."""
+def word_counts(column: pa.Array) -> np.ndarray:
+    """Hashed word counts of every text."""
     hashes, offsets = word_hashes(*utf8(column))
     n = np.diff(offsets)
     row = np.repeat(np.arange(len(n)), n)
-    counts = np.bincount(row * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(n) * BINS).reshape(-1, BINS)
-    vectors = np.log1p(counts)
-    return n, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return np.bincount(row * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(n) * BINS).reshape(-1, BINS)
+
+
+def unit(x: np.ndarray) -> np.ndarray:
+    """Every row of ``x`` at length one."""
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
 class Topics:
     """Topic centres, and the mean word profile of each language."""
 
-    def __init__(self, column: pa.Array, langs: list[str], topics: int, rounds: int = 15):
-        _, x = word_profile(column)
-        langs = np.array(langs, object)
-        self.means = {lang: x[langs == lang].mean(axis=0) for lang in set(langs.tolist())}
-        x = self.relative(x, langs)
-        self.centres = x[:: max(1, len(x) // topics)][:topics].copy() if len(x) else np.zeros((1, BINS))
-        for _ in range(rounds):
-            own = (x @ self.centres.T).argmax(axis=1)
-            for k in range(len(self.centres)):
-                if (own == k).any():
-                    centre = x[own == k].mean(axis=0)
-                    self.centres[k] = centre / max(np.linalg.norm(centre), 1e-9)
-
-    def relative(self, x: np.ndarray, langs) -> np.ndarray:
-        none = np.zeros(BINS)
-        return x - np.array([self.means.get(lang, none) for lang in langs]).reshape(-1, BINS)
-
-    def of(self, column: pa.Array, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words and topic of every text."""
-        n, x = word_profile(column)
-        return n, (self.relative(x, langs) @ self.centres.T).argmax(axis=1)
-
-
-def learn_topics(docs: DataFrame, topics: int, max_sampled: int) -> Topics:
-    chosen = docs.select(F.col("doc_id").alias("of")).where("of is not null").distinct().orderBy(F.xxhash64("of"), "of").limit(max_sampled)
-    rows = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
-            .select("text", F.coalesce("lang", F.lit("")).alias("lang")).toArrow().combine_chunks())
-    column = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    return Topics(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, rows.column("lang").to_pylist(), topics)
-
-
-def profiled(docs: DataFrame, topics: int = 8, max_sampled: int = 4_000) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens`` of every document; tokens are words here."""
-    docs = docs.select("doc_id", "source", "lang", "text")
-    learned = learn_topics(docs, topics, max_sampled)
+    def __init__(self, means: dict[str, np.ndarray]):
+        self.means = means
+        self.centres = np.zeros((1, BINS))
+
+    def relative(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Word profiles of a batch of ``lang, counts``, without what is usual in their language."""
+        langs = batch.column("lang").dictionary_encode()
+        means = np.array([self.means[lang] for lang in langs.dictionary.to_pylist()]).reshape(-1, BINS)
+        return profiles(batch) - means[langs.indices.to_numpy()]
+
+    def of(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The topic of every row."""
+        return (self.relative(batch) @ self.centres.T).argmax(axis=1)
+
+
+def profiles(batch: pa.RecordBatch) -> np.ndarray:
+    """Damped word counts of every row as a vector of length one."""
+    counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), "<i4").reshape(-1, BINS)
+    return unit(np.log1p(counts))
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            yield batch.slice(at, 1000)
 
+
+def mean_profiles(counted: DataFrame, vectors: Callable[[pa.RecordBatch], tuple[pa.Array, np.ndarray]]) -> dict:
+    """The mean vector of each key over all rows; ``vectors`` gives the keys and vectors of a batch.
+
+    Vectors are added up as whole numbers, so the order of the rows doesn't change the result.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                n, topic = learned.of(part.column("text"), part.column("lang").to_pylist())
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "source": part.column("source"), "lang": part.column("lang"),
-                                       "topic": pa.array(topic.astype(str).tolist(), pa.string()), "tokens": pa.array(n, pa.int64())})
+        sums: dict = {}
+        for batch in slices(batches):
+            keys, x = vectors(batch)
+            keys = keys.dictionary_encode()
+            one = np.zeros((len(keys.dictionary), len(x)))
+            one[keys.indices.to_numpy(), np.arange(len(x))] = 1
+            total = np.column_stack([one @ np.rint(x * SCALE), one.sum(axis=1)]).astype(np.int64)
+            for k, row in zip(keys.dictionary.to_pylist(), total):
+                sums[k] = sums.get(k, 0) + row
+        for k, row in sums.items():
+            at = np.flatnonzero(row)
+            yield pa.record_batch({"key": pa.array([k] * len(at), pa.string()), "bin": pa.array(at, pa.int32()), "part": pa.array(row[at], pa.int64())})
+
+    found: dict = {}
+    for r in (counted.select("lang", "counts").mapInArrow(run, "key string, bin int, part bigint")
+              .groupBy("key", "bin").agg(F.sum("part").alias("part")).collect()):
+        found.setdefault(r.key, np.zeros(BINS + 1))[r.bin] = r.part
+    return {k: row[:BINS] / SCALE / row[BINS] for k, row in found.items()}
+
+
+def learn_topics(counted: DataFrame, topics: int, rounds: int = 15) -> Topics:
+    """Means and centres of all rows of ``lang, tokens, counts``.
+
+    Centres start at the profiles of a few different documents and move to the
+    mean of their topic, until they stay or ``rounds`` are over.
+    """
+    learned = Topics(mean_profiles(counted, lambda batch: (batch.column("lang"), profiles(batch))))
+    hashed = counted.where("tokens > 0").select("lang", "counts", F.xxhash64("lang", "counts").alias("h"))
+    chosen = [r.h for r in hashed.select("h").distinct().orderBy("h").limit(topics).collect()]
+    if not chosen:
+        return learned
+    first = hashed.where(F.col("h").isin(chosen)).groupBy("h").agg(F.first("lang").alias("lang"), F.first("counts").alias("counts")).orderBy("h")
+    learned.centres = unit(learned.relative(first.toArrow().combine_chunks().to_batches()[0]))
+    for _ in range(rounds):
+        means = mean_profiles(counted, lambda batch: (pa.array(learned.of(batch).astype(str).tolist(), pa.string()), learned.relative(batch)))
+        before, learned.centres = learned.centres, learned.centres.copy()
+        for k, mean in means.items():
+            learned.centres[int(k)] = unit(mean[None])[0]
+        if (learned.centres == before).all():
+            break
+    return learned
+
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, lang, tokens, counts`` of every document; tokens are words here."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            counts = word_counts(part.column("text"))
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "source": part.column("source"), "lang": part.column("lang"),
+                                   "tokens": pa.array(counts.sum(axis=1), pa.int64()),
+                                   "counts": pa.array([row.tobytes() for row in counts.astype("<i4")], pa.binary())})
 
     plain = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("source", F.lit("")).alias("source"),
                         F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return kept_on_disk(plain.mapInArrow(run, "doc_id bigint, source string, lang string, topic string, tokens bigint"))
+    return kept_on_disk(plain.mapInArrow(count, "doc_id bigint, source string, lang string, tokens bigint, counts binary"))
+
+
+def profiled(docs: DataFrame, topics: int = 8) -> DataFrame:
+    """``doc_id, source, lang, topic, tokens`` of every document."""
+    counted = counted_words(docs)
+    learned = learn_topics(counted, topics)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "source": part.column("source"), "lang": part.column("lang"),
+                                   "topic": pa.array(learned.of(part).astype(str).tolist(), pa.string()), "tokens": part.column("tokens")})
+
+    return kept_on_disk(counted.mapInArrow(place, "doc_id bigint, source string, lang string, topic string, tokens bigint"))
 
 
 def tempered(cells: DataFrame, temper: float) -> DataFrame:

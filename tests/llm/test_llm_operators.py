@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,17 @@ def test_toxicity_reads_clauses_and_learns_terms(spark, nothing):
     assert toxicity.fit(nothing, table).insults and nothing.select(toxicity.score("text", model)).count() == 0
 
 
+def test_topics_are_learned_from_every_document(spark):
+    # made-up texts: one document among thousands has a language of its own, and its id comes last by hash
+    ids = spark.range(4500).withColumnRenamed("id", "doc_id")
+    rare = ids.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    texts = [(i, "xx" if i == rare else "en", "a", "only here" if i == rare else prose(5)) for i in range(4500)]
+    learned = mixing.learn_topics(mixing.counted_words(spark.createDataFrame(texts, "doc_id bigint, lang string, source string, text string")), 4)
+    english = pa.array([text for _, lang, _, text in texts if lang == "en"])
+    assert np.allclose(learned.means["en"], mixing.unit(np.log1p(mixing.word_counts(english))).mean(axis=0), atol=1e-6)
+    assert abs(np.linalg.norm(learned.means["xx"]) - 1) < 1e-6 and len(learned.centres) == 4
+
+
 def test_raked_weights_meet_every_target(spark, docs, nothing):
     cells = [(s, g, t, random.randint(10, 99), hash((s, g, t))) for s in "ab" for g in ("en", "de") for t in "01"]
     goals = [("source", "a", 0.3), ("source", "b", 0.7), ("lang", "en", 0.6), ("lang", "de", 0.4), ("topic", "0", 0.5), ("topic", "1", 0.5)]
