@@ -45,17 +45,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local session gets a fresh folder under the system's temporary one; on a
     cluster, whose executors would not share such a folder, this is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+    context = spark.sparkContext
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if not named and not current:
+        if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        current = tempfile.mkdtemp(prefix="eventlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+        named = tempfile.mkdtemp(prefix="eventlens-ckpt-")
+    if not current:
+        context.setCheckpointDir(named)
+    return named or current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
