@@ -34,3 +34,18 @@ def stream_lines(spark: SparkSession, path: str, feed: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.lit(feed).cast("string").alias("feed"), F.col("value").alias("line"))
+
+
+def stream_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files under ``path/<feed>/`` as a stream of ``feed, line`` rows, one stream for all feeds.
+
+    Only a line feed ends a line. Spark's text reader also cuts at carriage returns and
+    drops a byte-order mark at a file's start, so files are read as bytes and cut here.
+    A task holds one file at a time; files are what collectors rotate, at most 2 GB each.
+    """
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = F.split(F.col("content").cast("string"), "\n")
+    closed = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    return reader.load(f"{path}/*").select(F.element_at(F.split("path", "/"), -2).alias("feed"), F.explode(closed).alias("line"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventlens.plans import accounts, accounts_sql, attribution, attribution_sql, visits, visits_sql
+from eventlens.plans import accounts, accounts_sql, attribution, attribution_sql, propensity, visits, visits_sql
 from tests.compare import check_against_sql
 
 ACTIONS = "seq long, user_id long, item_id long, category_id int, behavior string, event_time long"
@@ -99,3 +99,20 @@ def test_retention_by_hand(spark):
     made_up = [(1, 1, 1, None, "pv", 5), (2, 1, 1, None, "pv", 3 * day), (3, 2, 1, None, "pv", day - 1), (4, 3, 1, None, "pv", day), (5, 3, 1, None, "buy", 0)]
     got = sorted((str(r.cohort_day), *tuple(r)[1:]) for r in visits.visitor_retention(spark.createDataFrame(made_up, ACTIONS)).collect())
     assert got == [("1970-01-01", 0, 2, 2, 1.0), ("1970-01-01", 3, 1, 2, 0.5), ("1970-01-02", 0, 1, 1, 1.0)]
+
+
+def test_purchase_chances_come_from_earlier_days_only(spark):
+    day = 86400  # made-up users: even ones buy every day, odd ones only look, and user 7 comes on the last day alone
+    made_up = [(d * 1000 + u, u, 1, None, "buy" if u % 2 == 0 else "pv", d * day + u) for d in range(6) for u in range(60) if u != 7 or d == 5]
+    behavior = spark.createDataFrame(made_up, ACTIONS)
+    found = propensity.purchase_propensity(behavior)
+    scores = {r.user_id: r.score for r in found.scores.collect()}
+    assert sorted(scores) == [u for u in range(60) if u != 7] and found.auc == 1.0
+    assert min(scores[u] for u in scores if u % 2 == 0) > 0.7 > 0.3 > max(scores[u] for u in scores if u % 2)
+    changed = behavior.withColumn("behavior", F.expr(f"if(event_time >= {5 * day}, 'buy', behavior)"))
+    again = propensity.purchase_propensity(changed)
+    assert {r.user_id: r.score for r in again.scores.collect()} == scores and again.auc is None
+    for rows in (behavior.limit(0), behavior.where(f"event_time < {day}")):
+        assert propensity.purchase_propensity(rows).scores.count() == 0
+    two_days = propensity.purchase_propensity(behavior.where(f"event_time < {2 * day}"))
+    assert two_days.model_path is None and {r.score for r in two_days.scores.collect()} == {0.5}
