@@ -7,12 +7,28 @@ where it survives lost executors.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import checkpoint_dir
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of what is written here at once, not when its driver next collects garbage."""
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 class HandOffs:
     """The tables of one run; :meth:`drop` removes those that no result needs any more."""
 
@@ -23,7 +39,8 @@ class HandOffs:
         """``df`` computed once, as a table."""
         spark = df.sparkSession
         folder = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-        df.write.parquet(folder)
+        with shuffles_removed(spark):
+            df.write.option("compression", "zstd").parquet(folder)
         table = spark.read.schema(df.schema).parquet(folder)
         self.folders[id(table)] = table, folder
         return table
