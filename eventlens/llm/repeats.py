@@ -8,11 +8,13 @@ takes the common prefixes of neighbours and scans them with a stack. That gives
 the tree of common-prefix intervals; an interval whose suffixes don't all follow
 the same byte is a repeat that can't be extended to the left, and is reported
 with all its occurrences. Occurrences outside a repeat's smallest document go.
+An anchor with more than ``crowd`` different stretches would fill a task. The
+strings of its stretches are grouped one by one instead, spread over all tasks.
 
 Whole copies of an earlier text are recognised by their digest and skip the
 search. Null texts are empty. Rows without a ``doc_id`` count as the latest;
-rows that repeat one don't remove anything from each other. An empty table
-gives no rows.
+rows that repeat one don't remove anything from each other. Long texts are read
+a block at a time; extra columns are ignored. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,22 +23,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.rows import join_hot, kept_on_disk, read_table, texts
+from eventlens.llm.rows import join_hot, read_table, texts
 from eventlens.llm.shingles import mix
+from eventlens.operators.handoff import HandOffs
 
 LEAST, GRAM = 50, 16
 LAST = np.iinfo(np.int64).max
 BUCKET_DOCS = 500  # documents per bucket of anchors
 PIECES = 10_000    # stretches of text whose suffixes are sorted together
+BLOCK = 1 << 20    # bytes of a text that are hashed at a time
+SPANS = "array<struct<a:bigint,z:bigint>>"
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each anchor of a text: its hash, and the first and last start of the strings it stands for."""
     if len(data) < LEAST:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(data) > BLOCK + LEAST - 1:
+        parts = [(at, anchors(data[at:at + BLOCK + LEAST - 1])) for at in range(0, len(data) - LEAST + 1, BLOCK)]
+        return tuple(np.concatenate([p[k] + (p[k].dtype.type(at) if k else p[k].dtype.type(0)) for at, p in parts]) for k in range(3))
     h = np.frombuffer(data, np.uint8).astype(np.uint64)
     for size in (1, 2, 4):
         h = h[:-size] | h[size:] << np.uint64(8 * size)
@@ -126,13 +134,23 @@ def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
                          "found": [[{"a": a, "z": z} for a, z in merged(r)] for r in found]})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept`` of every row: removed byte ranges and what is left (binary)."""
-    rows = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("data"))
+def shared_strings(stretches: DataFrame) -> DataFrame:
+    """What :func:`repeated_ranges` finds in ``stretches``, by grouping each string of ``LEAST`` bytes."""
+    strings = (stretches.withColumn("at", F.explode(F.expr(f"sequence(0, octet_length(piece) - {LEAST})")))
+               .select("anchor", "same", "place", "at", F.expr(f"substring(piece, at + 1, {LEAST})").alias("string")))
+    first = strings.groupBy("string").agg(F.min("place").alias("first"))
+    late = join_hot(strings, first, ["string"]).where("first < place")
+    spans = late.groupBy("anchor", "same", "place").agg(F.collect_list(F.expr(f"struct(bigint(at) a, bigint(at + {LEAST}) z)")).alias("found"))
+    return stretches.select("anchor", "same", "place").join(spans, ["anchor", "same", "place"], "left").withColumn("found", F.coalesce("found", F.array().cast(SPANS)))
+
+
+def repeated_spans(rows: DataFrame, crowd: int) -> DataFrame:
+    """``doc_id, text_hash, ranges`` of ``rows`` (``doc_id, text_hash, data``) that hold what earlier ones do; null if all of it."""
+    tables = HandOffs()
     buckets = max(8, rows.count() // BUCKET_DOCS)
     first = rows.groupBy(F.sha2("data", 256).alias("digest")).agg(F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first"))
     named = join_hot(rows.select("doc_id", "text_hash", F.sha2("data", 256).alias("digest")), first, ["digest"])
-    copies = kept_on_disk(named.where(F.coalesce("doc_id", F.lit(LAST)) > F.col("first")).select("doc_id", "text_hash").distinct())
+    copies = tables.keep(named.where(F.coalesce("doc_id", F.lit(LAST)) > F.col("first")).select("doc_id", "text_hash").distinct())
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,12 +178,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     singles = rows.join(copies.select(F.col("doc_id").alias("c"), F.col("text_hash").alias("ch")),
                         F.col("doc_id").eqNullSafe(F.col("c")) & (F.col("text_hash") == F.col("ch")), "left_anti")
-    meeting = kept_on_disk(singles.select("doc_id", "data").mapInPandas(find, "bucket bigint, hashes binary, places binary")
+    meeting = tables.keep(singles.select("doc_id", "data").mapInPandas(find, "bucket bigint, hashes binary, places binary")
                            .groupBy("bucket").applyInPandas(shared, "place bigint, anchor bigint")
                            .groupBy("place").agg(F.collect_set("anchor").alias("shared")))
-    wanted = singles.withColumn("place", F.coalesce("doc_id", F.lit(LAST))).join(meeting, "place")
+    places = singles.withColumn("place", F.coalesce("doc_id", F.lit(LAST)))
 
-    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 out = []
@@ -177,19 +195,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                             for k, i, j in zip(h.view(np.int64)[use].tolist(), a[use].tolist(), z[use].tolist())]
                 yield pd.DataFrame(out, columns=["doc_id", "text_hash", "place", "anchor", "at", "piece"]).astype({"doc_id": "Int64"})
 
-    pieces = kept_on_disk(wanted.mapInPandas(cut_out, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
-                          .withColumn("same", F.xxhash64("piece", "anchor")))
+    # stretches are known by digest and position; their bytes are read again where an anchor has different ones
+    stretches = tables.keep(places.join(meeting, "place")
+                            .mapInPandas(mark, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
+                            .withColumn("same", F.xxhash64("piece", "anchor")).withColumn("n", F.octet_length("piece").cast("bigint")).drop("piece"))
+    tables.drop(meeting)
+    kinds = tables.keep(stretches.groupBy("anchor", "same").agg(F.min(F.struct("place", "text_hash", "at", "n")).alias("first"), F.max("place").alias("last"))
+                        .withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("kinds > 1 or last > first.place"))
+    asked = (kinds.where("kinds > 1").groupBy("first.place", "first.text_hash")
+             .agg(F.collect_list(F.struct("anchor", "same", "kinds", "first.at", "first.n")).alias("asked")))
+    cut_out = F.expr("""transform(asked, k -> struct(k.anchor as anchor, k.same as same, k.kinds as kinds,
+        substring(data, int(k.at) + 1, int(k.n)) as piece))""")
+    different = tables.keep(places.join(asked, ["place", "text_hash"]).select("place", F.explode(cut_out).alias("k")).select("place", "k.*"))
     # equal stretches are searched once: in their earliest document all of them lose what was found, in others they go whole
-    searched = (pieces.groupBy("anchor", "same").agg(F.min("place").alias("place"), F.first("piece").alias("piece"))
-                .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-                .applyInPandas(repeated_ranges, "anchor bigint, same bigint, place bigint, found array<struct<a:bigint,z:bigint>>"))
-    stretches = pieces.select("doc_id", "text_hash", "anchor", "same", "at", F.octet_length("piece").cast("bigint").alias("n"), F.col("place").alias("own"))
-    whole_stretch = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("n").alias("z")))
-    ranges = (join_hot(stretches, searched, ["anchor", "same"])
-              .select("doc_id", "text_hash", "at", F.explode(F.when(F.col("own") > F.col("place"), whole_stretch).otherwise(F.col("found"))).alias("r"))
-              .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct((F.col("at") + F.col("r.a")).alias("a"), (F.col("at") + F.col("r.z")).alias("z"))).alias("ranges")))
-    whole = copies.select("doc_id", "text_hash", F.lit(None).cast("array<struct<a:bigint,z:bigint>>").alias("ranges"))
-    gone = kept_on_disk(ranges.union(whole)).select(F.col("doc_id").alias("g"), F.col("text_hash").alias("gh"), "ranges", F.lit(True).alias("hit"))
+    few = (different.where(F.col("kinds") <= crowd).drop("kinds").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+           .applyInPandas(repeated_ranges, f"anchor bigint, same bigint, place bigint, found {SPANS}"))
+    searched = tables.keep(few.union(shared_strings(different.where(F.col("kinds") > crowd))).where("size(found) > 0").drop("place"))
+    tables.drop(different)
+    known = kinds.select("anchor", "same", F.col("first.place").alias("first"), "last").join(searched, ["anchor", "same"], "left").where("last > first or found is not null")
+    lost = F.expr("if(place > first, array(struct(at a, at + n z)), transform(found, r -> struct(at + r.a as a, at + r.z as z)))")
+    ranges = (join_hot(stretches, known, ["anchor", "same"]).select("doc_id", "text_hash", lost.alias("spans")).where("size(spans) > 0")
+              .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("spans")).alias("ranges")))
+    found = tables.keep(ranges.union(copies.select("doc_id", "text_hash", F.lit(None).cast(SPANS))))
+    for used in (copies, stretches, kinds, searched):
+        tables.drop(used)
+    return found
+
+
+def remove_repeats(docs: DataFrame, crowd: int = 2_000) -> DataFrame:
+    """``doc_id, n_bytes, spans, kept`` of every row: removed byte ranges and what is left (binary)."""
+    rows = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("data"))
+    gone = repeated_spans(rows, crowd).select(F.col("doc_id").alias("g"), F.col("text_hash").alias("gh"), "ranges", F.lit(True).alias("hit"))
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -87,6 +87,18 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_anchors_of_long_texts_stand_for_every_string(monkeypatch):
+    data = "".join(random.choices("ab", k=3000)).encode()
+    whole = repeats.anchors(data)
+    monkeypatch.setattr(repeats, "BLOCK", 700)
+    parts = repeats.anchors(data)
+    assert len(parts[0]) > len(whole[0])
+
+    def of_each(found):
+        return [h for h, a, z in zip(*(f.tolist() for f in found)) for _ in range(a, z + 1)]
+    assert of_each(parts) == of_each(whole) and len(of_each(parts)) == 2951
+
+
 def test_sketch_fills_every_bin():
     for n in (1, 3, 200):
         assert minhash.sketch(np.arange(n, dtype=np.uint64)).max() < minhash.EMPTY
@@ -106,8 +118,9 @@ def test_repeated_passages_equal_a_scan_of_all_strings(docs, rows, nothing):
             if first[b[k:k + 50]] < (last if i is None else i):
                 gone.update(range(k, k + 50))
         want.append((str(i), bytes(x for k, x in enumerate(b) if k not in gone)))
-    got = [(str(r.doc_id), bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()]
-    assert sorted(got) == sorted(want)
+    for crowd in (2_000, 1):
+        got = [(str(r.doc_id), bytes(r.kept)) for r in repeats.remove_repeats(docs, crowd).collect()]
+        assert sorted(got) == sorted(want)
     assert repeats.remove_repeats(nothing).count() == 0
 
 
