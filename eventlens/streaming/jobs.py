@@ -24,7 +24,7 @@ from eventlens.sources.feeds import parse_access_columns
 from eventlens.streaming.detectors import (BurstProcessor, ClickCapProcessor, OrderPatternProcessor,
                                            OrderStatusProcessor, PairProcessor)
 from eventlens.streaming.ordered_state import ordered_process
-from eventlens.streaming.sinks import batch_folder, start_foreach_batch, write_batch
+from eventlens.streaming.sinks import batch_folder, start_append, start_foreach_batch, write_batch
 
 DEFAULT_DELAY = "7 hours"
 
@@ -222,6 +222,16 @@ def province_counts_stream(capped: DataFrame, delay: int = 7 * 3600) -> DataFram
     return counts.select("window_end", "province", "cnt")
 
 
+def start_click_outputs(capped: DataFrame, out: str, checkpoint: str, delay: int = 7 * 3600,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Stream the capped-click table into ``out/counts`` (clicks per province) and ``out/warnings``.
+
+    Each output has a checkpoint of its own below ``checkpoint``, so either can stop and resume alone.
+    """
+    return [start_append(rows, f"{out}/{name}", f"{checkpoint}/{name}", available_now=available_now)
+            for name, rows in (("counts", province_counts_stream(capped, delay)), ("warnings", warnings_of(capped)))]
+
+
 # Joins ---------------------------------------------------------------------
 
 def _pays(orders: DataFrame, delay: str) -> DataFrame:
