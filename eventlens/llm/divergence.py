@@ -2,11 +2,11 @@
 
 Terms are runs of letters and of characters beyond ASCII, with A-Z lower-cased.
 Each task counts the terms of its documents and writes them to a table with a
-64-bit digest. From there on only digests and numbers are shuffled: terms found
-in too few documents drop out first, then the smallest and largest spelling of
-each digest left show whether several terms share it. Such terms are counted by
-their spelling, all others by digest alone. Spellings are joined back only to the
-terms that a source is reported with.
+64-bit digest. One aggregation by digest drops those in too few documents and
+takes the smallest and largest spelling of the others, which differ where several
+terms share a digest. Such terms are counted by their spelling. For all others,
+only digests and numbers are shuffled from there on, and spellings are joined back
+only to the terms that a source is reported with.
 
 A term's share in a source is ``1 + floor(SCALE * (count + 2) / (all + 2 * terms))``,
 so a term that a source lacks has one too, and two shares ``p`` and ``q`` differ by
@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.rows import kept_on_disk, read_table
+from eventlens.llm.rows import read_table
+from eventlens.operators.handoff import HandOffs
 
 TERM, GAP = re.compile(rb"[A-Za-z\x80-\xff]+"), re.compile(rb"[^A-Za-z\x80-\xff]")
 SEGMENT = 1 << 20  # bytes of a text whose terms are listed at a time
@@ -114,25 +115,29 @@ def divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, digest_bits
     part ``term`` the ``top`` terms that the source uses more than its language.
     Terms count if at least ``least_docs`` documents of the language hold them.
     """
-    found = kept_on_disk(counted_terms(docs).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)))
-    frequent = found.groupBy("lang", "digest").agg(F.sum("docs").alias("n")).where(F.col("n") >= least_docs).select("lang", "digest")
-    spelled = kept_on_disk(found.where("term <> ''").join(frequent, ["lang", "digest"]).groupBy("lang", "digest")
-                           .agg(F.min("term").alias("first"), F.max("term").alias("last")))
-    clash = spelled.select("lang", "digest", (F.col("first") < F.col("last")).alias("clash"))
-    key = ["lang", "digest", "spelling"]  # the spelling is empty unless terms share the digest
-    counts = kept_on_disk(found.where("term <> ''").join(clash, ["lang", "digest"])
-                          .withColumn("spelling", F.when(F.col("clash"), F.col("term")).otherwise(""))
-                          .groupBy("source", *key).agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
+    tables, word = HandOffs(), ["lang", "digest"]
+    found = tables.keep(counted_terms(docs).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)))
+    used = found.where("uses > 0")
+    spelled = tables.keep(used.groupBy(*word).agg(F.sum("docs").alias("docs"), F.min("term").alias("first"), F.max("term").alias("last"))
+                          .where(F.col("docs") >= least_docs).drop("docs"))
+    alone = used.select("source", *word, "uses", "docs").join(spelled.where("first = last").select(*word), word).withColumn("spelling", F.lit(""))
+    clashes = tables.keep(spelled.where("first < last").select(*word))  # hardly any; as a table, the planner knows
+    clashing = used.join(clashes, word).withColumnRenamed("term", "spelling")
+    key = [*word, "spelling"]  # the spelling is empty unless terms share the digest
+    sums = (F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+    counts = tables.keep(alone.groupBy("source", *key).agg(*sums).unionByName(clashing.groupBy("source", *key).agg(*sums)))
+    names = tables.keep(found.select("lang", "source").distinct())
+    tables.drop(found)
     kept = counts.groupBy(*key).agg(F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-    kept = kept_on_disk(kept.select(*key, "lang_uses", F.monotonically_increasing_id().alias("term")))
-    counts = kept_on_disk(counts.drop("docs").join(kept, key))
+    kept = tables.keep(kept.select(*key, "lang_uses", F.monotonically_increasing_id().alias("term")))
+    counts = tables.keep(counts.drop("docs").join(kept, key))
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_uses").alias("lang_n"))
     sizes = counts.groupBy("lang", "source").agg(F.sum("uses").alias("n"))
-    groups = kept_on_disk(found.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
+    groups = tables.keep(names.join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
                           .fillna(0, ["n", "v", "lang_n"])
                           .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
-    shares = kept_on_disk(counts.join(groups, ["lang", "source"]).withColumn("p", share("uses", "n", "v")).withColumn("q", share("lang_uses", "lang_n", "v")))
+    shares = tables.keep(counts.join(groups, ["lang", "source"]).withColumn("p", share("uses", "n", "v")).withColumn("q", share("lang_uses", "lang_n", "v")))
 
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     best = (shares.where("p > q").withColumn("value", F.expr("(p - q) * (p - q) div (p + q)"))
