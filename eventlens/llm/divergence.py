@@ -2,11 +2,11 @@
 
 Terms are runs of letters and of characters beyond ASCII, with A-Z lower-cased.
 Each task counts the terms of its documents and writes them to a table with a
-64-bit digest. One aggregation by digest drops those in too few documents and
-takes the smallest and largest spelling of the others, which differ where several
-terms share a digest. Such terms are counted by their spelling. For all others,
-only digests and numbers are shuffled from there on, and spellings are joined back
-only to the terms that a source is reported with.
+64-bit digest. From there on digests and numbers are shuffled: terms found in too
+few documents drop out first, then the smallest and largest spelling of each digest
+left show whether several terms share it. Such terms are counted by their spelling,
+all others by digest alone. Spellings are joined back only to the terms that a
+source is reported with.
 
 A term's share in a source is ``1 + floor(SCALE * (count + 2) / (all + 2 * terms))``,
 so a term that a source lacks has one too, and two shares ``p`` and ``q`` differ by
@@ -83,6 +83,11 @@ def counted_terms(docs: DataFrame) -> DataFrame:
             .withColumn("term", F.col("term").cast("string")))
 
 
+def sent_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``table``, to be sent whole to every task if it has at most ``rows`` rows; a larger one is shuffled for its joins."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def share(uses: str, all_uses: str, n_terms: str) -> Column:
     """The share of a term, exactly."""
     return F.expr(f"1 + (cast({uses} + 2 as decimal(20,0)) * {SCALE}) div cast({all_uses} + 2 * {n_terms} as decimal(20,0))")
@@ -117,12 +122,12 @@ def divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, digest_bits
     """
     tables, word = HandOffs(), ["lang", "digest"]
     found = tables.keep(counted_terms(docs).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)))
-    used = found.where("uses > 0")
-    spelled = tables.keep(used.groupBy(*word).agg(F.sum("docs").alias("docs"), F.min("term").alias("first"), F.max("term").alias("last"))
-                          .where(F.col("docs") >= least_docs).drop("docs"))
-    alone = used.select("source", *word, "uses", "docs").join(spelled.where("first = last").select(*word), word).withColumn("spelling", F.lit(""))
-    clashes = tables.keep(spelled.where("first < last").select(*word))  # hardly any; as a table, the planner knows
-    clashing = used.join(clashes, word).withColumnRenamed("term", "spelling")
+    frequent = found.groupBy(*word).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select(*word)
+    used = found.where("uses > 0").join(sent_if_small(tables.keep(frequent)), word)
+    spelled = tables.keep(used.groupBy(*word).agg(F.min("term").alias("first"), F.max("term").alias("last")))
+    clashes = tables.keep(spelled.where("first < last").select(*word))  # hardly any
+    alone = used.select("source", *word, "uses", "docs").join(sent_if_small(clashes), word, "left_anti").withColumn("spelling", F.lit(""))
+    clashing = used.join(sent_if_small(clashes), word).withColumnRenamed("term", "spelling")
     key = [*word, "spelling"]  # the spelling is empty unless terms share the digest
     sums = (F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
     counts = tables.keep(alone.groupBy("source", *key).agg(*sums).unionByName(clashing.groupBy("source", *key).agg(*sums)))
