@@ -108,11 +108,13 @@ def mean_profiles(counted: DataFrame, vectors: Callable[[pa.RecordBatch], tuple[
     return {k: row[:BINS] / SCALE / row[BINS] for k, row in found.items()}
 
 
-def learn_topics(counted: DataFrame, topics: int, rounds: int = 15) -> Topics:
+def learn_topics(counted: DataFrame, topics: int, settled: float = 1e-3) -> Topics:
     """Means and centres of all rows of ``lang, tokens, counts``.
 
     Centres start at the profiles of a few different documents and move to the
-    mean of their topic, until they stay or ``rounds`` are over.
+    mean of their topic, until none moves by more than ``settled`` (all have length
+    one). Every move brings documents closer to their centres, so this ends; if
+    rounding should lead back to centres that were left before, it ends there.
     """
     learned = Topics(mean_profiles(counted, lambda batch: (batch.column("lang"), profiles(batch))))
     hashed = counted.where("tokens > 0").select("lang", "counts", F.xxhash64("lang", "counts").alias("h"))
@@ -121,13 +123,14 @@ def learn_topics(counted: DataFrame, topics: int, rounds: int = 15) -> Topics:
         return learned
     first = hashed.where(F.col("h").isin(chosen)).groupBy("h").agg(F.first("lang").alias("lang"), F.first("counts").alias("counts")).orderBy("h")
     learned.centres = unit(learned.relative(first.toArrow().combine_chunks().to_batches()[0]))
-    for _ in range(rounds):
+    moved, left = np.inf, set()
+    while moved > settled and learned.centres.tobytes() not in left:
+        left.add(learned.centres.tobytes())
         means = mean_profiles(counted, lambda batch: (pa.array(learned.of(batch).astype(str).tolist(), pa.string()), learned.relative(batch)))
         before, learned.centres = learned.centres, learned.centres.copy()
         for k, mean in means.items():
             learned.centres[int(k)] = unit(mean[None])[0]
-        if (learned.centres == before).all():
-            break
+        moved = np.linalg.norm(learned.centres - before, axis=1).max()
     return learned
 
 
@@ -168,7 +171,7 @@ def tempered(cells: DataFrame, temper: float) -> DataFrame:
     return tables[0].union(tables[1]).union(tables[2])
 
 
-def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3, most: int = 2_000_000) -> DataFrame:
     """``cells`` with ``weight``, token shares that meet every target share, and ``missed``.
 
     Values without a target, or with one of zero, get no weight. Rounds end once
@@ -176,8 +179,11 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3) -> DataF
     shrink, as where empty cells rule the targets out: a hundred rounds take less
     than a millionth off them. ``missed`` is the part by which the cell's source,
     language or topic is then off its target, whichever is worst. Cells are few
-    beside documents, so they are raked in memory.
+    beside documents, so they are raked in memory; more than ``most`` of them, as
+    with a source per address, are refused with an error.
     """
+    if (found := cells.count()) > most:
+        raise ValueError(f"{found} combinations of source, language and topic, more than {most}: give rare sources one common name")
     table, goals = cells.toArrow(), targets.toPandas()
     margins = []
     for margin in MARGINS:
