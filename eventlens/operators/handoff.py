@@ -29,6 +29,12 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP, before)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class HandOffs:
     """The tables of one run; :meth:`drop` removes those that no result needs any more."""
 
@@ -47,6 +53,4 @@ class HandOffs:
 
     def drop(self, table: DataFrame) -> None:
         """Remove a table that :meth:`keep` returned."""
-        spark, folder = table.sparkSession, self.folders.pop(id(table))[1]
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(table.sparkSession, self.folders.pop(id(table))[1])

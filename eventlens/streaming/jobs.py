@@ -9,22 +9,20 @@ at least the input's disorder the final output equals the batch job's.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import trim_control
-from eventlens.operators.prefix import prefix_max_before
+from eventlens.functions.time import floor_div
 from eventlens.operators.ranking import top_n
 from eventlens.plans import orders as batch_orders
-from eventlens.sources.feeds import parse_access_columns
 from eventlens.streaming.detectors import (BurstProcessor, ClickCapProcessor, OrderPatternProcessor,
                                            OrderStatusProcessor, PairProcessor)
 from eventlens.streaming.ordered_state import ordered_process
-from eventlens.streaming.sinks import batch_folder, start_append, start_foreach_batch, write_batch
+from eventlens.streaming.result_table import ResultTable
+from eventlens.streaming.sinks import start_append, start_foreach_batch, write_batch
 
 DEFAULT_DELAY = "7 hours"
 
@@ -168,11 +166,23 @@ def order_status_stream(orders: DataFrame, delay: str = DEFAULT_DELAY, retention
                        F.timestamp_seconds("p").alias("pay_time"), "version")
 
 
-def latest_status(emitted: DataFrame) -> DataFrame:
-    """The result table: the latest emitted row of every order."""
-    w = Window.partitionBy("order_id").orderBy(F.col("version").desc())
-    return (emitted.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select("order_id", "status", "create_time", "pay_time"))
+def order_status_table(spark: SparkSession, out: str) -> ResultTable:
+    """The present status of every order, in parts of a million order ids, as :func:`start_order_status` keeps it."""
+    return ResultTable(spark, f"{out}/status", "order_id long, status string, create_time timestamp, pay_time timestamp",
+                       ["order_id"], floor_div(F.col("order_id"), 1_000_000))
+
+
+def start_order_status(spark: SparkSession, orders: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                       retention_s: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
+    """Write decisions and corrections to ``out/emitted`` as they happen and keep each order's latest one in a table."""
+    table = order_status_table(spark, out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/emitted", batch_id)
+        latest = batch.groupBy("order_id").agg(F.max_by(F.struct("status", "create_time", "pay_time"), "version").alias("_l"))
+        table.revise(latest.select("order_id", "_l.*"), batch_id)
+
+    return start_foreach_batch(order_status_stream(orders, delay, retention_s), handle, checkpoint, available_now=available_now)
 
 
 _PATTERN_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -276,58 +286,3 @@ RECONCILE_OUTPUTS = {
     "unmatched_pays": lambda rows: rows.where("status = 'unmatched_pay'"),
     "unmatched_receipts": lambda rows: rows.where("status = 'unmatched_receipt'"),
 }
-
-
-# Access-log lateness --------------------------------------------------------
-
-def parsed_requests_stream(access_log: DataFrame) -> DataFrame:
-    """Accepted access lines of a stream, with ``t`` in epoch seconds."""
-    fields, reason = parse_access_columns(F.col("line"))
-    ids = [c for c in access_log.columns if c == "line_id"]
-    return (access_log.select(*ids, *fields, reason.alias("_reason"))
-            .where(F.col("_reason").isNull()).drop("_reason").withColumn("t", F.unix_seconds("ts")))
-
-
-def late_events_stream(spark: SparkSession, access_log: DataFrame, out: str, checkpoint: str,
-                       size: int = 600, slide: int = 5, lateness: int = 60, disorder: int = 1,
-                       available_now: bool = True) -> StreamingQuery:
-    """Late requests, with the mark carried between micro-batches in a durable table.
-
-    Batch ``N`` reads the largest request time through batch ``N - 1`` from
-    ``out/marks``, computes each row's mark from it and the earlier rows of
-    the batch, and writes ``out/late/batch_id=N`` and ``out/marks/batch_id=N``.
-    A retried batch rewrites the same two folders from the same carry.
-    """
-    marks, late = os.path.join(out, "marks"), os.path.join(out, "late")
-
-    def carry_before(batch_id: int):
-        # Only the first batch has no mark before it; any other failed read fails the batch.
-        if batch_id == 0:
-            return None
-        return spark.read.schema("max_t long").parquet(batch_folder(marks, batch_id - 1)).first()["max_t"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        carry = carry_before(batch_id)
-        marked = prefix_max_before(batch, "line_id", "t", "_prev")
-        prev = F.greatest(F.col("_prev"), F.lit(carry).cast("long")) if carry is not None else F.col("_prev")
-        marked = marked.withColumn("wm", prev - F.lit(disorder))
-        last_end = F.floor(F.col("t") / slide) * slide + F.lit(size)
-        rows = marked.where(F.col("wm") >= last_end + F.lit(lateness)) \
-            .select("line_id", "url", "ts", F.timestamp_seconds("wm").alias("wm"))
-        write_batch(rows, late, batch_id)
-        top = batch.agg(F.max("t").alias("m")).first()["m"]
-        best = max(x for x in (carry, top) if x is not None) if (carry is not None or top is not None) else None
-        spark.createDataFrame([(best,)], "max_t long").write.mode("overwrite").parquet(
-            os.path.join(marks, f"batch_id={batch_id}"))
-
-    return start_foreach_batch(parsed_requests_stream(access_log), handle, checkpoint,
-                               available_now=available_now)
-
-
-def url_counts_stream(access_log: DataFrame, delay: int = 1, lateness: int = 60,
-                      size: int = 600, slide: int = 5) -> DataFrame:
-    """Per URL and window the current count, re-emitted in update mode while the
-    watermark is less than ``lateness`` past the window's end."""
-    counts = sliding_counts_stream(parsed_requests_stream(access_log), "t", size, slide, ["url"], delay,
-                                   lateness=lateness)
-    return counts.select("url", "window_end", "cnt")

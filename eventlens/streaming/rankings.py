@@ -1,157 +1,57 @@
-"""Live top-N rankings per window, kept up to date from update-mode counts.
+"""A live top-N item ranking per window as rows to retract and add.
 
-Window counts arrive in update mode: each micro-batch carries the new count
-of every (key, window) that changed.  Counts only grow, so a key outside a
-window's previous top N that did not change cannot overtake any of them: the
-new top N is drawn from the previous top N (with refreshed counts) and the
-changed keys.  Each batch therefore touches only the changed windows and at
-most N earlier rows per window.
-
-Batch ``N`` writes the new rankings of its windows to
-``out/rankings/batch_id=N`` (the result table is the latest ranking of each
-window) and, for the item changelog, the rows to retract and add to
-``out/changes/batch_id=N``.  It reads only rankings of earlier batches, so a
-retried batch produces the same rows.
-
-Every ``compact_every`` batches the latest rankings so far are folded into one
-snapshot, ``out/rankings_compacted/upto=N``, so a batch reads one snapshot and
-fewer than ``compact_every`` batch folders instead of listing every folder the
-query has ever written.
+Window counts arrive in update mode: each micro-batch carries the new count of
+every item and window that changed. Counts only grow, so an unchanged item outside
+a window's previous top N can't overtake any of them: the new top N is drawn from
+the previous one and the changed items. Present rankings are a stored table, of
+which a batch reads and writes only the days of its windows.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.time import SECONDS_PER_DAY, floor_div
 from eventlens.operators.ranking import top_n
-from eventlens.streaming.jobs import sliding_counts_stream, url_counts_stream
-from eventlens.streaming.sinks import batch_folder, start_foreach_batch, write_batch
-
-
-COMPACT_EVERY = 100
-
-
-def compacted_dir(rankings_dir: str) -> str:
-    """Folder of the periodic snapshots of a rankings folder."""
-    return rankings_dir.rstrip("/") + "_compacted"
-
-
-def _latest(ranks: DataFrame) -> DataFrame:
-    latest = Window.partitionBy("window_end").orderBy(F.col("batch_id").desc())
-    return ranks.withColumn("_b", F.dense_rank().over(latest)).where("_b = 1").drop("_b", "batch_id")
-
-
-def _batches_between(spark: SparkSession, rankings_dir: str, first: int, stop: int) -> DataFrame | None:
-    """Rows of batch folders ``first <= batch_id < stop``, read by path so that only those
-    folders are listed; falls back to a filtered read of the whole folder if one is missing."""
-    if stop <= first:
-        return None
-    paths = [batch_folder(rankings_dir, i) for i in range(first, stop)]
-    try:
-        return spark.read.option("basePath", rankings_dir).parquet(*paths)
-    except AnalysisException:
-        try:
-            ranks = spark.read.parquet(rankings_dir)
-        except AnalysisException:
-            return None
-        return ranks.where((F.col("batch_id") >= first) & (F.col("batch_id") < stop))
-
-
-def _latest_since(spark: SparkSession, rankings_dir: str, snapshot: int, before: int) -> DataFrame | None:
-    """Latest rankings from the snapshot ``upto=snapshot`` (none when 0) and later batches."""
-    parts = []
-    if snapshot > 0:
-        snap = spark.read.parquet(os.path.join(compacted_dir(rankings_dir), f"upto={snapshot}"))
-        parts.append(snap.withColumn("batch_id", F.lit(snapshot - 1)))
-    recent = _batches_between(spark, rankings_dir, snapshot, before)
-    if recent is not None:
-        parts.append(recent.withColumn("batch_id", F.col("batch_id").cast("int")))
-    if not parts:
-        return None
-    ranks = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _latest(ranks)
-
+from eventlens.streaming.jobs import item_window_counts_stream
+from eventlens.streaming.result_table import ResultTable
+from eventlens.streaming.sinks import start_foreach_batch, write_batch
 
-def compact_rankings(spark: SparkSession, rankings_dir: str, upto: int,
-                     compact_every: int = COMPACT_EVERY) -> DataFrame | None:
-    """Write the snapshot ``upto`` (latest rankings of batches before it) from the previous
-    snapshot and the batches since, and read it back.  Rewriting it on a retry gives the
-    same rows."""
-    latest = _latest_since(spark, rankings_dir, upto - compact_every, upto)
-    if latest is None:
-        return None
-    folder = os.path.join(compacted_dir(rankings_dir), f"upto={upto}")
-    latest.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def latest_rankings(spark: SparkSession, rankings_dir: str, before: int | None = None,
-                    compact_every: int = COMPACT_EVERY) -> DataFrame | None:
-    """The latest ranking of every window among batches before ``before`` (all when None)."""
-    if before is None:
-        try:
-            return _latest(spark.read.parquet(rankings_dir))
-        except AnalysisException:
-            return None
-    snapshot = before // compact_every * compact_every
-    if snapshot == before and before > 0:
-        return compact_rankings(spark, rankings_dir, before, compact_every)
-    return _latest_since(spark, rankings_dir, snapshot, before)
-
-
-def revise_rankings(spark: SparkSession, changed: DataFrame, rankings_dir: str, batch_id: int, key: str,
-                    order: list[Column], n: int, rank_name: str,
-                    compact_every: int = COMPACT_EVERY) -> tuple[DataFrame | None, DataFrame]:
-    """Old and new rankings of the windows changed in this batch; the new ones are written."""
-    old = latest_rankings(spark, rankings_dir, batch_id, compact_every)
-    if old is not None:
-        old = old.join(changed.select("window_end").distinct(), "window_end", "left_semi")
-        kept = old.select("window_end", key, "cnt").join(changed, ["window_end", key], "left_anti")
-        candidates = kept.unionByName(changed)
-    else:
-        candidates = changed
-    new = top_n(candidates, ["window_end"], order, n, rank_name).select("window_end", rank_name, key, "cnt")
-    write_batch(new, rankings_dir, batch_id)
-    return old, new
+RANK_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
 
 
-RANK_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
+def item_rankings_table(spark: SparkSession, out: str) -> ResultTable:
+    """The present top items of every window, as :func:`start_changelog` keeps them."""
+    return ResultTable(spark, f"{out}/rankings", "window_end timestamp, row_num long, item_id long, cnt long", ["window_end"],
+                       floor_div(F.unix_seconds("window_end"), SECONDS_PER_DAY))
 
 
 def start_changelog(spark: SparkSession, behavior: DataFrame, out: str, checkpoint: str, n: int = 5,
-                    delay: int = 7 * 3600, available_now: bool = True,
-                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                    delay: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
     """Start the item-ranking changelog query over a behaviour stream."""
-    rankings_dir, changes_dir = os.path.join(out, "rankings"), os.path.join(out, "changes")
-    counts = sliding_counts_stream(behavior.where(F.col("behavior") == "pv"), "event_time", 3600, 300,
-                                   ["item_id"], delay).select("item_id", "window_end", "cnt")
+    table = item_rankings_table(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("window_end", "item_id", "cnt")
-        old, new = revise_rankings(spark, changed, rankings_dir, batch_id, "item_id",
-                                   [F.col("cnt").desc(), F.col("item_id")], n, "row_num", compact_every)
-        new = new.select(*RANK_COLUMNS).withColumn("row_num", F.col("row_num").cast("long"))
-        if old is not None:
-            old = old.select(*RANK_COLUMNS).withColumn("row_num", F.col("row_num").cast("long"))
-            retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
-            add = new.exceptAll(old).withColumn("is_add", F.lit(True))
-        else:
-            retract = new.limit(0).withColumn("is_add", F.lit(False))
-            add = new.withColumn("is_add", F.lit(True))
-        write_batch(retract.unionByName(add), changes_dir, batch_id)
+        days = {r[0] for r in changed.select(table.part).distinct().collect()}
+        old = table.read(days.__contains__, batch_id).join(changed.select("window_end").distinct(), "window_end", "left_semi")
+        kept = old.select("window_end", "item_id", "cnt").join(changed, ["window_end", "item_id"], "left_anti")
+        new = top_n(kept.unionByName(changed), ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n, "row_num")
+        new = new.select(*RANK_COLUMNS).withColumn("row_num", F.col("row_num").cast("long")).persist()
+        old = old.select(*RANK_COLUMNS)
+        retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
+        add = new.exceptAll(old).withColumn("is_add", F.lit(True))
+        write_batch(retract.unionByName(add), f"{out}/changes", batch_id)
+        table.revise(new, batch_id)
 
-    return start_foreach_batch(counts, handle, checkpoint, output_mode="update", available_now=available_now)
+    return start_foreach_batch(item_window_counts_stream(behavior, delay), handle, checkpoint, output_mode="update", available_now=available_now)
 
 
 def changelog_rows(spark: SparkSession, out: str) -> DataFrame:
     """All add and retract rows: ``batch_id, is_add, window_end, row_num, item_id, cnt``."""
-    rows = spark.read.parquet(os.path.join(out, "changes"))
-    return rows.select("batch_id", "is_add", *RANK_COLUMNS)
+    return spark.read.parquet(f"{out}/changes").select("batch_id", "is_add", *RANK_COLUMNS)
 
 
 def apply_changelog(changes: DataFrame) -> DataFrame:
@@ -159,23 +59,3 @@ def apply_changelog(changes: DataFrame) -> DataFrame:
     signed = changes.withColumn("_w", F.when(F.col("is_add"), 1).otherwise(-1))
     net = signed.groupBy(*RANK_COLUMNS).agg(F.sum("_w").alias("_net"))
     return net.where("_net > 0").select("item_id", "window_end", "cnt", "row_num")
-
-
-def start_hot_urls(spark: SparkSession, access_log: DataFrame, out: str, checkpoint: str, n: int = 5,
-                   delay: int = 1, lateness: int = 60, available_now: bool = True,
-                   compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Top URLs per window, re-ranked and upserted whenever a count in the window changes,
-    for ``lateness`` seconds after the watermark passes the window's end."""
-    rankings_dir = os.path.join(out, "rankings")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        revise_rankings(spark, batch.select("window_end", "url", "cnt"), rankings_dir, batch_id, "url",
-                        [F.col("cnt").desc(), F.col("url")], n, "rank", compact_every)
-
-    return start_foreach_batch(url_counts_stream(access_log, delay, lateness), handle, checkpoint,
-                               output_mode="update", available_now=available_now)
-
-
-def url_rankings(spark: SparkSession, out: str) -> DataFrame:
-    """The result table of :func:`start_hot_urls`: each window's latest top URLs."""
-    return latest_rankings(spark, os.path.join(out, "rankings")).select("window_end", "rank", "url", "cnt")
