@@ -65,9 +65,9 @@ class Topics:
         means = np.array([self.means[lang] for lang in langs.dictionary.to_pylist()]).reshape(-1, BINS)
         return profiles(batch) - means[langs.indices.to_numpy()]
 
-    def of(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The topic of every row."""
-        return (self.relative(batch) @ self.centres.T).argmax(axis=1)
+    def of(self, profiles: np.ndarray) -> pa.Array:
+        """The topic of every row of :meth:`relative`."""
+        return pa.array((profiles @ self.centres.T).argmax(axis=1).astype(str).tolist(), pa.string())
 
 
 def profiles(batch: pa.RecordBatch) -> np.ndarray:
@@ -123,10 +123,15 @@ def learn_topics(counted: DataFrame, topics: int, settled: float = 1e-3) -> Topi
         return learned
     first = hashed.where(F.col("h").isin(chosen)).groupBy("h").agg(F.first("lang").alias("lang"), F.first("counts").alias("counts")).orderBy("h")
     learned.centres = unit(learned.relative(first.toArrow().combine_chunks().to_batches()[0]))
+
+    def by_topic(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        x = learned.relative(batch)
+        return learned.of(x), x
+
     moved, left = np.inf, set()
     while moved > settled and learned.centres.tobytes() not in left:
         left.add(learned.centres.tobytes())
-        means = mean_profiles(counted, lambda batch: (pa.array(learned.of(batch).astype(str).tolist(), pa.string()), learned.relative(batch)))
+        means = mean_profiles(counted, by_topic)
         before, learned.centres = learned.centres, learned.centres.copy()
         for k, mean in means.items():
             learned.centres[int(k)] = unit(mean[None])[0]
@@ -156,7 +161,7 @@ def profiled(docs: DataFrame, topics: int = 8) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield pa.record_batch({"doc_id": part.column("doc_id"), "source": part.column("source"), "lang": part.column("lang"),
-                                   "topic": pa.array(learned.of(part).astype(str).tolist(), pa.string()), "tokens": part.column("tokens")})
+                                   "topic": learned.of(learned.relative(part)), "tokens": part.column("tokens")})
 
     return kept_on_disk(counted.mapInArrow(place, "doc_id bigint, source string, lang string, topic string, tokens bigint"))
 
