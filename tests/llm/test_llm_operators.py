@@ -192,12 +192,19 @@ def test_toxicity_reads_clauses_and_learns_terms(spark, nothing):
     plain, aimed, negated, said = (sum(toxicity.clause_weights(t, find)) for t in (
         "what an idiot", "you are an idiot", "he is not an idiot", "someone said idiot"))
     assert aimed > plain > negated and plain > said
+    threat, at_you, not_you, later = (sum(toxicity.clause_weights(t, find)) for t in (
+        "i will kill", "i will kill you", "i will never kill you", "i will kill. you"))
+    assert at_you > threat == later and at_you > not_you
+    assert len(toxicity.clause_weights("what an idiot " * 60_000 + "\n" + "idiot.\n" * 60_000, find)) == 60_001
     # made-up labelled texts in which the invented word "blorg" marks the toxic ones
     toxic = [(i, prose(20) + (" blorgish " if i % 3 == 0 else " ") + prose(20), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame(toxic, "doc_id bigint, text string, toxic int")
     model = toxicity.fit(table.where("doc_id < 200"), table)
     out = table.where("doc_id >= 200").select("toxic", toxicity.score("text", model).alias("s")).collect()
     assert all((r.s >= 0.7) == bool(r.toxic) for r in out)
+    said = [(f"{prose(9)} {'grulp ' + w if y else w} {prose(9)}", y) for y in (0, 0, 1) for w in ("you all", "them") for _ in range(40)]
+    insults, threats = toxicity.learn_terms(*zip(*said))  # the invented "grulp" is always said to someone
+    assert [t[:4] for t in threats] == ["grul"] and not insults
     assert toxicity.fit(nothing, table).insults and nothing.select(toxicity.score("text", model)).count() == 0
 
 
