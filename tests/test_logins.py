@@ -111,3 +111,21 @@ def test_long_bursts_match_model(spark):
     got = logins.fail_bursts(df).selectExpr(
         "user_id", "unix_seconds(first_fail_time) a", "unix_seconds(last_fail_time) l", "fails").collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_one_busy_user_is_walked_in_many_buckets(spark):
+    # Made-up attempts of two users who never pause, so windows reach across the edges of buckets.
+    rng = random.Random(5)
+    for window, bucket in ((2, 3), (2, 7), (4, 10), (0, 1)):
+        rows, expected = [], []
+        for user, success in ((1, 0.0), (None, 0.1)):
+            t, evs = -50, []
+            for seq in range(600):
+                t += rng.choice([0, 1, 1, 1, 2, 3])
+                evs.append((t, seq, rng.random() >= success))
+                rows.append((seq, user, "fail" if evs[-1][2] else "success", t))
+            expected += [(user or 0, a, last, cnt) for a, last, cnt in _burst_model(evs, window)]
+        df = spark.createDataFrame(rows, "seq long, user_id long, event_type string, event_time long")
+        got = logins.fail_bursts(df, window, bucket).selectExpr(
+            "coalesce(user_id, 0)", "unix_seconds(first_fail_time)", "unix_seconds(last_fail_time)", "fails").collect()
+        assert sorted(tuple(r) for r in got) == sorted(expected)
