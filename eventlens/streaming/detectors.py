@@ -13,7 +13,10 @@ MS = 1000
 
 
 class PairProcessor:
-    """Alert on a fail directly after a fail at most (or under) ``bound`` seconds earlier."""
+    """Alert on a fail directly after a fail at most (or under) ``bound`` seconds earlier.
+
+    Rows whose ``_own`` is false only serve as the earlier fail.
+    """
     ordered = True
 
     def __init__(self, bound: int, inclusive: bool, msg: str):
@@ -26,7 +29,7 @@ class PairProcessor:
         out = []
         for r in rows:
             fail = r["event_type"] == "fail"
-            if fail and last is not None and last[2]:
+            if fail and r["_own"] and last is not None and last[2]:
                 gap = r["event_time"] - last[0]
                 if 0 <= gap and (gap <= self.bound if self.inclusive else gap < self.bound):
                     out.append({"user_id": key[0], "first_seq": last[1], "last_seq": r["seq"],
@@ -37,8 +40,8 @@ class PairProcessor:
     def on_watermark(self, key, last, wm):
         return [], last
 
-    def deadline_ms(self, last):
-        return None if last is None else (last[0] + self.bound) * MS
+    def deadlines_ms(self, last):
+        return [] if last is None else [(last[0] + self.bound) * MS]
 
     def finished(self, last, wm):
         # A later event is at least the watermark, so beyond the bound: the last event is no longer needed.
@@ -80,8 +83,8 @@ class BurstProcessor:
             return ([self._alert(key, w)] if w[1] >= 2 else []), None
         return [], w
 
-    def deadline_ms(self, w):
-        return None if w is None else (w[0] + self.window) * MS
+    def deadlines_ms(self, w):
+        return [] if w is None else [(w[0] + self.window) * MS]
 
     def finished(self, w, wm):
         return w is None
@@ -134,15 +137,15 @@ class OrderStatusProcessor:
     def on_watermark(self, key, m, wm):
         return self._decide(key, m, wm), m
 
-    def deadline_ms(self, m):
+    def deadlines_ms(self, m):
         if m["last"] is None:
-            return None
+            return []
         times = [(m["last"] + self.retention) * MS]
         if m["c"] is not None and m["p"] is None:
             times.append((m["c"] + self.deadline) * MS)
         if m["p"] is not None and m["c"] is None:
             times.append(m["p"] * MS)
-        return min(times)
+        return times
 
     def finished(self, m, wm):
         return m["last"] is None or wm > (m["last"] + self.retention) * MS
@@ -196,14 +199,14 @@ class OrderPatternProcessor:
     def on_watermark(self, key, m, wm):
         return self._decide(key, m, wm), m
 
-    def deadline_ms(self, m):
+    def deadlines_ms(self, m):
         if m["last"] is None:
-            return None
+            return []
         times = [(m["last"] + self.retention) * MS]
         if not m["done"] and m["c"] is not None:
             c = m["c"]
             times += [c * MS, (c + self.deadline) * MS] + [p * MS for p in m["pays"] if p >= c]
-        return min(times)
+        return times
 
     def finished(self, m, wm):
         return m["last"] is None or wm > (m["last"] + self.retention) * MS
@@ -241,8 +244,8 @@ class ClickCapProcessor:
     def on_watermark(self, key, m, wm):
         return [], m
 
-    def deadline_ms(self, m):
-        return None if m is None else m["end"]
+    def deadlines_ms(self, m):
+        return [] if m is None else [m["end"]]
 
     def finished(self, m, wm):
         return m is not None and wm > m["end"]

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.text import trim_control
 from eventlens.functions.time import floor_div
 from eventlens.operators.ranking import top_n
+from eventlens.operators.sequence import with_halo
 from eventlens.plans import orders as batch_orders
 from eventlens.streaming.detectors import (BurstProcessor, ClickCapProcessor, OrderPatternProcessor,
                                            OrderStatusProcessor, PairProcessor)
@@ -122,9 +123,15 @@ def _login_events(logins: DataFrame, delay: str) -> DataFrame:
 
 
 def login_pairs_stream(logins: DataFrame, bound: int, inclusive: bool, msg: str,
-                       delay: str = "5 seconds") -> DataFrame:
-    """Alerts on consecutive fails of a user within ``bound`` seconds."""
-    alerts = ordered_process(_login_events(logins, delay), ["user_id"], "t_ms", ["seq"],
+                       delay: str = "5 seconds", bucket: int = 600) -> DataFrame:
+    """Alerts on consecutive fails of a user within ``bound`` seconds.
+
+    State is kept per user and ``bucket`` seconds, so a batch rewrites only the buckets that its
+    attempts fall into and a busy user spreads over tasks. Attempts near the end of a bucket are
+    also in the next one, to be looked back at.
+    """
+    events = with_halo(_login_events(logins, delay), "event_time", bound, bucket)
+    alerts = ordered_process(events, ["user_id", "_bucket"], "t_ms", ["seq"],
                              PairProcessor(bound, inclusive, msg), _ALERT_SCHEMA)
     return alerts.select("user_id", "first_seq", "last_seq",
                          F.timestamp_seconds("first_t").alias("first_fail_time"),

@@ -25,7 +25,7 @@ STATE_SCHEMA = T.StructType([T.StructField("pending", T.StringType()), T.StructF
 
 
 class Processor(Protocol):
-    """Per-key logic: consume ordered rows, emit output rows, report a deadline.
+    """Per-key logic: consume ordered rows, emit output rows, report deadlines.
 
     A processor whose ``ordered`` attribute is False receives every row as
     soon as it arrives, for logic that does not depend on order.
@@ -37,7 +37,8 @@ class Processor(Protocol):
 
     def on_watermark(self, key: tuple, memory: Any, watermark_ms: int) -> tuple[list[dict], Any]: ...
 
-    def deadline_ms(self, memory: Any) -> int | None: ...
+    def deadlines_ms(self, memory: Any) -> list[int]:
+        """Times at which something changes once the watermark is beyond them."""
 
     def finished(self, memory: Any, watermark_ms: int) -> bool: ...
 
@@ -82,12 +83,10 @@ def ordered_process(events: DataFrame, keys: list[str], time_ms: str, order: lis
             state.remove()
         else:
             state.update((json.dumps(rest, default=_jsonable), json.dumps(memory, default=_jsonable)))
-            candidates = [r[time_ms] for r in rest]
-            deadline = processor.deadline_ms(memory)
-            if deadline is not None:
-                candidates.append(deadline)
-            if candidates:
-                state.setTimeoutTimestamp(max(min(candidates), max(wm, 0) + 1))
+            # Deadlines behind the watermark have been acted on; waiting for them would wake the key in every batch.
+            ahead = [t for t in (*(r[time_ms] for r in rest), *processor.deadlines_ms(memory)) if t >= wm]
+            if ahead:
+                state.setTimeoutTimestamp(max(min(ahead), max(wm, 0) + 1))
         if out:
             yield pd.DataFrame(out, columns=out_names)
 
