@@ -8,8 +8,9 @@ within these groups every cosine is computed in double precision in blocks.
 
 Only vectors of equal, non-null labels are compared. A null, zero or non-finite
 vector, or one without an id, links with nothing but still gets its row. Rows
-that repeat a ``vec_id`` are one vector as far as ids go. A group's pairs are
-counted in its tasks, not written out.
+that repeat a ``vec_id`` are one vector as far as ids go. Equal vectors of a label
+are told by their digest and searched as one that counts as often as it occurs. A
+group's pairs are counted in its tasks, not written out. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from eventlens.llm.rows import components, join_hot, kept_on_disk, read_table
 
 TABLES, CELL, SEED = 14, 0.8, 7
 PART = 1024  # vectors of one block; a task compares two blocks
+CENTRE_BLOCK = 4096  # centres looked at together when two vectors are tested for a common one
 
 
 def e8_points(x: np.ndarray) -> np.ndarray:
@@ -78,14 +80,14 @@ def links_counted(group: pd.DataFrame, least: float) -> pd.DataFrame:
     if part.min() != part.max():
         linked &= part[:, None] != part
     smaller = sorted({c for row in group["centres"] for c in row if c < centre})
-    if smaller:
-        place = {c: k for k, c in enumerate(smaller)}
-        held = np.zeros((len(ids), len(smaller)), np.float32)
+    here = linked.copy()
+    for at in range(0, len(smaller), CENTRE_BLOCK):
+        place = {c: k for k, c in enumerate(smaller[at:at + CENTRE_BLOCK])}
+        held = np.zeros((len(ids), len(place)), np.float32)
         for i, row in enumerate(group["centres"]):
-            held[i, [place[c] for c in row if c < centre]] = 1
-        counts = (linked & (held @ held.T == 0)).sum(axis=1)
-    else:
-        counts = linked.sum(axis=1)
+            held[i, [place[c] for c in row if c in place]] = 1
+        here &= held @ held.T == 0
+    counts = here @ group["copies"].to_numpy(np.int64)
     root = ids.copy()
     while True:
         reached = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
@@ -101,6 +103,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     sound = vectors.where("""vec_id is not null and label is not null and size(embedding) > 0
         and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)""")
     sound = sound.dropDuplicates(["vec_id"])
+    digests = kept_on_disk(sound.select("vec_id", F.xxhash64("label", "embedding").alias("h1"), F.xxhash64(F.lit(1), "label", "embedding").alias("h2")))
+    classes = digests.groupBy("h1", "h2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    copies = kept_on_disk(join_hot(digests, classes, ["h1", "h2"]).select("vec_id", "first", "copies"))
+    sound = sound.join(copies.where("vec_id = first").select("vec_id", "copies"), "vec_id")
 
     def enter(batches):
         for rows in batches:
@@ -118,11 +124,14 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     dealt = (join_hot(held, parts, ["centre"]).withColumn("part", F.expr("cast(pmod(xxhash64(vec_id), parts) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
     members = (dealt.select("vec_id", "centre", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-               .join(sound.join(own, "vec_id").select("vec_id", "embedding", "centres"), "vec_id"))
+               .join(sound.join(own, "vec_id").select("vec_id", "embedding", "copies", "centres"), "vec_id"))
     found = kept_on_disk(members.groupBy("centre", "i", "j").applyInPandas(lambda g: links_counted(g, least), "vec_id bigint, n bigint, root bigint"))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     roots = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(roots, F.col("vec_id") == F.col("node"), "left")
+    found = (copies.where("vec_id = first").join(counts, "vec_id", "left").join(roots, F.col("vec_id") == F.col("node"), "left")
+             .select("first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("root", "first").alias("root")))
+    linked = join_hot(copies.select("vec_id", "first"), found, ["first"])
+    return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")))
 
 

@@ -134,9 +134,19 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     The last quarter of the code points gives way to as many from the beginning
     of the next document.
     """
+    def closed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The batches; where no document has an id, the first one once more behind the last."""
+        first = last = None
+        for batch in batches:
+            if len(batch):
+                first, last = batch.iloc[:1] if first is None else first, batch.iloc[-1:]
+            yield batch
+        if last is not None and last["extra"].iloc[0] == 0:
+            yield first
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
-        for batch in batches:
+        for batch in closed(batches):
             for at in range(0, len(batch), 400):
                 rows = batch.iloc[at:at + 400]
                 rows = rows if waiting is None else pd.concat([waiting, rows])

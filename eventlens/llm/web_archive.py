@@ -5,9 +5,10 @@ one with the smallest ``page_id`` is written whole (``response``), the others
 point to it (``revisit``). Tasks write archives next to each other in a shared
 folder; reading one back gives a run of captures sorted by URL key and time.
 The runs are then merged into one history: captures are dealt out by ranges of
-(URL key, time), and each range merges the pieces of all runs with a loser
+(URL key, time, page), and each range merges the pieces of all runs with a loser
 tree, so the parts together are in global order and a URL that was captured
-very often spreads over several of them.
+very often spreads over several of them. There are as many ranges as it takes
+for each to hold about ``RANGE_ROWS`` captures, so larger tables need no larger tasks.
 
 Null pages have an empty payload, null URLs an empty one. Rows that repeat a
 ``page_id`` are each written. An empty table gives no rows.
@@ -32,6 +33,7 @@ from eventlens.llm.rows import join_hot, kept_on_disk, read_table
 from eventlens.llm.shared_files import new_file, new_folder, open_file
 
 FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=timezone.utc)  # a page's capture time is this plus page_id seconds
+RANGE_ROWS = 50_000
 CAPTURE = ("url_key string, captured string, page_id bigint, record_type string, payload_digest string, payload_bytes bigint, "
            "refers_to bigint, file string, at bigint, run int, place bigint")
 
@@ -172,7 +174,8 @@ def capture_history(runs: DataFrame) -> DataFrame:
             merged = list(merge_runs(list(pieces.values())))
             yield pd.DataFrame(merged, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return runs.repartitionByRange("url_key", "captured", "page_id").mapInPandas(run, CAPTURE)
+    ranges = runs.count() // RANGE_ROWS + 1
+    return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInPandas(run, CAPTURE)
 
 
 def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:

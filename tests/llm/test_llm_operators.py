@@ -152,6 +152,11 @@ def test_version_likeness_equals_set_likeness(docs, rows, nothing):
     assert version_sketch.compare_versions(nothing).count() == 0
 
 
+def test_documents_without_ids_are_all_compared(spark):
+    out = version_sketch.compare_versions(spark.createDataFrame([(None, "b" * 8), (None, "a" * 8)], "doc_id bigint, text string")).collect()
+    assert {r.edited_sha256 for r in out} == {hashlib.sha256(t.encode()).hexdigest() for t in ("aaaaaabb", "bbbbbbaa")}
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_give_back_every_id(spark, docs, rows, nothing, bits):
     from tokenizers import Tokenizer
@@ -257,15 +262,20 @@ def test_a_stray_source_is_repeated_and_thins_out_nothing(spark):
 def test_vector_links_equal_all_cosines(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((60, 16))
-    x = np.concatenate([x, x[:20] + rng.standard_normal((20, 16)) * 0.2, x[:5]])
-    rows = [(i, v.tolist(), i % 2 if i < 60 else (i - 60) % 2) for i, v in enumerate(x[:80])]
+    x = np.concatenate([x, x[:20] + rng.standard_normal((20, 16)) * 0.2, np.repeat(x[:3], 40, axis=0)])
+    n = len(x)
+    rows = [(i if i < 80 else i + 100, v.tolist(), i % 2 if i < 60 else (i - 60) % 2) for i, v in enumerate(x)]
     odd = [(100, None, 1), (101, [0.0] * 16, 1), (102, [float("nan")] * 16, 0), (103, x[0].tolist(), None), (104, [None] * 16, 0)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.similar_vectors(
-        spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int")).collect()}
-    unit = x[:80] / np.linalg.norm(x[:80], axis=1, keepdims=True)
+        spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int").withColumn("copies", F.lit("x"))).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     label = np.array([r[2] for r in rows])
-    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label) & ~np.eye(80, dtype=bool)
-    assert [got[i][0] for i in range(80)] == linked.sum(axis=1).tolist() and linked.any()
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label) & ~np.eye(n, dtype=bool)
+    reached = linked | np.eye(n, dtype=bool)
+    for _ in range(8):
+        reached = reached.astype(int) @ reached.astype(int) > 0
+    assert [got[r[0]] for r in rows] == [(int(k), rows[int(first)][0]) for k, first in zip(linked.sum(axis=1), reached.argmax(axis=1))]
+    assert lattice.similar_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
     assert all(got[i] == (0, i) for i in range(100, 105))
 
 
