@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from eventlens.plans import weblogs
+from eventlens.plans.logins import fail_pairs
 from eventlens.sources.tables import read_access_log
+from eventlens.streaming.jobs import login_pairs_stream
 from eventlens.streaming.result_table import ResultTable
 from eventlens.streaming.rollups import ACTION, item_days_table, start_item_days
 from eventlens.streaming.urls import hot_urls_table, start_hot_urls, url_counts_table
@@ -98,3 +100,18 @@ def test_daily_items_don_t_depend_on_batches(spark, tmp_path):
             start_item_days(spark, spark.readStream.schema(ACTION).parquet(f"{base}/in"), f"{base}/out", f"{base}/ckpt").awaitTermination()
         found = item_days_table(spark, f"{base}/out").read().withColumn("day", F.unix_date("day"))
         assert sorted(tuple(r) for r in found.collect()) == want
+
+
+def test_login_pairs_of_one_busy_user_are_found_across_buckets(spark, tmp_path):
+    # Made-up attempts of a user who never pauses, cut into buckets of seven seconds.
+    rows = [(i, 1, "success" if i % 5 == 0 else "fail", 1000 + i + i // 3) for i in range(300)] + [(999, 2, "fail", 9_999)]
+    logins = spark.createDataFrame(rows, "seq long, user_id long, event_type string, event_time long")
+
+    def start(stream):
+        pairs = login_pairs_stream(stream, 2, True, "login fail", bucket=7).select("first_seq", "last_seq")
+        return pairs.writeStream.format("parquet").option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt")) \
+            .trigger(availableNow=True).start()
+
+    _run_in_parts(logins, "seq", start, str(tmp_path / "in"), [100, 110])
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()) == \
+        sorted((r.first_seq, r.last_seq) for r in fail_pairs(logins).collect())
