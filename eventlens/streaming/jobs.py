@@ -9,60 +9,31 @@ at least the input's disorder the final output equals the batch job's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import trim_control
-from eventlens.functions.time import floor_div
+from eventlens.functions.time import SECONDS_PER_DAY, floor_div
 from eventlens.operators.ranking import top_n
 from eventlens.operators.sequence import with_halo
 from eventlens.plans import orders as batch_orders
-from eventlens.streaming.detectors import (BurstProcessor, ClickCapProcessor, OrderPatternProcessor,
-                                           OrderStatusProcessor, PairProcessor)
-from eventlens.streaming.ordered_state import ordered_process
+from eventlens.plans.logins import fail_bursts
+from eventlens.streaming.carried import Step, start_carried, start_window_counts
 from eventlens.streaming.result_table import ResultTable
-from eventlens.streaming.sinks import start_append, start_foreach_batch, write_batch
+from eventlens.streaming.sinks import start_append, write_batch, write_once
 
 DEFAULT_DELAY = "7 hours"
 
 
 def _seconds(df: DataFrame, col: str = "event_time", delay: str = DEFAULT_DELAY) -> DataFrame:
-    return (df.withColumn("ts", F.timestamp_seconds(F.col(col)))
-            .withColumn("t_ms", F.col(col) * F.lit(1000)).withWatermark("ts", delay))
+    return df.withColumn("ts", F.timestamp_seconds(F.col(col))).withWatermark("ts", delay)
 
 
 # Windowed counts -----------------------------------------------------------
 
-def sliding_counts_stream(rows: DataFrame, t: str, size: int, slide: int, keys: list[str],
-                          delay: int, units_per_second: int = 1, lateness: int = 0) -> DataFrame:
-    """Counts per key and sliding window ``[end - size, end)`` of a stream.
-
-    ``t`` is epoch time in units (``units_per_second`` per second); ``size``,
-    ``slide`` are in the same units and ``delay``, ``lateness`` in seconds.
-    Each row is expanded by a generator into the indexes of its windows,
-    keyed by the start of the window's last pane, a tumbling group of one
-    slide; the watermark on that column is shifted by the window size so a
-    group closes exactly when the watermark of the input passes the window's
-    end (plus ``lateness``).  ``F.window`` would instead build one projection
-    per overlapping window, which does not compile at hundreds of windows.
-    Output: ``keys..., window_start, window_end, cnt`` (timestamps).
-    """
-    m = size // slide
-    to_ts = F.timestamp_seconds if units_per_second == 1 else F.timestamp_millis
-    pane = F.floor(F.col(t) / F.lit(slide))
-    copies = rows.select(*keys, F.explode(F.sequence(pane + F.lit(1), pane + F.lit(m))).alias("_e"))
-    copies = copies.withColumn("_last_pane", to_ts((F.col("_e") - 1) * F.lit(slide)))
-    shift = delay + lateness + (size - slide) // units_per_second
-    grouped = (copies.withWatermark("_last_pane", f"{shift} seconds")
-               .groupBy(F.window("_last_pane", f"{slide * 1000 // units_per_second} milliseconds"), *keys)
-               .agg(F.count(F.lit(1)).alias("cnt")))
-    end = F.col("window.end")
-    return grouped.select(*keys, (end - F.expr(f"INTERVAL {size * 1000 // units_per_second} MILLISECONDS"))
-                          .alias("window_start"), end.alias("window_end"), "cnt")
-
-
 def page_views_stream(behavior: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Page views per hour, each hour appended once the watermark passes its end."""
     pv = _seconds(behavior.where(F.col("behavior") == "pv"), delay=delay)
@@ -78,99 +49,76 @@ def unique_visitors_stream(behavior: DataFrame, delay: str = DEFAULT_DELAY) -> D
     return hours.select(F.col("window.end").alias("window_end"), "uv")
 
 
-def marketing_stream(events: DataFrame, by_channel: bool, delay: int = 7 * 3600,
-                     size: int = 3_600_000, slide: int = 10_000) -> DataFrame:
-    """Non-uninstall promotion events per sliding window (and channel, behaviour)."""
-    rows = events.where(F.col("behavior") != "UNINSTALL")
-    keys = ["channel", "behavior"] if by_channel else []
-    counts = sliding_counts_stream(rows, "event_ms", size, slide, keys, delay, units_per_second=1000)
+def start_marketing(events: DataFrame, by_channel: bool, out: str, checkpoint: str, delay: int = 7 * 3600,
+                    size: int = 3_600_000, slide: int = 10_000, available_now: bool = True) -> StreamingQuery:
+    """Write non-uninstall promotion events per sliding window (and channel, behaviour) to ``out`` as windows close."""
     labels = ([F.col("channel"), F.col("behavior")] if by_channel
               else [F.lit("app marketing").alias("channel"), F.lit("total").alias("behavior")])
-    return counts.select("window_start", "window_end", *labels, "cnt")
-
-
-def item_window_counts_stream(behavior: DataFrame, delay: int = 7 * 3600) -> DataFrame:
-    """Page views per item and sliding hour (every 5 minutes), appended as windows close."""
-    pv = behavior.where(F.col("behavior") == "pv")
-    return sliding_counts_stream(pv, "event_time", 3600, 300, ["item_id"], delay) \
-        .select("item_id", "window_end", "cnt")
-
-
-def hot_items_stream(behavior: DataFrame, out: str, checkpoint: str, n: int = 3,
-                     delay: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
-    """Rank each closed window's items in the micro-batch that closes it.
+    end = F.col("window_end_index") * slide
 
-    All of a window's counts are emitted together when it closes, so ranking
-    a batch ranks whole windows; each batch writes its own folder.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n)
-        write_batch(ranked.select("window_end", "rank", "item_id", "cnt"), out, batch_id)
-
-    return start_foreach_batch(item_window_counts_stream(behavior, delay), handle, checkpoint,
-                               available_now=available_now)
+    def closed(counts: DataFrame, batch_id: int) -> None:
+        write_batch(counts.select(F.timestamp_millis(end - size).alias("window_start"), F.timestamp_millis(end).alias("window_end"),
+                                  *labels, "cnt"), out, batch_id)
 
+    return start_window_counts(events.where(F.col("behavior") != "UNINSTALL"), {"channel": "string", "behavior": "string"} if by_channel else {},
+                               "event_ms", size, slide, delay, closed, checkpoint, units_per_second=1000, available_now=available_now)
 
-# Stateful detectors ---------------------------------------------------------
 
-_ALERT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("user_id", T.LongType()), ("first_seq", T.LongType()), ("last_seq", T.LongType()),
-    ("first_t", T.LongType()), ("last_t", T.LongType()), ("msg", T.StringType())]])
+def hot_items_stream(behavior: DataFrame, out: str, checkpoint: str, n: int = 3, delay: int = 7 * 3600,
+                     size: int = 3600, slide: int = 300, available_now: bool = True) -> StreamingQuery:
+    """Rank each window's items in the micro-batch that closes it; each batch writes its own folder."""
+    def closed(counts: DataFrame, batch_id: int) -> None:
+        ranked = top_n(counts, ["window_end_index"], [F.col("cnt").desc(), F.col("item_id")], n)
+        write_batch(ranked.select(F.timestamp_seconds(F.col("window_end_index") * slide).alias("window_end"), "rank", "item_id", "cnt"), out, batch_id)
 
+    return start_window_counts(behavior.where(F.col("behavior") == "pv"), {"item_id": "long"}, "event_time", size, slide, delay,
+                               closed, checkpoint, available_now=available_now)
 
-def _login_events(logins: DataFrame, delay: str) -> DataFrame:
-    return _seconds(logins.select("user_id", "seq", "event_type", "event_time"), delay=delay)
 
+# Detectors ------------------------------------------------------------------
 
 def login_pairs_stream(logins: DataFrame, bound: int, inclusive: bool, msg: str,
-                       delay: str = "5 seconds", bucket: int = 600) -> DataFrame:
+                       delay: str = "5 seconds", bucket: int = 60) -> DataFrame:
     """Alerts on consecutive fails of a user within ``bound`` seconds.
 
-    State is kept per user and ``bucket`` seconds, so a batch rewrites only the buckets that its
-    attempts fall into and a busy user spreads over tasks. Attempts near the end of a bucket are
-    also in the next one, to be looked back at.
+    A user's attempts are gathered per ``bucket`` seconds and compared in order once the
+    watermark passes the bucket, so a busy user spreads over tasks. Attempts near the end
+    of a bucket are also in the next one, to be looked back at.
     """
-    events = with_halo(_login_events(logins, delay), "event_time", bound, bucket)
-    alerts = ordered_process(events, ["user_id", "_bucket"], "t_ms", ["seq"],
-                             PairProcessor(bound, inclusive, msg), _ALERT_SCHEMA)
-    return alerts.select("user_id", "first_seq", "last_seq",
-                         F.timestamp_seconds("first_t").alias("first_fail_time"),
-                         F.timestamp_seconds("last_t").alias("last_fail_time"), "msg")
-
-
-_BURST_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("user_id", T.LongType()), ("first_t", T.LongType()), ("last_t", T.LongType()), ("fails", T.IntegerType())]])
-
-
-def login_burst_stream(logins: DataFrame, window: int = 2, delay: str = "5 seconds") -> DataFrame:
-    """Burst alerts: fails within ``window`` s of a first fail, closed by the watermark."""
-    alerts = ordered_process(_login_events(logins, delay), ["user_id"], "t_ms", ["seq"],
-                             BurstProcessor(window), _BURST_SCHEMA)
-    return alerts.select("user_id", F.timestamp_seconds("first_t").alias("first_fail_time"),
-                         F.timestamp_seconds("last_t").alias("last_fail_time"), "fails",
-                         F.format_string(f"login fail in {window} seconds for %d times.", "fails").alias("msg"))
-
-
-_STATUS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("order_id", T.LongType()), ("status", T.StringType()), ("c", T.LongType()), ("p", T.LongType()),
-    ("version", T.LongType())]])
-
-STATUS_LABELS = {"paid": batch_orders.PAID, "late": batch_orders.PAID_LATE,
-                 "timeout": batch_orders.TIMED_OUT, "not_created": batch_orders.PAID_NOT_CREATED}
-
-
-def _order_events(orders: DataFrame, delay: str) -> DataFrame:
-    rows = orders.where(F.col("event_type").isin("create", "pay"))
-    return _seconds(rows.select("order_id", "seq", "event_type", "event_time"), delay=delay)
-
+    rows = with_halo(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", bound, bucket)
+    attempt = F.struct(F.col("event_time").alias("t"), "seq", F.coalesce(F.col("event_type") == "fail", F.lit(False)).alias("fail"),
+                       F.col("_own").alias("own"))
+    # a copy counts from the start of the bucket it was copied to, up to ``bound`` seconds after the attempt
+    rows = rows.select("user_id", attempt.alias("attempt"), F.timestamp_seconds(F.greatest("event_time", F.col("_bucket") * bucket)).alias("at"))
+    gathered = (rows.withWatermark("at", f"{delay} {bound} seconds").groupBy(F.window("at", f"{bucket} seconds"), "user_id")
+                .agg(F.sort_array(F.collect_list("attempt")).alias("a")))
+    pairs = F.expr(f"""filter(transform(slice(a, 2, size(a) - 1), (x, i) -> struct(a[i] as p, x as q)),
+        s -> s.q.own and s.q.fail and s.p.fail and s.q.t - s.p.t {'<=' if inclusive else '<'} {int(bound)})""")
+    return gathered.select("user_id", F.inline(pairs)).select(
+        "user_id", F.col("p.seq").alias("first_seq"), F.col("q.seq").alias("last_seq"), F.timestamp_seconds("p.t").alias("first_fail_time"),
+        F.timestamp_seconds("q.t").alias("last_fail_time"), F.lit(msg).alias("msg"))
+
+
+def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int = 2, delay: int = 5,
+                       available_now: bool = True) -> StreamingQuery:
+    """Write burst alerts to ``out``: fails within ``window`` s of a first fail, once the watermark is beyond them.
+
+    Attempts that the next batch still needs are those of the last ``window`` seconds
+    before the watermark and all later ones, without those that a closed alert covers:
+    what is open at the watermark began no earlier.
+    """
+    def step(s: Step) -> dict[str, DataFrame]:
+        rows = s.keep(s.left["attempts"].unionByName(s.rows))
+        alerts = s.keep(fail_bursts(rows, window).where(F.unix_seconds("first_fail_time") + window < s.now))
+        write_batch(alerts, out, s.batch_id)
+        t, first = F.col("event_time"), F.unix_seconds("first_fail_time")
+        covers = alerts.where(first + 2 * window >= s.now).select(F.col("user_id").alias("_user"), first.alias("_first"))
+        recent = rows.where((t >= s.now - window) & (t < s.now)).join(
+            covers, F.col("user_id").eqNullSafe(F.col("_user")) & t.between(F.col("_first"), F.col("_first") + window), "left_anti")
+        return {"attempts": recent.unionByName(rows.where(t >= s.now))}
 
-def order_status_stream(orders: DataFrame, delay: str = DEFAULT_DELAY, retention_s: int = 7 * 3600,
-                        deadline: int = batch_orders.PAY_DEADLINE) -> DataFrame:
-    """Status rows as decided, with corrections; ``version`` orders an order's rows."""
-    rows = ordered_process(_order_events(orders, delay), ["order_id"], "t_ms", ["seq"],
-                           OrderStatusProcessor(deadline, retention_s, STATUS_LABELS), _STATUS_SCHEMA)
-    return rows.select("order_id", "status", F.timestamp_seconds("c").alias("create_time"),
-                       F.timestamp_seconds("p").alias("pay_time"), "version")
+    return start_carried(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", delay,
+                         {"attempts": "user_id long, seq long, event_type string, event_time long"}, step, checkpoint, available_now)
 
 
 def order_status_table(spark: SparkSession, out: str) -> ResultTable:
@@ -179,50 +127,107 @@ def order_status_table(spark: SparkSession, out: str) -> ResultTable:
                        ["order_id"], floor_div(F.col("order_id"), 1_000_000))
 
 
-def start_order_status(spark: SparkSession, orders: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY,
-                       retention_s: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
-    """Write decisions and corrections to ``out/emitted`` as they happen and keep each order's latest one in a table."""
-    table = order_status_table(spark, out)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/emitted", batch_id)
-        latest = batch.groupBy("order_id").agg(F.max_by(F.struct("status", "create_time", "pay_time"), "version").alias("_l"))
-        table.revise(latest.select("order_id", "_l.*"), batch_id)
-
-    return start_foreach_batch(order_status_stream(orders, delay, retention_s), handle, checkpoint, available_now=available_now)
+def _first(kind: str) -> Column:
+    return F.min(F.when(F.col("event_type") == kind, F.col("event_time")))
 
 
-_PATTERN_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("order_id", T.LongType()), ("c", T.LongType()), ("p", T.LongType()), ("status", T.StringType())]])
+def _order_events(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("event_type").isin("create", "pay")).select("order_id", "event_type", "event_time")
 
 
-def order_timeout_stream(orders: DataFrame, delay: str = DEFAULT_DELAY, retention_s: int = 7 * 3600,
-                         deadline: int = batch_orders.PAY_DEADLINE) -> DataFrame:
-    """One row per created order: paid in time (main output) or timed out (side output)."""
-    rows = ordered_process(_order_events(orders, delay), ["order_id"], "t_ms", ["seq"],
-                           OrderPatternProcessor(deadline, retention_s, batch_orders.PAID, batch_orders.TIMED_OUT),
-                           _PATTERN_SCHEMA)
-    return rows.select("order_id", F.timestamp_seconds("c").alias("create_time"),
-                       F.timestamp_seconds("p").alias("pay_time"), "status")
+def start_order_status(spark: SparkSession, orders: DataFrame, out: str, checkpoint: str, delay: int = 7 * 3600,
+                       retention_s: int = 7 * 3600, deadline: int = batch_orders.PAY_DEADLINE, available_now: bool = True) -> StreamingQuery:
+    """Write decisions and corrections to ``out/emitted`` as they happen and keep each order's latest one in a table.
 
-
-#: Paid orders are the main output of :func:`order_timeout_stream`, timeouts its side output.
+    An order's first create ``c`` and first pay ``p`` are known until the watermark is
+    ``retention_s`` seconds past its last event; ``version`` numbers its decisions.
+    """
+    table = order_status_table(spark, out)
+    schema = "order_id long, c long, p long, last long, version long, told struct<status: string, c: bigint, p: bigint>"
+
+    def step(s: Step) -> dict[str, DataFrame]:
+        new = s.rows.groupBy("order_id").agg(_first("create").alias("c"), _first("pay").alias("p"), F.max("event_time").alias("last"))
+        facts = (s.left["orders"].unionByName(new, allowMissingColumns=True).groupBy("order_id")
+                 .agg(F.min("c").alias("c"), F.min("p").alias("p"), F.max("last").alias("last"),
+                      F.coalesce(F.max("version"), F.lit(0).cast("long")).alias("version"), F.max("told").alias("told")))
+        decided = (F.col("c").isNotNull() & (F.col("p").isNotNull() | (F.col("c") + deadline < s.now))) | (F.col("c").isNull() & (F.col("p") < s.now))
+        facts = batch_orders.classify(facts, deadline).withColumn("_now", F.when(decided, F.struct("status", "c", "p")))
+        facts = s.keep(facts.withColumn("_new", F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col("told"))))
+        rows = facts.where("_new").select("order_id", "status", F.timestamp_seconds("c").alias("create_time"), F.timestamp_seconds("p").alias("pay_time"),
+                                          (F.col("version") + 1).alias("version"))
+        write_batch(rows, f"{out}/emitted", s.batch_id)
+        table.revise(rows.drop("version"), s.batch_id)
+        return {"orders": facts.where(F.col("last") + retention_s >= s.now).select(
+            "order_id", "c", "p", "last", (F.col("version") + F.col("_new").cast("long")).alias("version"),
+            F.when(F.col("_new"), F.col("_now")).otherwise(F.col("told")).alias("told"))}
+
+    return start_carried(_order_events(orders), "event_time", delay, {"orders": schema}, step, checkpoint, available_now)
+
+
+#: Paid orders are the main output of :func:`start_order_timeouts`, timeouts its side output.
 ORDER_OUTPUTS = {
     "paid": lambda rows: rows.where(F.col("status") == batch_orders.PAID),
     "timeouts": lambda rows: rows.where(F.col("status") == batch_orders.TIMED_OUT).drop("pay_time"),
 }
 
 
-_CLICK_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("seq", T.LongType()), ("user_id", T.LongType()), ("ad_id", T.LongType()), ("province", T.StringType()),
-    ("city", T.StringType()), ("event_time", T.LongType()), ("kind", T.StringType()), ("day", T.LongType())]])
-
+def start_order_timeouts(orders: DataFrame, out: str, checkpoint: str, delay: int = 7 * 3600, retention_s: int = 7 * 3600,
+                         deadline: int = batch_orders.PAY_DEADLINE, available_now: bool = True) -> StreamingQuery:
+    """Decide every created order once: paid in under ``deadline`` s (main output) or timed out (side output).
 
-def click_cap_stream(clicks: DataFrame, cap: int = 100, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Capped clicks (``kind = 'click'``) and warnings (``kind = 'warning'``) in one stream,
-    numbered per user, ad and UTC day in (event_time, seq) order."""
-    rows = _seconds(clicks, delay=delay).withColumn("day", F.floor(F.col("event_time") / 86400))
-    return ordered_process(rows, ["user_id", "ad_id", "day"], "t_ms", ["seq"], ClickCapProcessor(cap), _CLICK_SCHEMA)
+    The decision waits until the watermark has passed the create and the pay, so that no
+    earlier one can still come, or the deadline.
+    """
+    def step(s: Step) -> dict[str, DataFrame]:
+        new = s.rows.groupBy("order_id").agg(
+            _first("create").alias("c"), F.collect_set(F.when(F.col("event_type") == "pay", F.col("event_time"))).alias("pays"),
+            F.max("event_time").alias("last"), F.lit(False).alias("done"))
+        facts = (s.left["orders"].unionByName(new).groupBy("order_id")
+                 .agg(F.min("c").alias("c"), F.array_distinct(F.flatten(F.collect_list("pays"))).alias("pays"), F.max("last").alias("last"),
+                      F.max("done").alias("done"))
+                 .withColumn("p", F.array_min(F.filter("pays", lambda p: p >= F.col("c")))))
+        paid = (F.col("p") - F.col("c") < deadline) & (F.col("p") < s.now)
+        status = F.when(paid, F.lit(batch_orders.PAID)).when(F.col("c") + deadline < s.now, F.lit(batch_orders.TIMED_OUT))
+        facts = s.keep(facts.withColumn("status", F.when(~F.col("done") & (F.col("c") < s.now), status)))
+        rows = facts.where("status is not null").select(
+            "order_id", F.timestamp_seconds("c").alias("create_time"), F.timestamp_seconds("p").alias("pay_time"), "status")
+        for name, take in ORDER_OUTPUTS.items():
+            write_batch(take(rows), f"{out}/{name}", s.batch_id)
+        return {"orders": facts.where(F.col("last") + retention_s >= s.now).select(
+            "order_id", "c", "pays", "last", (F.col("done") | F.col("status").isNotNull()).alias("done"))}
+
+    return start_carried(_order_events(orders), "event_time", delay,
+                         {"orders": "order_id long, c long, pays array<bigint>, last long, done boolean"}, step, checkpoint, available_now)
+
+
+_AD_DAY = ["user_id", "ad_id", "day"]
+_CLICKS = "seq long, user_id long, ad_id long, province string, city string, event_time long, day long"
+CAPPED_CLICKS = f"{_CLICKS}, kind string, batch_id int"
+
+
+def start_click_cap(clicks: DataFrame, out: str, checkpoint: str, cap: int = 100, delay: int = 7 * 3600,
+                    available_now: bool = True) -> StreamingQuery:
+    """Write capped clicks (``kind = 'click'``) and warnings (``kind = 'warning'``) to the table ``out``.
+
+    Clicks are numbered per user, ad and UTC day in (event_time, seq) order once the
+    watermark passes them. How many a day has had is known until the day is over.
+    """
+    def step(s: Step) -> dict[str, DataFrame]:
+        # clicks still to come can only push these back, so those beyond the cap are not needed again
+        first = top_n(s.left["waiting"].unionByName(s.rows), _AD_DAY, [F.col("event_time"), F.col("seq")], cap + 1, "_rank")
+        had = s.left["had"].select(*(F.col(c).alias(f"_{c}") for c in _AD_DAY), "clicks")
+        same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _AD_DAY))
+        place = F.col("_rank") + F.coalesce("clicks", F.lit(0))
+        first = s.keep(first.join(had, same, "left").withColumn("_place", place).where(F.col("_place") <= cap + 1).select(*s.rows.columns, "_place"))
+        passed = first.where(F.col("event_time") < s.now)
+        write_once(passed.select(*s.rows.columns, F.when(F.col("_place") <= cap, "click").otherwise("warning").alias("kind")), out, s.batch_id)
+        counts = s.left["had"].unionByName(passed.groupBy(*_AD_DAY).agg(F.count(F.lit(1)).alias("clicks")))
+        return {"waiting": first.where(F.col("event_time") >= s.now).drop("_place"),
+                "had": counts.where((F.col("day") + 1) * SECONDS_PER_DAY >= s.now).groupBy(*_AD_DAY).agg(F.sum("clicks").alias("clicks"))}
+
+    rows = clicks.select("seq", "user_id", "ad_id", "province", "city", "event_time", floor_div(F.col("event_time"), SECONDS_PER_DAY).alias("day"))
+    return start_carried(rows, "event_time", delay, {"waiting": _CLICKS, "had": "user_id long, ad_id long, day long, clicks long"},
+                         step, checkpoint, available_now)
 
 
 def warnings_of(capped: DataFrame, cap: int = 100) -> DataFrame:
@@ -232,11 +237,15 @@ def warnings_of(capped: DataFrame, cap: int = 100) -> DataFrame:
         F.timestamp_seconds("event_time").alias("warn_time"), F.lit(f"Click over {cap} times today.").alias("msg"))
 
 
-def province_counts_stream(capped: DataFrame, delay: int = 7 * 3600) -> DataFrame:
-    """Clicks per trimmed province and sliding hour (every 5 s), from the capped-click table."""
+def start_province_counts(capped: DataFrame, out: str, checkpoint: str, delay: int = 7 * 3600, size: int = 3600, slide: int = 5,
+                          available_now: bool = True) -> StreamingQuery:
+    """Write clicks per trimmed province and sliding hour (every 5 s) to ``out``, from the capped-click table."""
     kept = capped.where(F.col("kind") == "click").withColumn("province", trim_control(F.col("province")))
-    counts = sliding_counts_stream(kept, "event_time", 3600, 5, ["province"], delay)
-    return counts.select("window_end", "province", "cnt")
+
+    def closed(counts: DataFrame, batch_id: int) -> None:
+        write_batch(counts.select(F.timestamp_seconds(F.col("window_end_index") * slide).alias("window_end"), "province", "cnt"), out, batch_id)
+
+    return start_window_counts(kept, {"province": "string"}, "event_time", size, slide, delay, closed, checkpoint, available_now=available_now)
 
 
 def start_click_outputs(capped: DataFrame, out: str, checkpoint: str, delay: int = 7 * 3600,
@@ -245,8 +254,8 @@ def start_click_outputs(capped: DataFrame, out: str, checkpoint: str, delay: int
 
     Each output has a checkpoint of its own below ``checkpoint``, so either can stop and resume alone.
     """
-    return [start_append(rows, f"{out}/{name}", f"{checkpoint}/{name}", available_now=available_now)
-            for name, rows in (("counts", province_counts_stream(capped, delay)), ("warnings", warnings_of(capped)))]
+    return [start_province_counts(capped, f"{out}/counts", f"{checkpoint}/counts", delay, available_now=available_now),
+            start_append(warnings_of(capped), f"{out}/warnings", f"{checkpoint}/warnings", available_now=available_now)]
 
 
 # Joins ---------------------------------------------------------------------

@@ -1,10 +1,9 @@
 """A live top-N item ranking per window as rows to retract and add.
 
-Window counts arrive in update mode: each micro-batch carries the new count of
-every item and window that changed. Counts only grow, so an unchanged item outside
-a window's previous top N can't overtake any of them: the new top N is drawn from
-the previous one and the changed items. Present rankings are a stored table, of
-which a batch reads and writes only the days of its windows.
+Views are counted per item and pane, and these counts are kept while a window that
+they belong to is open. A batch ranks the open windows that its views fall into and
+compares them with the present rankings, a stored table, of which it reads and
+writes only the days of its windows.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.time import SECONDS_PER_DAY, floor_div
 from eventlens.operators.ranking import top_n
-from eventlens.streaming.jobs import item_window_counts_stream
+from eventlens.streaming.carried import Step, pane_schema, start_carried, window_counts, with_panes
 from eventlens.streaming.result_table import ResultTable
-from eventlens.streaming.sinks import start_foreach_batch, write_batch
+from eventlens.streaming.sinks import write_batch
 
 RANK_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
 
@@ -29,24 +28,29 @@ def item_rankings_table(spark: SparkSession, out: str) -> ResultTable:
 
 
 def start_changelog(spark: SparkSession, behavior: DataFrame, out: str, checkpoint: str, n: int = 5,
-                    delay: int = 7 * 3600, available_now: bool = True) -> StreamingQuery:
+                    delay: int = 7 * 3600, size: int = 3600, slide: int = 300, available_now: bool = True) -> StreamingQuery:
     """Start the item-ranking changelog query over a behaviour stream."""
     table = item_rankings_table(spark, out)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("window_end", "item_id", "cnt")
-        days = {r[0] for r in changed.select(table.part).distinct().collect()}
-        old = table.read(days.__contains__, batch_id).join(changed.select("window_end").distinct(), "window_end", "left_semi")
-        kept = old.select("window_end", "item_id", "cnt").join(changed, ["window_end", "item_id"], "left_anti")
-        new = top_n(kept.unionByName(changed), ["window_end"], [F.col("cnt").desc(), F.col("item_id")], n, "row_num")
-        new = new.select(*RANK_COLUMNS).withColumn("row_num", F.col("row_num").cast("long")).persist()
-        old = old.select(*RANK_COLUMNS)
-        retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
-        add = new.exceptAll(old).withColumn("is_add", F.lit(True))
-        write_batch(retract.unionByName(add), f"{out}/changes", batch_id)
-        table.revise(new, batch_id)
-
-    return start_foreach_batch(item_window_counts_stream(behavior, delay), handle, checkpoint, output_mode="update", available_now=available_now)
+    def step(s: Step) -> dict[str, DataFrame]:
+        panes = s.keep(with_panes(s, ["item_id"], "event_time", slide))
+        ends = size // slide
+        low, high = s.rows.agg(F.min("event_time"), F.max("event_time")).first()
+        if low is not None:
+            counts = window_counts(panes, ["item_id"], size, slide, low // slide + 1, high // slide + ends)
+            new = top_n(counts, ["window_end_index"], [F.col("cnt").desc(), F.col("item_id")], n, "row_num")
+            new = s.keep(new.select(F.timestamp_seconds(F.col("window_end_index") * slide).alias("window_end"), F.col("row_num").cast("long").alias("row_num"),
+                                    "item_id", "cnt"))
+            days = {r[0] for r in new.select(table.part).distinct().collect()}
+            old = table.read(days.__contains__, s.batch_id).join(new.select("window_end").distinct(), "window_end", "left_semi").select(*RANK_COLUMNS)
+            retract = old.exceptAll(new).withColumn("is_add", F.lit(False))
+            add = new.exceptAll(old).withColumn("is_add", F.lit(True))
+            write_batch(retract.unionByName(add), f"{out}/changes", s.batch_id)
+            table.revise(new, s.batch_id)
+        return {"panes": panes.where(F.col("pane") + ends > s.now // slide)}
+
+    return start_carried(behavior.where(F.col("behavior") == "pv"), "event_time", delay, {"panes": pane_schema({"item_id": "long"})},
+                         step, checkpoint, available_now)
 
 
 def changelog_rows(spark: SparkSession, out: str) -> DataFrame:

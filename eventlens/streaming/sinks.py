@@ -36,6 +36,17 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(base, batch_id))
 
 
+def write_once(df: DataFrame, base: str, batch_id: int) -> None:
+    """Like :func:`write_batch`, but leave a batch's rows alone once all are written.
+
+    For tables that other streams read: a stream would take files written anew for further rows.
+    """
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{batch_folder(base, batch_id)}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        write_batch(df, base, batch_id)
+
+
 def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append", name: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
