@@ -38,3 +38,18 @@ def test_login_bursts_go_on_across_batches(spark, tmp_path):
     attempts = _attempts(spark)
     out = _streamed(attempts, lambda *to: jobs.start_login_bursts(*to, delay=20), tmp_path)
     assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), logins.fail_bursts(attempts).toPandas())
+
+
+def _clicks(spark):
+    times, draw = _times(200, 9000, 3)
+    rows = [(i, draw.randrange(3), draw.randrange(3), draw.choice(["north", " south"]), "c", t + 82_000) for i, t in enumerate(times)] + [(999, 9, 9, "x", "c", END)]
+    return spark.createDataFrame(rows, "seq long, user_id long, ad_id long, province string, city string, event_time long")
+
+
+def test_clicks_are_capped_and_warned_of_once_a_day(spark, tmp_path):
+    clicks = _clicks(spark)
+    out = _streamed(clicks, lambda *to: jobs.start_click_cap(*to, cap=7, delay=20), tmp_path)
+    capped, real = spark.read.parquet(out), F.col("event_time") < END
+    assert_same_rows(jobs.warnings_of(capped, 7).toPandas(), adfraud.blacklist_warnings(clicks, 7).toPandas())
+    assert_same_rows(capped.where(real & (F.col("kind") == "click")).select(*adfraud.CLICK_COLUMNS).toPandas(),
+                     adfraud.capped_clicks(clicks, 7).where(real).toPandas())
