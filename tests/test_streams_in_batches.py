@@ -53,3 +53,10 @@ def test_clicks_are_capped_and_warned_of_once_a_day(spark, tmp_path):
     assert_same_rows(jobs.warnings_of(capped, 7).toPandas(), adfraud.blacklist_warnings(clicks, 7).toPandas())
     assert_same_rows(capped.where(real & (F.col("kind") == "click")).select(*adfraud.CLICK_COLUMNS).toPandas(),
                      adfraud.capped_clicks(clicks, 7).where(real).toPandas())
+
+
+def test_province_windows_are_counted_once(spark, tmp_path):
+    clicks = _clicks(spark)
+    out = _streamed(clicks.withColumn("kind", F.lit("click")), lambda *to: jobs.start_province_counts(*to, delay=20), tmp_path)
+    want = adfraud.clicks_by_province(clicks, cap=1000).counts.where(F.unix_seconds("window_end") < END - 20)
+    assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), want.toPandas())
