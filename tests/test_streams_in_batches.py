@@ -60,3 +60,10 @@ def test_province_windows_are_counted_once(spark, tmp_path):
     out = _streamed(clicks.withColumn("kind", F.lit("click")), lambda *to: jobs.start_province_counts(*to, delay=20), tmp_path)
     want = adfraud.clicks_by_province(clicks, cap=1000).counts.where(F.unix_seconds("window_end") < END - 20)
     assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), want.toPandas())
+
+
+def test_login_sequences_exclude_the_bound(spark, tmp_path):
+    attempts = _attempts(spark)
+    out = _streamed(attempts, lambda s, *to: jobs.start_append(jobs.login_pairs_stream(s, 5, False, "login fail!", "20 seconds"), *to), tmp_path)
+    want = logins.fail_sequence(attempts)
+    assert_same_rows(spark.read.parquet(out).select(*want.columns).toPandas(), want.toPandas())
