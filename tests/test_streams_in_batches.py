@@ -67,3 +67,17 @@ def test_login_sequences_exclude_the_bound(spark, tmp_path):
     out = _streamed(attempts, lambda s, *to: jobs.start_append(jobs.login_pairs_stream(s, 5, False, "login fail!", "20 seconds"), *to), tmp_path)
     want = logins.fail_sequence(attempts)
     assert_same_rows(spark.read.parquet(out).select(*want.columns).toPandas(), want.toPandas())
+
+
+def _order_rows(spark):
+    times, draw = _times(200, 6000, 4)
+    rows = [(i, draw.randrange(60), draw.choice(["create", "pay"]), "t", t) for i, t in enumerate(times)] + [(999, 99, "create", "", END)]
+    return spark.createDataFrame(rows, "seq long, order_id long, event_type string, tx_id string, event_time long")
+
+
+def test_orders_are_paid_or_time_out_once(spark, tmp_path):
+    rows = _order_rows(spark)
+    out = _streamed(rows, lambda *to: jobs.start_order_timeouts(*to, delay=20), tmp_path)
+    paid, late = (read_batches(spark, f"{out}/{name}").drop("batch_id") for name in ("paid", "timeouts"))
+    assert_same_rows(paid.toPandas(), orders.paid_in_time(rows).toPandas())
+    assert_same_rows(late.toPandas(), orders.timeouts(rows).where("order_id < 99").toPandas())
