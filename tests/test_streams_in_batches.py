@@ -81,3 +81,16 @@ def test_orders_are_paid_or_time_out_once(spark, tmp_path):
     paid, late = (read_batches(spark, f"{out}/{name}").drop("batch_id") for name in ("paid", "timeouts"))
     assert_same_rows(paid.toPandas(), orders.paid_in_time(rows).toPandas())
     assert_same_rows(late.toPandas(), orders.timeouts(rows).where("order_id < 99").toPandas())
+
+
+def _views(spark):
+    times, draw = _times(200, 9000, 1)
+    rows = [(i, i % 7, draw.randrange(5), 1, draw.choice(["pv", "pv", "buy"]), t) for i, t in enumerate(times)] + [(999, 0, 99, 1, "pv", END)]
+    return spark.createDataFrame(rows, "seq long, user_id long, item_id long, category_id int, behavior string, event_time long")
+
+
+def test_hot_items_are_ranked_once_per_window(spark, tmp_path):
+    views = _views(spark)
+    out = _streamed(views, lambda *to: jobs.hot_items_stream(*to, delay=20), tmp_path)
+    want = trending.top_items(views).where(F.unix_seconds("window_end") < END - 20)
+    assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), want.toPandas())
