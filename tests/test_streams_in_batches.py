@@ -94,3 +94,10 @@ def test_hot_items_are_ranked_once_per_window(spark, tmp_path):
     out = _streamed(views, lambda *to: jobs.hot_items_stream(*to, delay=20), tmp_path)
     want = trending.top_items(views).where(F.unix_seconds("window_end") < END - 20)
     assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), want.toPandas())
+
+
+def test_login_pairs_include_the_bound(spark, tmp_path):
+    attempts = _attempts(spark)
+    out = _streamed(attempts, lambda s, *to: jobs.start_append(jobs.login_pairs_stream(s, 2, True, "login fail", "20 seconds"), *to), tmp_path)
+    want = logins.fail_pairs(attempts)
+    assert_same_rows(spark.read.parquet(out).select(*want.columns).toPandas(), want.toPandas())
