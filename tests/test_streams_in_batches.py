@@ -101,3 +101,10 @@ def test_login_pairs_include_the_bound(spark, tmp_path):
     out = _streamed(attempts, lambda s, *to: jobs.start_append(jobs.login_pairs_stream(s, 2, True, "login fail", "20 seconds"), *to), tmp_path)
     want = logins.fail_pairs(attempts)
     assert_same_rows(spark.read.parquet(out).select(*want.columns).toPandas(), want.toPandas())
+
+
+def test_changes_add_up_to_the_ranking(spark, tmp_path):
+    views = _views(spark)
+    out = _streamed(views, lambda s, *to: rankings.start_changelog(spark, s, *to, delay=20), tmp_path)
+    got = rankings.apply_changelog(rankings.changelog_rows(spark, out))
+    assert_same_rows(got.toPandas(), trending.top_items_sql(spark, views).toPandas())
