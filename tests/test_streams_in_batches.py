@@ -108,3 +108,9 @@ def test_changes_add_up_to_the_ranking(spark, tmp_path):
     out = _streamed(views, lambda s, *to: rankings.start_changelog(spark, s, *to, delay=20), tmp_path)
     got = rankings.apply_changelog(rankings.changelog_rows(spark, out))
     assert_same_rows(got.toPandas(), trending.top_items_sql(spark, views).toPandas())
+
+
+def test_order_status_is_corrected(spark, tmp_path):
+    rows = _order_rows(spark)
+    out = _streamed(rows, lambda s, *to: jobs.start_order_status(spark, s, *to, delay=20), tmp_path)
+    assert_same_rows(jobs.order_status_table(spark, out).read().toPandas(), orders.order_status(rows).where("order_id < 99").toPandas())
