@@ -62,22 +62,25 @@ def write_hot_items(behavior: DataFrame, out_dir: str, n: int = 3) -> None:
 def top_items_sql(spark: SparkSession, behavior: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` items per sliding hour, as one SQL statement with ``ROW_NUMBER``.
 
-    Views are first counted per item and 5-minute pane; ``window()`` then
-    expands pane counts, not rows.  Windows start on pane boundaries, so a
-    pane lies in exactly the windows its rows lie in.
+    Views are first counted per item and 5-minute pane.  Pane counts are dealt out
+    by item and then expanded into the twelve windows that end after the pane, so
+    the many more expanded rows are summed where they arise and never shuffled.
     """
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # each holds twelve times the groups it reads
     view = f"behavior_rows_{next(_view_ids)}"
     behavior.select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT item_id, window_end, cnt, row_num FROM (
           SELECT item_id, window_end, cnt,
                  ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-          FROM (SELECT item_id, window.end AS window_end, sum(views) AS cnt
-                FROM (SELECT item_id, timestamp_seconds(floor(event_time / 300) * 300) AS pane, count(*) AS views
-                      FROM {view}
-                      WHERE behavior = 'pv'
-                      GROUP BY item_id, floor(event_time / 300))
-                GROUP BY item_id, window(pane, '1 hour', '5 minutes')))
+          FROM (SELECT item_id, timestamp_seconds(window_end_index * 300) AS window_end, sum(views) AS cnt
+                FROM (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM (
+                        SELECT item_id, floor(event_time / 300) AS pane, count(*) AS views
+                        FROM {view}
+                        WHERE behavior = 'pv'
+                        GROUP BY item_id, floor(event_time / 300)))
+                LATERAL VIEW explode(sequence(pane + 1, pane + 12)) AS window_end_index
+                GROUP BY item_id, window_end_index))
         WHERE row_num <= {int(n)}
     """).select("item_id", "window_end", F.col("cnt").cast("long").alias("cnt"),
                 F.col("row_num").cast("long").alias("row_num"))

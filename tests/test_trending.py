@@ -64,3 +64,12 @@ def test_sliding_sums_match_native_window(spark):
     native = df.groupBy("k", F.window(F.timestamp_seconds("t"), "20 seconds", "5 seconds")) \
         .count().select("k", F.unix_seconds(F.col("window.end")).alias("end"), F.col("count").alias("cnt"))
     assert_same_rows(ours.toPandas(), native.toPandas())
+
+
+def test_windows_of_the_sql_ranking_are_summed_without_a_shuffle(spark):
+    views = spark.createDataFrame([(7, "pv", t) for t in (-1, 0, 299, 300)], "item_id long, behavior string, event_time long")
+    ranked = trending.top_items_sql(spark, views)
+    assert {(r.e // 300, r.cnt) for r in ranked.selectExpr("unix_seconds(window_end) e", "cnt").collect()} == \
+        {(0, 1), (1, 3), *((e, 4) for e in range(2, 12)), (12, 3), (13, 1)}
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item_id" in plan and "Expand" not in plan
