@@ -2,14 +2,16 @@
 
 Every string of ``LEAST`` bytes has an anchor: the 16 bytes in it with the
 smallest hash. Equal strings have equal anchors, so strings are compared only
-where an anchor occurs in several documents. The stretches of text round such
-anchors are dealt out by anchor. Each task sorts the suffixes of its stretches,
-takes the common prefixes of neighbours and scans them with a stack. That gives
-the tree of common-prefix intervals; an interval whose suffixes don't all follow
-the same byte is a repeat that can't be extended to the left, and is reported
-with all its occurrences. Occurrences outside a repeat's smallest document go.
-An anchor with more than ``crowd`` different stretches would fill a task. The
-strings of its stretches are grouped one by one instead, spread over all tasks.
+where an anchor occurs in several documents. Hashes of the stretches of text round
+anchors are dealt out by anchor. A stretch that a smaller document holds too goes
+whole. Different ones can only share a string if the bytes on one side of the anchor
+agree, and the text of those alone is compared, dealt out by these bytes. Each task
+sorts the suffixes of its stretches, takes the common prefixes of neighbours and
+scans them with a stack. That gives the tree of common-prefix intervals; an interval
+whose suffixes don't all follow the same byte is a repeat that can't be extended to
+the left, and is reported with all its occurrences. Occurrences outside a repeat's
+smallest document go. More than ``crowd`` different stretches that agree like this
+would fill a task. Their strings are grouped one by one instead, spread over all tasks.
 
 Whole copies of an earlier text are recognised by their digest and skip the
 search. Null texts are empty. Rows without a ``doc_id`` count as the latest;
@@ -20,10 +22,11 @@ a block at a time; extra columns are ignored. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.rows import join_hot, read_table, texts
@@ -31,6 +34,7 @@ from eventlens.llm.shingles import mix
 from eventlens.operators.handoff import HandOffs
 
 LEAST, GRAM = 50, 16
+HALF = (LEAST - GRAM) // 2  # a string has at least so many bytes on one side of its anchor
 LAST = np.iinfo(np.int64).max
 BUCKET_DOCS = 500  # documents per bucket of anchors
 PIECES = 10_000    # stretches of text whose suffixes are sorted together
@@ -38,17 +42,16 @@ BLOCK = 1 << 20    # bytes of a text that are hashed at a time
 SPANS = "array<struct<a:bigint,z:bigint>>"
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor of a text: its hash, and the first and last start of the strings it stands for."""
-    if len(data) < LEAST:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if len(data) > BLOCK + LEAST - 1:
-        parts = [(at, anchors(data[at:at + BLOCK + LEAST - 1])) for at in range(0, len(data) - LEAST + 1, BLOCK)]
-        return tuple(np.concatenate([p[k] + (p[k].dtype.type(at) if k else p[k].dtype.type(0)) for at, p in parts]) for k in range(3))
+def grams(data: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from every place of a text."""
     h = np.frombuffer(data, np.uint8).astype(np.uint64)
     for size in (1, 2, 4):
         h = h[:-size] | h[size:] << np.uint64(8 * size)
-    h = mix(h[:-8] * np.uint64(0x9E3779B97F4A7C15) + h[8:])
+    return mix(h[:-8] * np.uint64(0x9E3779B97F4A7C15) + h[8:])
+
+
+def smallest(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each anchor lies, and the first and last start of the strings it stands for."""
     best, at, width, want = h, np.arange(len(h)), 1, LEAST - GRAM + 1
     while width < want:  # smallest hash of ever wider windows, leftmost on ties
         step = min(width, want - width)
@@ -56,7 +59,41 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         best, at = np.where(right, best[step:], best[:-step]), np.where(right, at[step:], at[:-step])
         width += step
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return best[first], first, np.append(first[1:], len(at)) - 1
+    return at[first], first, np.append(first[1:], len(at)) - 1
+
+
+class Stretches(NamedTuple):
+    """The text round each anchor of a text: all strings that the anchor stands for."""
+    anchor: np.ndarray  # hash of the anchor
+    start: np.ndarray
+    end: np.ndarray
+    same: np.ndarray    # hash of the whole stretch
+    left: np.ndarray    # hash of the bytes before the anchor; 0 where no string holds more than those
+    right: np.ndarray   # the same for the bytes after it
+
+
+def stretches(data: bytes) -> Stretches:
+    """The stretches of a text, which is read a block at a time."""
+    found = []
+    for at in range(0, len(data) - LEAST + 1, BLOCK):
+        h = grams(data[at:at + BLOCK + LEAST - 1])
+        anchor, first, last = smallest(h)
+        end = last + LEAST
+        same = (end - first).astype(np.uint64)
+        for place in (first, first + GRAM, first + 2 * GRAM, end - 3 * GRAM, end - 2 * GRAM, end - GRAM):
+            same = mix(same * np.uint64(0x9E3779B97F4A7C15) + h[place])
+        sides = [np.where(holds, h[np.clip(place, 0, len(h) - 1)] % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(np.uint16)
+                 for holds, place in ((anchor - first >= HALF, anchor - GRAM), (end - anchor - GRAM >= HALF, anchor + GRAM))]
+        found.append((h[anchor], first + at, end + at, same, *sides))
+    if not found:
+        return Stretches(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64, np.uint16, np.uint16)))
+    return Stretches(*map(np.concatenate, zip(*found)))
+
+
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor of a text: its hash, and the first and last start of the strings it stands for."""
+    x = stretches(data)
+    return x.anchor, x.start, x.end - LEAST
 
 
 def common_prefix_intervals(lcp: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -115,12 +152,12 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
     """The ranges of each stretch that a smaller document holds too, counted from its start."""
-    group = group.sort_values("anchor", kind="stable", ignore_index=True)
-    anchor, place, text = group["anchor"].to_numpy(), group["place"].to_numpy(), group["piece"].tolist()
+    group = group.sort_values("context", kind="stable", ignore_index=True)
+    context, place, text = group["context"].to_numpy(), group["place"].to_numpy(), group["piece"].tolist()
     found: list[list[tuple[int, int]]] = [[] for _ in text]
     begin = 0
-    while begin < len(group):  # anchors go together up to PIECES, as equal strings never have two
-        end = int(np.searchsorted(anchor, anchor[min(begin + PIECES, len(group)) - 1], "right"))
+    while begin < len(group):  # contexts go together up to PIECES, which finds no more than each by itself
+        end = int(np.searchsorted(context, context[min(begin + PIECES, len(group)) - 1], "right"))
         reach: dict[tuple[int, int], int] = {}
         for length, piece, start in maximal_repeats(text[begin:end]):
             places = place[begin + piece]
@@ -130,118 +167,156 @@ def repeated_ranges(group: pd.DataFrame) -> pd.DataFrame:
         for (p, s), n in reach.items():
             found[p].append((s, s + n))
         begin = end
-    return pd.DataFrame({"anchor": anchor, "same": group["same"], "place": place,
-                         "found": [[{"a": a, "z": z} for a, z in merged(r)] for r in found]})
+    return pd.DataFrame({"place": place, "same": group["same"], "found": [[{"a": a, "z": z} for a, z in merged(r)] for r in found]})
 
 
-def shared_strings(stretches: DataFrame) -> DataFrame:
-    """What :func:`repeated_ranges` finds in ``stretches``, by grouping each string of ``LEAST`` bytes."""
-    strings = (stretches.withColumn("at", F.explode(F.expr(f"sequence(0, octet_length(piece) - {LEAST})")))
-               .select("anchor", "same", "place", "at", F.expr(f"substring(piece, at + 1, {LEAST})").alias("string")))
+def shared_strings(pieces: DataFrame) -> DataFrame:
+    """What :func:`repeated_ranges` finds in ``pieces``, by grouping each string of ``LEAST`` bytes."""
+    strings = (pieces.withColumn("at", F.explode(F.expr(f"sequence(0, octet_length(piece) - {LEAST})")))
+               .select("same", "place", "at", F.expr(f"substring(piece, at + 1, {LEAST})").alias("string")))
     first = strings.groupBy("string").agg(F.min("place").alias("first"))
     late = join_hot(strings, first, ["string"]).where("first < place")
-    spans = late.groupBy("anchor", "same", "place").agg(F.collect_list(F.expr(f"struct(bigint(at) a, bigint(at + {LEAST}) z)")).alias("found"))
-    return stretches.select("anchor", "same", "place").join(spans, ["anchor", "same", "place"], "left").withColumn("found", F.coalesce("found", F.array().cast(SPANS)))
+    return late.groupBy("place", "same").agg(F.collect_set(F.expr(f"struct(bigint(at) a, bigint(at + {LEAST}) z)")).alias("found"))
+
+
+def in_planes(x: np.ndarray) -> bytes:
+    """Whole numbers with their first bytes together, then their second ones and so on, which compress well."""
+    return x.view(np.uint8).reshape(len(x), -1).T.tobytes()
+
 
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`in_planes` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
-def repeated_spans(rows: DataFrame, crowd: int) -> DataFrame:
-    """``doc_id, text_hash, ranges`` of ``rows`` (``doc_id, text_hash, data``) that hold what earlier ones do; null if all of it."""
+
+PACKED = {"anchor": np.uint32, "same": np.uint64, "left": np.uint16, "right": np.uint16, "place": np.int64}
+
+
+def met_elsewhere(group: pd.DataFrame, crowd: int) -> pd.DataFrame:
+    """``place, same, context, crowded`` of stretches that other documents hold too, wholly or perhaps in part.
+
+    ``group`` has all stretches of some anchors, packed. One that a smaller document
+    holds has no context. Any other is named once for each side of its anchor that
+    looks like that of a different stretch: a string that two stretches share has at
+    least ``HALF`` bytes before its anchor or after it.
+    """
+    anchor, same, left, right, place = (np.concatenate([from_planes(b, kind) for b in group[name]]) for name, kind in PACKED.items())
+    order = np.lexsort((place, same, anchor))
+    anchor, same, left, right, place = (x[order] for x in (anchor, same, left, right, place))
+    new = np.append(True, (same[1:] != same[:-1]) | (anchor[1:] != anchor[:-1]))
+    begin = np.flatnonzero(new)
+    late = place > place[begin][np.cumsum(new) - 1]
+    late[1:] &= new[1:] | (place[1:] != place[:-1])  # each document once
+    none = pd.array([pd.NA], "Int64").repeat(int(late.sum()))
+    out = [pd.DataFrame({"place": place[late], "same": same[late].view(np.int64), "context": none, "crowded": False})]
+    for side, x in enumerate((left, right)):
+        one = begin[x[begin] > 0]
+        context = anchor[one].astype(np.uint64) << np.uint64(32) | x[one].astype(np.uint64) << np.uint64(1) | np.uint64(side)
+        order = np.lexsort((place[one], context))
+        one, context = one[order], context[order]
+        if len(one):
+            edge = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+            size = np.diff(np.append(edge, len(one)))
+            several = np.repeat(place[one[edge]] != place[one[edge + size - 1]], size)
+            context = mix(context + mix(np.array([group["bucket"].iloc[0]], np.uint64)))
+            out.append(pd.DataFrame({"place": place[one], "same": same[one].view(np.int64), "context": context.view(np.int64),
+                                     "crowded": np.repeat(size > crowd, size)})[several])
+    return pd.concat(part.astype({"context": "Int64"}) for part in out)
+
+
+def repeated_stretches(rows: DataFrame, crowd: int) -> DataFrame:
+    """What the documents at each ``place`` lose to smaller ones.
+
+    ``copied`` has the ``text_hash`` of whole copies, ``lost`` the stretches that go
+    whole and ``cut`` those that lose only the ranges given with them.
+    """
     tables = HandOffs()
     buckets = max(8, rows.count() // BUCKET_DOCS)
-    first = rows.groupBy(F.sha2("data", 256).alias("digest")).agg(F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first"))
-    named = join_hot(rows.select("doc_id", "text_hash", F.sha2("data", 256).alias("digest")), first, ["digest"])
-    copies = tables.keep(named.where(F.coalesce("doc_id", F.lit(LAST)) > F.col("first")).select("doc_id", "text_hash").distinct())
+    digests = rows.select("place", "text_hash", F.sha2("data", 256).alias("digest"))
+    copies = tables.keep(join_hot(digests, digests.groupBy("digest").agg(F.min("place").alias("first")), ["digest"])
+                         .where("place > first").select("place", "text_hash").distinct())
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
-                found = [np.unique(anchors(bytes(d))[0]) for d in part["data"]]
-                h = np.concatenate(found)
-                place = np.repeat(part["doc_id"].fillna(LAST).to_numpy(np.int64), [len(f) for f in found])
-                bucket = (h % np.uint64(buckets)).astype(np.int64)
+                found = [stretches(bytes(d)) for d in part["data"]]
+                x = Stretches(*map(np.concatenate, zip(*found)))
+                bucket = (x.anchor % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 own, begin = np.unique(bucket[order], return_index=True)
-                cut = [*begin.tolist(), len(h)]
-                yield pd.DataFrame({"bucket": own, "hashes": [h[order[a:z]].tobytes() for a, z in zip(cut, cut[1:])],
-                                    "places": [place[order[a:z]].tobytes() for a, z in zip(cut, cut[1:])]})
-
-    def shared(group: pd.DataFrame) -> pd.DataFrame:
-        h = np.frombuffer(b"".join(group["hashes"]), np.int64)
-        place = np.frombuffer(b"".join(group["places"]), np.int64)
-        order = np.lexsort((place, h))
-        h, place = h[order], place[order]
-        begin = np.flatnonzero(np.append(True, h[1:] != h[:-1])) if len(h) else np.zeros(0, int)
-        end = np.append(begin[1:], len(h))
-        several = np.repeat(place[begin] != place[end - 1], end - begin) if len(h) else np.zeros(0, bool)
-        return pd.DataFrame({"place": place[several], "anchor": h[several]})
-
-    singles = rows.join(copies.select(F.col("doc_id").alias("c"), F.col("text_hash").alias("ch")),
-                        F.col("doc_id").eqNullSafe(F.col("c")) & (F.col("text_hash") == F.col("ch")), "left_anti")
-    meeting = tables.keep(singles.select("doc_id", "data").mapInPandas(find, "bucket bigint, hashes binary, places binary")
-                           .groupBy("bucket").applyInPandas(shared, "place bigint, anchor bigint")
-                           .groupBy("place").agg(F.collect_set("anchor").alias("shared")))
-    places = singles.withColumn("place", F.coalesce("doc_id", F.lit(LAST)))
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                cut = [*begin.tolist(), len(order)]
+                columns = {"anchor": (x.anchor >> np.uint64(32)).astype(np.uint32), "same": x.same, "left": x.left, "right": x.right,
+                           "place": np.repeat(part["place"].to_numpy(np.int64), [len(f.same) for f in found])}
+                yield pd.DataFrame({"bucket": own} | {name: [in_planes(c[order[a:z]]) for a, z in zip(cut, cut[1:])] for name, c in columns.items()})
+
+    singles = rows.join(copies, ["place", "text_hash"], "left_anti")
+    met = tables.keep(singles.select("place", "data").mapInPandas(pack, "bucket bigint, " + ", ".join(f"{name} binary" for name in PACKED))
+                      .groupBy("bucket").applyInPandas(lambda group: met_elsewhere(group, crowd), "place bigint, same bigint, context bigint, crowded boolean"))
+
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 out = []
                 for r in batch.iloc[at:at + 200].itertuples(index=False):
                     data = bytes(r.data)
-                    h, a, z = anchors(data)
-                    use = np.isin(h.view(np.int64), r.shared)
-                    out += [(r.doc_id, r.text_hash, r.place, k, i, data[i:j + LEAST])
-                            for k, i, j in zip(h.view(np.int64)[use].tolist(), a[use].tolist(), z[use].tolist())]
-                yield pd.DataFrame(out, columns=["doc_id", "text_hash", "place", "anchor", "at", "piece"]).astype({"doc_id": "Int64"})
-
-    # stretches are known by digest and position; their bytes are read again where an anchor has different ones
-    stretches = tables.keep(places.join(meeting, "place")
-                            .mapInPandas(mark, "doc_id bigint, text_hash bigint, place bigint, anchor bigint, at bigint, piece binary")
-                            .withColumn("same", F.xxhash64("piece", "anchor")).withColumn("n", F.octet_length("piece").cast("bigint")).drop("piece"))
-    tables.drop(meeting)
-    kinds = tables.keep(stretches.groupBy("anchor", "same").agg(F.min(F.struct("place", "text_hash", "at", "n")).alias("first"), F.max("place").alias("last"))
-                        .withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("kinds > 1 or last > first.place"))
-    asked = (kinds.where("kinds > 1").groupBy("first.place", "first.text_hash")
-             .agg(F.collect_list(F.struct("anchor", "same", "kinds", "first.at", "first.n")).alias("asked")))
-    cut_out = F.expr("""transform(asked, k -> struct(k.anchor as anchor, k.same as same, k.kinds as kinds,
-        substring(data, int(k.at) + 1, int(k.n)) as piece))""")
-    different = tables.keep(places.join(asked, ["place", "text_hash"]).select("place", F.explode(cut_out).alias("k")).select("place", "k.*"))
-    # equal stretches are searched once: in their earliest document all of them lose what was found, in others they go whole
-    few = (different.where(F.col("kinds") <= crowd).drop("kinds").groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-           .applyInPandas(repeated_ranges, f"anchor bigint, same bigint, place bigint, found {SPANS}"))
-    searched = tables.keep(few.union(shared_strings(different.where(F.col("kinds") > crowd))).where("size(found) > 0").drop("place"))
-    tables.drop(different)
-    known = kinds.select("anchor", "same", F.col("first.place").alias("first"), "last").join(searched, ["anchor", "same"], "left").where("last > first or found is not null")
-    lost = F.expr("if(place > first, array(struct(at a, at + n z)), transform(found, r -> struct(at + r.a as a, at + r.z as z)))")
-    ranges = (join_hot(stretches, known, ["anchor", "same"]).select("doc_id", "text_hash", lost.alias("spans")).where("size(spans) > 0")
-              .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("spans")).alias("ranges")))
-    found = tables.keep(ranges.union(copies.select("doc_id", "text_hash", F.lit(None).cast(SPANS))))
-    for used in (copies, stretches, kinds, searched):
+                    x = stretches(data)
+                    where = dict(zip(x.same.view(np.int64).tolist(), zip(x.start.tolist(), x.end.tolist())))
+                    out += [(r.place, k["same"], k["context"], k["crowded"], data[slice(*where[k["same"]])]) for k in r.asked if k["same"] in where]
+                yield pd.DataFrame(out, columns=["place", "same", "context", "crowded", "piece"])
+
+    asked = met.where("context is not null").groupBy("place").agg(F.collect_list(F.struct("same", "context", "crowded")).alias("asked"))
+    pieces = tables.keep(singles.join(asked, "place").select("place", "data", "asked")
+                         .mapInPandas(cut_out, "place bigint, same bigint, context bigint, crowded boolean, piece binary"))
+    few = (pieces.where("not crowded").groupBy(F.pmod("context", F.lit(buckets)).alias("bucket"))
+           .applyInPandas(repeated_ranges, f"place bigint, same bigint, found {SPANS}"))
+    cut = few.where("size(found) > 0").union(shared_strings(pieces.where("crowded")))
+    none = F.lit(None)
+    all_lost = (met.where("context is null").select("place", "same", none.cast(SPANS).alias("found"), none.cast("bigint").alias("text_hash"))
+                .unionByName(cut, allowMissingColumns=True).unionByName(copies, allowMissingColumns=True))
+    out = tables.keep(all_lost.groupBy("place").agg(
+        F.collect_set("text_hash").alias("copied"), F.collect_list(F.when(F.col("found").isNull(), F.col("same"))).alias("lost"),
+        F.collect_list(F.when(F.col("found").isNotNull(), F.struct("same", "found"))).alias("cut")))
+    for used in (copies, met, pieces):
         tables.drop(used)
-    return found
+    return out
+
+
+def lost_ranges(data: bytes, lost: np.ndarray, cut: list) -> list[tuple[int, int]]:
+    """The byte ranges that a text loses, given its stretches that :func:`repeated_stretches` names."""
+    x = stretches(data)
+    same = x.same.view(np.int64)
+    whole = np.isin(same, lost)
+    ranges = [*zip(x.start[whole].tolist(), x.end[whole].tolist())]
+    parts: dict[int, list] = {}
+    for k in cut:
+        parts.setdefault(k["same"], []).extend(k["found"])
+    for i in np.flatnonzero(np.isin(same, np.array([*parts], np.int64))).tolist():
+        ranges += [(int(x.start[i]) + r["a"], int(x.start[i]) + r["z"]) for r in parts[int(same[i])]]
+    return merged(ranges)
 
 
 def remove_repeats(docs: DataFrame, crowd: int = 2_000) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` of every row: removed byte ranges and what is left (binary)."""
-    rows = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("data"))
-    gone = repeated_spans(rows, crowd).select(F.col("doc_id").alias("g"), F.col("text_hash").alias("gh"), "ranges", F.lit(True).alias("hit"))
+    rows = texts(docs).select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), F.xxhash64("text").alias("text_hash"),
+                              F.col("text").cast("binary").alias("data"))
+    gone = repeated_stretches(rows.drop("doc_id"), crowd)
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
                 data = bytes(r.data)
-                if r.hit is True:
-                    spans = merged([(x["a"], x["z"]) for x in r.ranges]) if r.ranges is not None else [(0, len(data))] * (len(data) >= LEAST)
+                if r.whole:
+                    spans = [(0, len(data))] * (len(data) >= LEAST)
                 else:
-                    spans = []
+                    spans = lost_ranges(data, r.lost, r.cut) if r.lost is not None else []
                 ends = [0, *(x for s in spans for x in s), len(data)]
                 out.append((r.doc_id, len(data), [{"a": a, "z": z} for a, z in spans], b"".join(data[a:z] for a, z in zip(ends[::2], ends[1::2]))))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
 
-    return (rows.join(gone, F.col("doc_id").eqNullSafe(F.col("g")) & (F.col("text_hash") == F.col("gh")), "left")
-            .select("doc_id", "data", "ranges", "hit")
+    return (rows.join(gone, "place", "left").select("doc_id", "data", "lost", "cut",
+                                                  F.coalesce(F.array_contains("copied", F.col("text_hash")), F.lit(False)).alias("whole"))
             .mapInPandas(apply, "doc_id bigint, n_bytes bigint, spans array<struct<a:bigint,z:bigint>>, kept binary"))
 
 

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,18 @@ def test_passages_go_from_every_place_of_an_equal_stretch(spark):
     assert kept == {1: texts[0][1], 2: (before[::-1] + after[::-1]) * 2}
 
 
+def test_only_stretches_that_may_share_a_string_are_compared():
+    # made-up texts: all hold the anchor in words of their own, and two hold more than that
+    middle, more = "~" * 16, "0123456789abcdefghijklmnopqrstuvwxyz"
+    found = [repeats.stretches(f"{prose(30)}{middle}{more if i < 2 else ''}{prose(30)}".encode()) for i in range(40)]
+    x = repeats.Stretches(*map(np.concatenate, zip(*found)))
+    place = np.repeat(np.arange(40), [len(f.same) for f in found])
+    packed = {"anchor": (x.anchor >> np.uint64(32)).astype(np.uint32), "same": x.same, "left": x.left, "right": x.right, "place": place}
+    group = pd.DataFrame({"bucket": [0]} | {name: [repeats.in_planes(c)] for name, c in packed.items()})
+    met = repeats.met_elsewhere(group, 2_000)
+    assert {0, 1} <= set(met["place"]) and len(met) < 20
+
+
 def test_maximal_repeats_list_all_occurrences():
     found = {(n, tuple(sorted(zip(p.tolist(), s.tolist())))) for n, p, s in repeats.maximal_repeats([b"xabcdey", b"zabcdez", b"abcde"], 4)}
     assert (5, ((0, 1), (1, 1), (2, 0))) in found
