@@ -8,15 +8,17 @@ deltas:
 
 * a row adding ``v`` to indexes ``[lo, hi]`` emits ``+v`` at ``lo`` and ``-v``
   at ``hi + 1``;
-* deltas are summed per key and index with map-side partial aggregation, so
-  hot keys collapse before the shuffle;
-* a running sum over the sorted indexes gives each index's total, which holds
+* rows of one key and range are added up first, with map-side partial
+  aggregation, so hot keys collapse before the shuffle; these sums are dealt out
+  by key, and the more numerous deltas are made where they lie;
+* a running sum over the sorted deltas gives each index's total, which holds
   until the next index with a delta, so constant runs are expanded at the end.
 
 The index axis is cut into buckets of ``bucket`` indexes and each bucket is a
 separate window partition (ranges crossing a boundary are clipped into both
-buckets).  A partition therefore never holds more than ``bucket`` distinct
-indexes of one key, however long the history or hot the key.
+buckets).  A partition therefore never holds more than two deltas for each
+distinct range in ``bucket`` indexes of one key, however long the history or hot
+the key.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ _LO, _HI, _B, _IDX = "_lo", "_hi", "_bucket", "_idx"
 def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
                measures: Mapping[str, Column], bucket: int,
                present: str | None = None, index_name: str = "idx",
-               check_bounds: bool = True) -> DataFrame:
+               check_bounds: bool = True, summed: bool = False) -> DataFrame:
     """Sum ``measures`` of every row over each integer index in ``[lo, hi]``.
 
     Returns one row per key and index where the ``present`` measure (the
@@ -42,14 +44,22 @@ def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
     Rows with ``lo > hi`` or a null bound contribute nothing.  Callers whose
     bounds are never inverted pass ``check_bounds=False``: the check would be
     pushed into the scan and repeat every expression the bounds derive from.
+    ``summed`` tells that few rows share both key and range.
     """
     names = list(measures)
     present = present or names[0]
     rows = df.select(*keys, lo.alias(_LO), hi.alias(_HI), *[measures[n].alias(n) for n in names])
     if check_bounds:
         rows = rows.where(F.col(_LO).isNotNull() & F.col(_HI).isNotNull() & (F.col(_LO) <= F.col(_HI)))
+    if not summed:
+        rows = rows.groupBy(*keys, _LO, _HI).agg(*[F.sum(n).alias(n) for n in names])
     rows = rows.withColumn(
         _B, F.explode(F.sequence(floor_div(F.col(_LO), bucket), floor_div(F.col(_HI), bucket))))
+    # Deltas and windows multiply the rows dealt out here, by up to the window overlap. An
+    # explicit partition count keeps adaptive execution from coalescing that stage into a
+    # handful of tasks, and more of them than usual keep each one's share small.
+    tasks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, *keys, _B)
     start = F.col(_B) * F.lit(bucket)
     clip_lo = F.greatest(F.col(_LO), start)
     clip_hi_next = F.least(F.col(_HI), start + F.lit(bucket - 1)) + F.lit(1)
@@ -57,21 +67,15 @@ def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
         F.struct(clip_lo.alias(_IDX), *[F.col(n).alias(n) for n in names]),
         F.struct(clip_hi_next.alias(_IDX), *[(-F.col(n)).alias(n) for n in names]),
     )
-    exploded = rows.select(*keys, _B, F.inline(deltas))
-    summed = exploded.groupBy(*keys, _B, _IDX).agg(*[F.sum(n).alias(n) for n in names])
-    # The deltas are few, but expanding them multiplies rows by up to the window overlap;
-    # an explicit partition count keeps adaptive execution from coalescing that stage
-    # into a handful of tasks.
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    summed = summed.repartition(parallelism, *keys, _B)
     w = Window.partitionBy(*keys, _B).orderBy(_IDX)
-    running = summed.select(
+    running = rows.select(*keys, _B, F.inline(deltas)).select(
         *keys, _IDX,
         F.lead(_IDX).over(w).alias("_next"),
         *[F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(n)
           for n in names],
     )
-    return (running.where((F.col(present) > 0) & F.col("_next").isNotNull())
+    # of several deltas at one index, the last has the sum of them all
+    return (running.where((F.col(present) > 0) & (F.col("_next") > F.col(_IDX)))
             .select(*keys, F.explode(F.sequence(F.col(_IDX), F.col("_next") - 1)).alias(index_name),
                     *names))
 

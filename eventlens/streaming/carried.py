@@ -97,7 +97,8 @@ def window_counts(panes: DataFrame, keys: list[str], size: int, slide: int, firs
     lo, hi = F.col("pane") + 1, F.col("pane") + size // slide
     lo = lo if first is None else F.greatest(lo, F.lit(first))
     hi = hi if last is None else F.least(hi, F.lit(last))
-    return range_sums(panes, keys, lo, hi, {"cnt": F.col("cnt")}, default_bucket(size, slide, 86400 * units_per_second), index_name="window_end_index")
+    return range_sums(panes, keys, lo, hi, {"cnt": F.col("cnt")}, default_bucket(size, slide, 86400 * units_per_second),
+                      index_name="window_end_index", summed=True)
 
 
 def start_window_counts(rows: DataFrame, keys: dict[str, str], time: str, size: int, slide: int, delay: int,

@@ -73,3 +73,11 @@ def test_windows_of_the_sql_ranking_are_summed_without_a_shuffle(spark):
         {(0, 1), (1, 3), *((e, 4) for e in range(2, 12)), (12, 3), (13, 1)}
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item_id" in plan and "Expand" not in plan
+
+
+def test_deltas_of_windows_are_not_shuffled(spark):
+    from eventlens.operators.windows import sliding_sums
+
+    rows = spark.range(1000).selectExpr("id % 3 as item_id", "id as t")
+    plan = sliding_sums(rows, ["item_id"], F.col("t"), 60, 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("inline(") < plan.index("Exchange")
