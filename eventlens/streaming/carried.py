@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.time import floor_div
 from eventlens.operators.handoff import remove_folder
 from eventlens.operators.windows import default_bucket, range_sums
-from eventlens.streaming.sinks import batch_folder, start_foreach_batch, write_batch
+from eventlens.streaming.sinks import batch_folder, no_rows, start_foreach_batch, write_batch
 
 
 @dataclass
@@ -56,9 +56,9 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
         spark, base = batch.sparkSession, f"{checkpoint}/carried"
 
         def stored(name: str, schema: str) -> DataFrame:
-            return spark.read.schema(schema).parquet(batch_folder(f"{base}/{name}", batch_id - 1)) if batch_id else spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(batch_folder(f"{base}/{name}", batch_id - 1)) if batch_id else no_rows(spark, schema)
 
-        top = stored("top", "top long").agg(F.max("top")).first()[0]
+        top = stored("top", "top long").first()["top"] if batch_id else None
         reached = max((t for t in (top, batch.agg(F.max(time)).first()[0]) if t is not None), default=None)
         left, kept = {name: stored(name, schema) for name, schema in tables.items()}, []
         try:
@@ -66,7 +66,7 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
                 before = None if top is None else top - delay
                 rows = batch.where(F.col(time).isNotNull() if before is None else F.col(time) >= before)
                 left |= step(Step(rows, left, before, reached - delay, batch_id, kept))
-            for name, rows in (left | {"top": spark.createDataFrame([(reached,)], "top long")}).items():
+            for name, rows in (left | {"top": spark.range(1).select(F.lit(reached).cast("long").alias("top"))}).items():
                 write_batch(rows, f"{base}/{name}", batch_id)
         finally:
             for df in kept:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import adfraud, logins, orders, trending
 from eventlens.streaming import jobs, rankings
-from eventlens.streaming.sinks import read_batches
+from eventlens.streaming.sinks import read_batches, start_foreach_batch, write_batch
 from tests.compare import assert_same_rows
 from tests.test_result_tables import _run_in_parts
 
@@ -114,3 +114,18 @@ def test_order_status_is_corrected(spark, tmp_path):
     rows = _order_rows(spark)
     out = _streamed(rows, lambda s, *to: jobs.start_order_status(spark, s, *to, delay=20), tmp_path)
     assert_same_rows(jobs.order_status_table(spark, out).read().toPandas(), orders.order_status(rows).where("order_id < 99").toPandas())
+
+
+def test_kept_rows_of_a_small_batch_make_few_files(spark, tmp_path):
+    views, before = _views(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    views.write.parquet(str(tmp_path / "in"))
+
+    def handle(batch, batch_id):
+        write_batch(batch.groupBy("seq").count().persist(), str(tmp_path / "out"), batch_id)
+
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_foreach_batch(spark.readStream.schema(views.schema).parquet(str(tmp_path / "in")), handle, str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((tmp_path / "out").rglob("part-*.parquet"))) < 10
