@@ -9,6 +9,7 @@ at least the input's disorder the final output equals the batch job's.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +78,9 @@ def hot_items_stream(behavior: DataFrame, out: str, checkpoint: str, n: int = 3,
 
 # Detectors ------------------------------------------------------------------
 
+_ATTEMPTS = "user_id long, seq long, event_type string, event_time long"
+
+
 def login_pairs_stream(logins: DataFrame, bound: int, inclusive: bool, msg: str,
                        delay: str = "5 seconds", bucket: int = 60) -> DataFrame:
     """Alerts on consecutive fails of a user within ``bound`` seconds.
@@ -99,6 +103,23 @@ def login_pairs_stream(logins: DataFrame, bound: int, inclusive: bool, msg: str,
         F.timestamp_seconds("q.t").alias("last_fail_time"), F.lit(msg).alias("msg"))
 
 
+def start_login_pairs(logins: DataFrame, find: Callable[[DataFrame], DataFrame], bound: int, out: str, checkpoint: str, delay: int = 5,
+                      available_now: bool = True) -> StreamingQuery:
+    """Write the alerts of ``find`` on pairs of attempts up to ``bound`` s apart to ``out``, once the watermark is beyond the later one.
+
+    Unlike :func:`login_pairs_stream` it keeps no state per user: each batch searches its
+    attempts as a table, together with those from ``bound`` seconds before the watermark on.
+    """
+    def step(s: Step) -> dict[str, DataFrame]:
+        rows = s.keep(s.left["attempts"].unionByName(s.rows))
+        last = F.unix_seconds("last_fail_time")
+        write_batch(find(rows).where((last < s.now) & (F.lit(True) if s.before is None else last >= s.before)), out, s.batch_id)
+        return {"attempts": rows.where(F.col("event_time") >= s.now - bound)}
+
+    return start_carried(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", delay, {"attempts": _ATTEMPTS},
+                         step, checkpoint, available_now)
+
+
 def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int = 2, delay: int = 5,
                        available_now: bool = True) -> StreamingQuery:
     """Write burst alerts to ``out``: fails within ``window`` s of a first fail, once the watermark is beyond them.
@@ -118,7 +139,7 @@ def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int
         return {"attempts": recent.unionByName(rows.where(t >= s.now))}
 
     return start_carried(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", delay,
-                         {"attempts": "user_id long, seq long, event_type string, event_time long"}, step, checkpoint, available_now)
+                         {"attempts": _ATTEMPTS}, step, checkpoint, available_now)
 
 
 def order_status_table(spark: SparkSession, out: str) -> ResultTable:
