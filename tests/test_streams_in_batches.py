@@ -135,3 +135,9 @@ def test_login_pairs_are_found_in_tables_of_attempts(spark, tmp_path):
     attempts = _attempts(spark)
     out = _streamed(attempts, lambda s, *to: jobs.start_login_pairs(s, logins.fail_pairs, logins.PAIR_SECONDS, *to, delay=20), tmp_path)
     assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), logins.fail_pairs(attempts).toPandas())
+
+
+def test_login_sequences_are_found_in_tables_of_attempts(spark, tmp_path):
+    attempts = _attempts(spark)
+    out = _streamed(attempts, lambda s, *to: jobs.start_login_pairs(s, logins.fail_sequence, logins.SEQUENCE_SECONDS, *to, delay=20), tmp_path)
+    assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), logins.fail_sequence(attempts).toPandas())
