@@ -39,27 +39,27 @@ LAST = np.iinfo(np.int64).max
 BUCKET_DOCS = 500  # documents per bucket of anchors
 PIECES = 10_000    # stretches of text whose suffixes are sorted together
 BLOCK = 1 << 20    # bytes of a text that are hashed at a time
+PLACE = np.uint64(2 * BLOCK - 1)  # bits that hold any place in a block
+FACTORS = mix(np.arange(1, 7, dtype=np.uint64))[:, None] | np.uint64(1)
 SPANS = "array<struct<a:bigint,z:bigint>>"
 
 
 def grams(data: bytes) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from every place of a text."""
-    h = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for size in (1, 2, 4):
-        h = h[:-size] | h[size:] << np.uint64(8 * size)
+    h = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the 8 bytes from every place
     return mix(h[:-8] * np.uint64(0x9E3779B97F4A7C15) + h[8:])
 
 
 def smallest(h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each anchor lies, and the first and last start of the strings it stands for."""
-    best, at, width, want = h, np.arange(len(h)), 1, LEAST - GRAM + 1
-    while width < want:  # smallest hash of ever wider windows, leftmost on ties
+    # the place stands in the lowest bits, so the smallest number tells it, the leftmost on ties
+    best, width, want = h & ~PLACE | np.arange(len(h), dtype=np.uint64), 1, LEAST - GRAM + 1
+    while width < want:  # smallest hash of ever wider windows
         step = min(width, want - width)
-        right = best[step:] < best[:-step]
-        best, at = np.where(right, best[step:], best[:-step]), np.where(right, at[step:], at[:-step])
+        best = np.minimum(best[:-step], best[step:])
         width += step
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return at[first], first, np.append(first[1:], len(at)) - 1
+    first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
+    return (best[first] & PLACE).astype(np.int64), first, np.append(first[1:], len(best)) - 1
 
 
 class Stretches(NamedTuple):
@@ -79,11 +79,11 @@ def stretches(data: bytes) -> Stretches:
         h = grams(data[at:at + BLOCK + LEAST - 1])
         anchor, first, last = smallest(h)
         end = last + LEAST
-        same = (end - first).astype(np.uint64)
-        for place in (first, first + GRAM, first + 2 * GRAM, end - 3 * GRAM, end - 2 * GRAM, end - GRAM):
-            same = mix(same * np.uint64(0x9E3779B97F4A7C15) + h[place])
-        sides = [np.where(holds, h[np.clip(place, 0, len(h) - 1)] % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(np.uint16)
-                 for holds, place in ((anchor - first >= HALF, anchor - GRAM), (end - anchor - GRAM >= HALF, anchor + GRAM))]
+        places = np.stack((first, first + GRAM, first + 2 * GRAM, end - 3 * GRAM, end - 2 * GRAM, end - GRAM))
+        same = mix((h[places] * FACTORS).sum(axis=0) + (end - first).astype(np.uint64))
+        sides = [np.where(holds, h[place] % np.uint64(65535) + np.uint64(1), np.uint64(0)).astype(np.uint16)
+                 for holds, place in ((anchor - first >= HALF, np.maximum(anchor - GRAM, 0)),
+                                      (end - anchor - GRAM >= HALF, np.minimum(anchor + GRAM, len(h) - 1)))]
         found.append((h[anchor], first + at, end + at, same, *sides))
     if not found:
         return Stretches(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64, np.uint16, np.uint16)))
@@ -257,16 +257,23 @@ def repeated_stretches(rows: DataFrame, crowd: int) -> DataFrame:
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                out = []
+                out, pieces = [], []
                 for r in batch.iloc[at:at + 200].itertuples(index=False):
                     data = bytes(r.data)
                     x = stretches(data)
-                    where = dict(zip(x.same.view(np.int64).tolist(), zip(x.start.tolist(), x.end.tolist())))
-                    out += [(r.place, k["same"], k["context"], k["crowded"], data[slice(*where[k["same"]])]) for k in r.asked if k["same"] in where]
-                yield pd.DataFrame(out, columns=["place", "same", "context", "crowded", "piece"])
+                    if not len(x.same):
+                        continue
+                    same = x.same.view(np.int64)
+                    order = np.argsort(same)
+                    where = order[np.minimum(np.searchsorted(same, r.same, sorter=order), len(same) - 1)]
+                    held = same[where] == r.same  # rows that repeat a doc_id may hold other texts
+                    out.append((np.repeat(r.place, held.sum()), r.same[held], r.context[held], r.crowded[held]))
+                    pieces += [data[a:z] for a, z in zip(x.start[where[held]].tolist(), x.end[where[held]].tolist())]
+                if out:
+                    yield pd.DataFrame(dict(zip(("place", "same", "context", "crowded"), map(np.concatenate, zip(*out)))) | {"piece": pieces})
 
     asked = met.where("context is not null").groupBy("place").agg(F.collect_list(F.struct("same", "context", "crowded")).alias("asked"))
-    pieces = tables.keep(singles.join(asked, "place").select("place", "data", "asked")
+    pieces = tables.keep(singles.join(asked, "place").select("place", "data", "asked.same", "asked.context", "asked.crowded")
                          .mapInPandas(cut_out, "place bigint, same bigint, context bigint, crowded boolean, piece binary"))
     few = (pieces.where("not crowded").groupBy(F.pmod("context", F.lit(buckets)).alias("bucket"))
            .applyInPandas(repeated_ranges, f"place bigint, same bigint, found {SPANS}"))
