@@ -29,7 +29,7 @@ from eventlens.streaming.sinks import batch_folder, no_rows, start_foreach_batch
 
 @dataclass
 class Step:
-    """What a batch works on: its rows, the tables left to it, and the watermark before and after it."""
+    """What a batch works on: its gathered rows, the tables left to it, and the watermark before and after it."""
     rows: DataFrame
     left: dict[str, DataFrame]
     before: int | None
@@ -43,12 +43,15 @@ class Step:
         return df
 
 
-def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, str], step: Callable[[Step], dict[str, DataFrame]],
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, str], gather: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
+                  step: Callable[[Step], dict[str, DataFrame]], checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run ``step`` on every micro-batch; it returns the tables that the next batch finds in ``left``.
 
     ``time`` is a long column, and ``delay`` is in its unit. Rows behind the watermark
     of the batches before are left out. ``tables`` gives the schema of each table.
+    ``gather`` brings the tables left and the new rows into one, with the latest time of
+    what it sums up in column ``time``. Only this table is kept while the batch runs, not
+    the rows themselves, so a batch needs memory for what it is about and no more.
     """
     made: list[int] = []
 
@@ -59,17 +62,17 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
             return spark.read.schema(schema).parquet(batch_folder(f"{base}/{name}", batch_id - 1)) if batch_id else no_rows(spark, schema)
 
         top = stored("top", "top long").first()["top"] if batch_id else None
-        reached = max((t for t in (top, batch.agg(F.max(time)).first()[0]) if t is not None), default=None)
+        before = None if top is None else top - delay
         left, kept = {name: stored(name, schema) for name, schema in tables.items()}, []
+        rows = gather(left, batch.where(F.col(time).isNotNull() if before is None else F.col(time) >= before)).persist()
         try:
+            reached = max((t for t in (top, rows.agg(F.max(time)).first()[0]) if t is not None), default=None)
             if reached is not None:
-                before = None if top is None else top - delay
-                rows = batch.where(F.col(time).isNotNull() if before is None else F.col(time) >= before)
                 left |= step(Step(rows, left, before, reached - delay, batch_id, kept))
-            for name, rows in (left | {"top": spark.range(1).select(F.lit(reached).cast("long").alias("top"))}).items():
-                write_batch(rows, f"{base}/{name}", batch_id)
+            for name, table in (left | {"top": spark.range(1, numPartitions=1).select(F.lit(reached).cast("long").alias("top"))}).items():
+                write_batch(table, f"{base}/{name}", batch_id)
         finally:
-            for df in kept:
+            for df in (rows, *kept):
                 df.unpersist()
         made.append(batch_id)
         if len(made) > 2:
@@ -77,7 +80,7 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
                 remove_folder(spark, batch_folder(f"{base}/{name}", made[0]))
             del made[0]
 
-    return start_foreach_batch(events, handle, checkpoint, available_now=available_now)
+    return start_foreach_batch(events, handle, checkpoint, available_now=available_now, keep=False)
 
 
 def pane_schema(keys: dict[str, str]) -> str:
@@ -85,10 +88,14 @@ def pane_schema(keys: dict[str, str]) -> str:
     return ", ".join([*(f"{k} {kind}" for k, kind in keys.items()), "pane long", "cnt long"])
 
 
-def with_panes(step: Step, keys: list[str], time: str, slide: int) -> DataFrame:
-    """Rows per key and pane: those left over and those of the new rows."""
-    new = step.rows.groupBy(*keys, floor_div(F.col(time), slide).alias("pane")).agg(F.count(F.lit(1)).alias("cnt"))
-    return step.left["panes"].unionByName(new).groupBy(*keys, "pane").agg(F.sum("cnt").alias("cnt"))
+def with_panes(keys: list[str], time: str, slide: int) -> Callable[[dict[str, DataFrame], DataFrame], DataFrame]:
+    """Gather rows per key and pane, those left over and those of the new rows; ``time`` is null where no new rows came."""
+    def gather(left: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+        new = rows.select(*keys, floor_div(F.col(time), slide).alias("pane"), F.lit(1).cast("long").alias("cnt"), time)
+        return (new.unionByName(left["panes"], allowMissingColumns=True).groupBy(*keys, "pane")
+                .agg(F.sum("cnt").alias("cnt"), F.max(time).alias(time)))
+
+    return gather
 
 
 def window_counts(panes: DataFrame, keys: list[str], size: int, slide: int, first: int | None, last: int | None,
@@ -112,9 +119,9 @@ def start_window_counts(rows: DataFrame, keys: dict[str, str], time: str, size:
     window_end_index, cnt`` and the batch's number.
     """
     def step(s: Step) -> dict[str, DataFrame]:
-        panes = s.keep(with_panes(s, [*keys], time, slide))
-        last = s.now // slide
+        panes, last = s.rows.drop(time), s.now // slide
         closed(window_counts(panes, [*keys], size, slide, None if s.before is None else s.before // slide + 1, last, units_per_second), s.batch_id)
         return {"panes": panes.where(F.col("pane") + size // slide > last)}
 
-    return start_carried(rows, time, delay * units_per_second, {"panes": pane_schema(keys)}, step, checkpoint, available_now)
+    return start_carried(rows.select(*keys, time), time, delay * units_per_second, {"panes": pane_schema(keys)},
+                         with_panes([*keys], time, slide), step, checkpoint, available_now)

@@ -81,6 +81,10 @@ def hot_items_stream(behavior: DataFrame, out: str, checkpoint: str, n: int = 3,
 _ATTEMPTS = "user_id long, seq long, event_type string, event_time long"
 
 
+def _with_attempts(left: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+    return left["attempts"].unionByName(rows)
+
+
 def login_pairs_stream(logins: DataFrame, bound: int, inclusive: bool, msg: str,
                        delay: str = "5 seconds", bucket: int = 60) -> DataFrame:
     """Alerts on consecutive fails of a user within ``bound`` seconds.
@@ -111,13 +115,12 @@ def start_login_pairs(logins: DataFrame, find: Callable[[DataFrame], DataFrame],
     attempts as a table, together with those from ``bound`` seconds before the watermark on.
     """
     def step(s: Step) -> dict[str, DataFrame]:
-        rows = s.keep(s.left["attempts"].unionByName(s.rows))
         last = F.unix_seconds("last_fail_time")
-        write_batch(find(rows).where((last < s.now) & (F.lit(True) if s.before is None else last >= s.before)), out, s.batch_id)
-        return {"attempts": rows.where(F.col("event_time") >= s.now - bound)}
+        write_batch(find(s.rows).where((last < s.now) & (F.lit(True) if s.before is None else last >= s.before)), out, s.batch_id)
+        return {"attempts": s.rows.where(F.col("event_time") >= s.now - bound)}
 
     return start_carried(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", delay, {"attempts": _ATTEMPTS},
-                         step, checkpoint, available_now)
+                         _with_attempts, step, checkpoint, available_now)
 
 
 def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int = 2, delay: int = 5,
@@ -129,7 +132,7 @@ def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int
     what is open at the watermark began no earlier.
     """
     def step(s: Step) -> dict[str, DataFrame]:
-        rows = s.keep(s.left["attempts"].unionByName(s.rows))
+        rows = s.rows
         alerts = s.keep(fail_bursts(rows, window).where(F.unix_seconds("first_fail_time") + window < s.now))
         write_batch(alerts, out, s.batch_id)
         t, first = F.col("event_time"), F.unix_seconds("first_fail_time")
@@ -139,7 +142,7 @@ def start_login_bursts(logins: DataFrame, out: str, checkpoint: str, window: int
         return {"attempts": recent.unionByName(rows.where(t >= s.now))}
 
     return start_carried(logins.select("user_id", "seq", "event_type", "event_time"), "event_time", delay,
-                         {"attempts": _ATTEMPTS}, step, checkpoint, available_now)
+                         {"attempts": _ATTEMPTS}, _with_attempts, step, checkpoint, available_now)
 
 
 def order_status_table(spark: SparkSession, out: str) -> ResultTable:
@@ -148,8 +151,8 @@ def order_status_table(spark: SparkSession, out: str) -> ResultTable:
                        ["order_id"], floor_div(F.col("order_id"), 1_000_000))
 
 
-def _first(kind: str) -> Column:
-    return F.min(F.when(F.col("event_type") == kind, F.col("event_time")))
+def _time_of(kind: str) -> Column:
+    return F.when(F.col("event_type") == kind, F.col("event_time"))
 
 
 def _order_events(orders: DataFrame) -> DataFrame:
@@ -161,28 +164,32 @@ def start_order_status(spark: SparkSession, orders: DataFrame, out: str, checkpo
     """Write decisions and corrections to ``out/emitted`` as they happen and keep each order's latest one in a table.
 
     An order's first create ``c`` and first pay ``p`` are known until the watermark is
-    ``retention_s`` seconds past its last event; ``version`` numbers its decisions.
+    ``retention_s`` seconds past its last event; ``version`` numbers its decisions, the
+    last of which was made from ``told_c`` and ``told_p``.
     """
     table = order_status_table(spark, out)
-    schema = "order_id long, c long, p long, last long, version long, told struct<status: string, c: bigint, p: bigint>"
+
+    def gather(left: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+        new = rows.select("order_id", _time_of("create").alias("c"), _time_of("pay").alias("p"), "event_time")
+        known = left["orders"].unionByName(new, allowMissingColumns=True).groupBy("order_id")
+        return known.agg(F.min("c").alias("c"), F.min("p").alias("p"), F.max("event_time").alias("event_time"),
+                         F.coalesce(F.max("version"), F.lit(0).cast("long")).alias("version"), F.max("told_c").alias("told_c"), F.max("told_p").alias("told_p"))
 
     def step(s: Step) -> dict[str, DataFrame]:
-        new = s.rows.groupBy("order_id").agg(_first("create").alias("c"), _first("pay").alias("p"), F.max("event_time").alias("last"))
-        facts = (s.left["orders"].unionByName(new, allowMissingColumns=True).groupBy("order_id")
-                 .agg(F.min("c").alias("c"), F.min("p").alias("p"), F.max("last").alias("last"),
-                      F.coalesce(F.max("version"), F.lit(0).cast("long")).alias("version"), F.max("told").alias("told")))
-        decided = (F.col("c").isNotNull() & (F.col("p").isNotNull() | (F.col("c") + deadline < s.now))) | (F.col("c").isNull() & (F.col("p") < s.now))
-        facts = batch_orders.classify(facts, deadline).withColumn("_now", F.when(decided, F.struct("status", "c", "p")))
-        facts = s.keep(facts.withColumn("_new", F.col("_now").isNotNull() & ~F.col("_now").eqNullSafe(F.col("told"))))
-        rows = facts.where("_new").select("order_id", "status", F.timestamp_seconds("c").alias("create_time"), F.timestamp_seconds("p").alias("pay_time"),
-                                          (F.col("version") + 1).alias("version"))
+        c, p = F.col("c"), F.col("p")
+        decided = (c.isNotNull() & (p.isNotNull() | (c + deadline < s.now))) | (c.isNull() & (p < s.now))
+        changed = (F.col("version") == 0) | ~c.eqNullSafe(F.col("told_c")) | ~p.eqNullSafe(F.col("told_p"))
+        new = F.coalesce(decided, F.lit(False)) & changed
+        rows = batch_orders.classify(s.rows.where(new), deadline).select(
+            "order_id", "status", F.timestamp_seconds("c").alias("create_time"), F.timestamp_seconds("p").alias("pay_time"), (F.col("version") + 1).alias("version"))
         write_batch(rows, f"{out}/emitted", s.batch_id)
         table.revise(rows.drop("version"), s.batch_id)
-        return {"orders": facts.where(F.col("last") + retention_s >= s.now).select(
-            "order_id", "c", "p", "last", (F.col("version") + F.col("_new").cast("long")).alias("version"),
-            F.when(F.col("_new"), F.col("_now")).otherwise(F.col("told")).alias("told"))}
+        return {"orders": s.rows.where(F.col("event_time") + retention_s >= s.now).select(
+            "order_id", "c", "p", "event_time", (F.col("version") + new.cast("long")).alias("version"),
+            F.when(new, c).otherwise(F.col("told_c")).alias("told_c"), F.when(new, p).otherwise(F.col("told_p")).alias("told_p"))}
 
-    return start_carried(_order_events(orders), "event_time", delay, {"orders": schema}, step, checkpoint, available_now)
+    schema = "order_id long, c long, p long, event_time long, version long, told_c long, told_p long"
+    return start_carried(_order_events(orders), "event_time", delay, {"orders": schema}, gather, step, checkpoint, available_now)
 
 
 #: Paid orders are the main output of :func:`start_order_timeouts`, timeouts its side output.
@@ -199,26 +206,26 @@ def start_order_timeouts(orders: DataFrame, out: str, checkpoint: str, delay: in
     The decision waits until the watermark has passed the create and the pay, so that no
     earlier one can still come, or the deadline.
     """
+    def gather(left: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+        new = rows.select("order_id", _time_of("create").alias("c"), _time_of("pay").alias("pay"), "event_time")
+        pays = F.array_distinct(F.concat(F.flatten(F.collect_list("pays")), F.collect_set("pay")))
+        return (left["orders"].unionByName(new, allowMissingColumns=True).groupBy("order_id")
+                .agg(F.min("c").alias("c"), pays.alias("pays"), F.max("event_time").alias("event_time"), F.coalesce(F.max("done"), F.lit(False)).alias("done")))
+
     def step(s: Step) -> dict[str, DataFrame]:
-        new = s.rows.groupBy("order_id").agg(
-            _first("create").alias("c"), F.collect_set(F.when(F.col("event_type") == "pay", F.col("event_time"))).alias("pays"),
-            F.max("event_time").alias("last"), F.lit(False).alias("done"))
-        facts = (s.left["orders"].unionByName(new).groupBy("order_id")
-                 .agg(F.min("c").alias("c"), F.array_distinct(F.flatten(F.collect_list("pays"))).alias("pays"), F.max("last").alias("last"),
-                      F.max("done").alias("done"))
-                 .withColumn("p", F.array_min(F.filter("pays", lambda p: p >= F.col("c")))))
+        facts = s.rows.withColumn("p", F.array_min(F.filter("pays", lambda p: p >= F.col("c"))))
         paid = (F.col("p") - F.col("c") < deadline) & (F.col("p") < s.now)
         status = F.when(paid, F.lit(batch_orders.PAID)).when(F.col("c") + deadline < s.now, F.lit(batch_orders.TIMED_OUT))
-        facts = s.keep(facts.withColumn("status", F.when(~F.col("done") & (F.col("c") < s.now), status)))
+        facts = facts.withColumn("status", F.when(~F.col("done") & (F.col("c") < s.now), status))
         rows = facts.where("status is not null").select(
             "order_id", F.timestamp_seconds("c").alias("create_time"), F.timestamp_seconds("p").alias("pay_time"), "status")
         for name, take in ORDER_OUTPUTS.items():
             write_batch(take(rows), f"{out}/{name}", s.batch_id)
-        return {"orders": facts.where(F.col("last") + retention_s >= s.now).select(
-            "order_id", "c", "pays", "last", (F.col("done") | F.col("status").isNotNull()).alias("done"))}
+        return {"orders": facts.where(F.col("event_time") + retention_s >= s.now).select(
+            "order_id", "c", "pays", "event_time", (F.col("done") | F.col("status").isNotNull()).alias("done"))}
 
-    return start_carried(_order_events(orders), "event_time", delay,
-                         {"orders": "order_id long, c long, pays array<bigint>, last long, done boolean"}, step, checkpoint, available_now)
+    schema = "order_id long, c long, pays array<bigint>, event_time long, done boolean"
+    return start_carried(_order_events(orders), "event_time", delay, {"orders": schema}, gather, step, checkpoint, available_now)
 
 
 _AD_DAY = ["user_id", "ad_id", "day"]
@@ -235,7 +242,7 @@ def start_click_cap(clicks: DataFrame, out: str, checkpoint: str, cap: int = 100
     """
     def step(s: Step) -> dict[str, DataFrame]:
         # clicks still to come can only push these back, so those beyond the cap are not needed again
-        first = top_n(s.left["waiting"].unionByName(s.rows), _AD_DAY, [F.col("event_time"), F.col("seq")], cap + 1, "_rank")
+        first = top_n(s.rows, _AD_DAY, [F.col("event_time"), F.col("seq")], cap + 1, "_rank")
         had = s.left["had"].select(*(F.col(c).alias(f"_{c}") for c in _AD_DAY), "clicks")
         same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _AD_DAY))
         place = F.col("_rank") + F.coalesce("clicks", F.lit(0))
@@ -248,7 +255,7 @@ def start_click_cap(clicks: DataFrame, out: str, checkpoint: str, cap: int = 100
 
     rows = clicks.select("seq", "user_id", "ad_id", "province", "city", "event_time", floor_div(F.col("event_time"), SECONDS_PER_DAY).alias("day"))
     return start_carried(rows, "event_time", delay, {"waiting": _CLICKS, "had": "user_id long, ad_id long, day long, clicks long"},
-                         step, checkpoint, available_now)
+                         lambda left, new: left["waiting"].unionByName(new), step, checkpoint, available_now)
 
 
 def warnings_of(capped: DataFrame, cap: int = 100) -> DataFrame:

@@ -33,11 +33,10 @@ def start_changelog(spark: SparkSession, behavior: DataFrame, out: str, checkpoi
     table = item_rankings_table(spark, out)
 
     def step(s: Step) -> dict[str, DataFrame]:
-        panes = s.keep(with_panes(s, ["item_id"], "event_time", slide))
-        ends = size // slide
-        low, high = s.rows.agg(F.min("event_time"), F.max("event_time")).first()
+        panes, ends = s.rows.drop("event_time"), size // slide
+        low, high = s.rows.where("event_time is not null").agg(F.min("pane"), F.max("pane")).first()
         if low is not None:
-            counts = window_counts(panes, ["item_id"], size, slide, low // slide + 1, high // slide + ends)
+            counts = window_counts(panes, ["item_id"], size, slide, low + 1, high + ends)
             new = top_n(counts, ["window_end_index"], [F.col("cnt").desc(), F.col("item_id")], n, "row_num")
             new = s.keep(new.select(F.timestamp_seconds(F.col("window_end_index") * slide).alias("window_end"), F.col("row_num").cast("long").alias("row_num"),
                                     "item_id", "cnt"))
@@ -49,8 +48,8 @@ def start_changelog(spark: SparkSession, behavior: DataFrame, out: str, checkpoi
             table.revise(new, s.batch_id)
         return {"panes": panes.where(F.col("pane") + ends > s.now // slide)}
 
-    return start_carried(behavior.where(F.col("behavior") == "pv"), "event_time", delay, {"panes": pane_schema({"item_id": "long"})},
-                         step, checkpoint, available_now)
+    return start_carried(behavior.where(F.col("behavior") == "pv").select("item_id", "event_time"), "event_time", delay,
+                         {"panes": pane_schema({"item_id": "long"})}, with_panes(["item_id"], "event_time", slide), step, checkpoint, available_now)
 
 
 def changelog_rows(spark: SparkSession, out: str) -> DataFrame:
