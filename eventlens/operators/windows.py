@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_div
 
 _LO, _HI, _B, _IDX = "_lo", "_hi", "_bucket", "_idx"
+_ROWS_PER_TASK = 250_000
 
 
 def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
                measures: Mapping[str, Column], bucket: int,
                present: str | None = None, index_name: str = "idx",
-               check_bounds: bool = True, summed: bool = False) -> DataFrame:
+               check_bounds: bool = True, summed: bool = False, expected: int | None = None) -> DataFrame:
     """Sum ``measures`` of every row over each integer index in ``[lo, hi]``.
 
     Returns one row per key and index where the ``present`` measure (the
@@ -44,7 +45,8 @@ def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
     Rows with ``lo > hi`` or a null bound contribute nothing.  Callers whose
     bounds are never inverted pass ``check_bounds=False``: the check would be
     pushed into the scan and repeat every expression the bounds derive from.
-    ``summed`` tells that few rows share both key and range.
+    ``summed`` tells that few rows share both key and range, and ``expected`` about how
+    many rows will come out at most, so that a small result takes few tasks.
     """
     names = list(measures)
     present = present or names[0]
@@ -59,6 +61,7 @@ def range_sums(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column,
     # explicit partition count keeps adaptive execution from coalescing that stage into a
     # handful of tasks, and more of them than usual keep each one's share small.
     tasks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks if expected is None else max(1, min(tasks, expected // _ROWS_PER_TASK + 1))
     rows = rows.repartition(tasks, *keys, _B)
     start = F.col(_B) * F.lit(bucket)
     clip_lo = F.greatest(F.col(_LO), start)

@@ -14,10 +14,10 @@ results again. They are removed two batches later if the same run wrote them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +29,13 @@ from eventlens.streaming.sinks import batch_folder, no_rows, start_foreach_batch
 
 @dataclass
 class Step:
-    """What a batch works on: its gathered rows, the tables left to it, and the watermark before and after it."""
+    """What a batch works on: its gathered rows, the tables left to it, the watermark before and after it, and what was measured of the rows."""
     rows: DataFrame
     left: dict[str, DataFrame]
     before: int | None
     now: int
     batch_id: int
+    measured: tuple
     kept: list[DataFrame] = field(default_factory=list)
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ class Step:
 
 
 def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, str], gather: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
-                  step: Callable[[Step], dict[str, DataFrame]], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                  step: Callable[[Step], dict[str, DataFrame]], checkpoint: str, available_now: bool = True, measures: Sequence[Column] = ()) -> StreamingQuery:
     """Run ``step`` on every micro-batch; it returns the tables that the next batch finds in ``left``.
 
     ``time`` is a long column, and ``delay`` is in its unit. Rows behind the watermark
@@ -52,6 +53,7 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
     ``gather`` brings the tables left and the new rows into one, with the latest time of
     what it sums up in column ``time``. Only this table is kept while the batch runs, not
     the rows themselves, so a batch needs memory for what it is about and no more.
+    ``measures`` are aggregates of this table that ``step`` wants to know.
     """
     made: list[int] = []
 
@@ -66,9 +68,10 @@ def start_carried(events: DataFrame, time: str, delay: int, tables: dict[str, st
         left, kept = {name: stored(name, schema) for name, schema in tables.items()}, []
         rows = gather(left, batch.where(F.col(time).isNotNull() if before is None else F.col(time) >= before)).persist()
         try:
-            reached = max((t for t in (top, rows.agg(F.max(time)).first()[0]) if t is not None), default=None)
+            latest, *measured = rows.agg(F.max(time), *measures).first()
+            reached = max((t for t in (top, latest) if t is not None), default=None)
             if reached is not None:
-                left |= step(Step(rows, left, before, reached - delay, batch_id, kept))
+                left |= step(Step(rows, left, before, reached - delay, batch_id, tuple(measured), kept))
             for name, table in (left | {"top": spark.range(1, numPartitions=1).select(F.lit(reached).cast("long").alias("top"))}).items():
                 write_batch(table, f"{base}/{name}", batch_id)
         finally:
@@ -99,13 +102,13 @@ def with_panes(keys: list[str], time: str, slide: int) -> Callable[[dict[str, Da
 
 
 def window_counts(panes: DataFrame, keys: list[str], size: int, slide: int, first: int | None, last: int | None,
-                  units_per_second: int = 1) -> DataFrame:
-    """``keys..., window_end_index, cnt`` of the windows with end indexes from ``first`` to ``last``."""
+                  units_per_second: int = 1, expected: int | None = None) -> DataFrame:
+    """``keys..., window_end_index, cnt`` of the windows with end indexes from ``first`` to ``last``, ``expected`` about at most."""
     lo, hi = F.col("pane") + 1, F.col("pane") + size // slide
     lo = lo if first is None else F.greatest(lo, F.lit(first))
     hi = hi if last is None else F.least(hi, F.lit(last))
     return range_sums(panes, keys, lo, hi, {"cnt": F.col("cnt")}, default_bucket(size, slide, 86400 * units_per_second),
-                      index_name="window_end_index", summed=True)
+                      index_name="window_end_index", summed=True, expected=expected)
 
 
 def start_window_counts(rows: DataFrame, keys: dict[str, str], time: str, size: int, slide: int, delay: int,
@@ -118,10 +121,15 @@ def start_window_counts(rows: DataFrame, keys: dict[str, str], time: str, size:
     nor stored counts are copied into the windows still open. ``closed`` gets ``keys...,
     window_end_index, cnt`` and the batch's number.
     """
+    # few keys have few windows, however many panes they come from
+    bucket = default_bucket(size, slide, 86400 * units_per_second)
+    measures = [F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(*keys, floor_div(F.col("pane"), bucket)))]
+
     def step(s: Step) -> dict[str, DataFrame]:
-        panes, last = s.rows.drop(time), s.now // slide
-        closed(window_counts(panes, [*keys], size, slide, None if s.before is None else s.before // slide + 1, last, units_per_second), s.batch_id)
+        panes, last, (found, spans) = s.rows.drop(time), s.now // slide, s.measured
+        closed(window_counts(panes, [*keys], size, slide, None if s.before is None else s.before // slide + 1, last, units_per_second,
+                             min(found * (size // slide), 2 * spans * bucket)), s.batch_id)
         return {"panes": panes.where(F.col("pane") + size // slide > last)}
 
     return start_carried(rows.select(*keys, time), time, delay * units_per_second, {"panes": pane_schema(keys)},
-                         with_panes([*keys], time, slide), step, checkpoint, available_now)
+                         with_panes([*keys], time, slide), step, checkpoint, available_now, measures)

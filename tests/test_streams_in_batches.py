@@ -6,8 +6,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from eventlens.operators.windows import range_sums
 from eventlens.plans import adfraud, logins, orders, trending
 from eventlens.streaming import jobs, rankings
+from eventlens.streaming.carried import start_carried
 from eventlens.streaming.sinks import read_batches, start_foreach_batch, write_batch
 from tests.compare import assert_same_rows
 from tests.test_result_tables import _run_in_parts
@@ -141,3 +143,31 @@ def test_login_sequences_are_found_in_tables_of_attempts(spark, tmp_path):
     attempts = _attempts(spark)
     out = _streamed(attempts, lambda s, *to: jobs.start_login_pairs(s, logins.fail_sequence, logins.SEQUENCE_SECONDS, *to, delay=20), tmp_path)
     assert_same_rows(read_batches(spark, out).drop("batch_id").toPandas(), logins.fail_sequence(attempts).toPandas())
+
+
+def test_a_batch_keeps_only_what_it_gathers(spark, tmp_path):
+    views, kept = _views(spark), []
+    views.write.parquet(str(tmp_path / "in"))
+
+    def tables_kept():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def step(s):
+        kept.append((tables_kept() - before, s.rows.count()))
+        return {}
+
+    before = tables_kept()
+    start_carried(spark.readStream.schema(views.schema).parquet(str(tmp_path / "in")), "event_time", 20, {},
+                  lambda left, rows: rows.groupBy("item_id").agg(F.max("event_time").alias("event_time")), step, str(tmp_path / "ckpt")).awaitTermination()
+    assert kept == [(1, 6)]
+
+
+def test_few_windows_take_few_tasks(spark):
+    panes = spark.range(100).select((F.col("id") % 3).alias("k"), "id", F.lit(1).alias("cnt"))
+
+    def sums(expected):
+        return range_sums(panes, ["k"], F.col("id"), F.col("id") + 5, {"cnt": F.col("cnt")}, 50, summed=True, expected=expected)
+
+    assert sums(300).rdd.getNumPartitions() == 1
+    assert sums(None).rdd.getNumPartitions() > 8
+    assert_same_rows(sums(300).toPandas(), sums(None).toPandas())
